@@ -62,7 +62,9 @@ def _sort_key(row):
             key.append((0, 0.0, ""))
         elif isinstance(v, (bool, np.bool_)):
             key.append((1, float(bool(v)), ""))
-        elif isinstance(v, (int, float, np.integer, np.floating)):
+        elif isinstance(v, (int, np.integer)):
+            key.append((1, int(v), ""))
+        elif isinstance(v, (float, np.floating)):
             key.append((1, float(f"{float(v):.7g}"), ""))
         else:
             key.append((2, 0.0, str(v)))
