@@ -110,7 +110,7 @@ def delay_report(history: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
     d = first.select("ticker", delay.alias("delay"))
     stats = d.groupBy("ticker").agg(F.count(F.lit(1)).alias("ticks"),
                                     F.max("delay").alias("max_delay_s"),
-                                    F.sum((F.col("delay") > late_seconds).cast("long")).alias("late"))
+                                    F.count_if(F.col("delay") > late_seconds).alias("late"))
     med = lower_median(d, ["ticker"], "delay", "p50_delay_s")
     return stats.join(med, "ticker", "left").select("ticker", "ticks", "max_delay_s", "late",
                                                     "p50_delay_s")
@@ -142,11 +142,7 @@ def signal_summary(signals: DataFrame) -> DataFrame:
     s = F.col("signal")
     return (signals.groupBy("ticker", F.to_date("timeissued").alias("day"))
             .agg(F.count(F.lit(1)).alias("ticks"), F.count(s).alias("judged"),
-                 F.sum((s == "SELL").cast("long")).alias("sells"),
-                 F.sum((s == "BUY").cast("long")).alias("buys"))
-            .select("ticker", "day", "ticks", "judged",
-                    F.coalesce("sells", F.lit(0)).alias("sells"),
-                    F.coalesce("buys", F.lit(0)).alias("buys")))
+                 F.count_if(s == "SELL").alias("sells"), F.count_if(s == "BUY").alias("buys")))
 
 
 def alerts_for(new_ticks: DataFrame, history: DataFrame, op_time=None) -> DataFrame:
