@@ -16,4 +16,13 @@ prune columns down to the Parquet scans.  Sub-packages:
 - ``streaming`` Structured Streaming versions of the topic jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run on executors (pandas UDFs,
+# per-partition folds, stream writers) are shipped by value, so executors
+# need pandas and numpy but not this package.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

@@ -328,13 +328,33 @@ def price_band_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 _DECODE_TICK = """
   SELECT partition, "offset", "timestamp",
-         CASE WHEN json_valid(decode(value)) THEN json_extract_string(decode(value), '$.rowkey') END AS rowkey,
-         CASE WHEN json_valid(decode(value)) THEN json_extract_string(decode(value), '$.ticker') END AS ticker,
-         CASE WHEN json_valid(decode(value)) AND json_type(decode(value), '$.timeissued') = 'VARCHAR'
-              THEN TRY_STRPTIME(json_extract_string(decode(value), '$.timeissued'), '%Y-%m-%dT%H:%M:%S') END AS timeissued,
-         CASE WHEN json_valid(decode(value)) AND json_type(decode(value), '$.price') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
-              THEN CAST(json_extract(decode(value), '$.price') AS FLOAT) END AS price
-  FROM tick_messages
+         CASE WHEN json_valid(j) THEN json_extract_string(j, '$.rowkey') END AS rowkey,
+         CASE WHEN json_valid(j) THEN json_extract_string(j, '$.ticker') END AS ticker,
+         CASE WHEN json_valid(j) AND json_type(j, '$.timeissued') = 'VARCHAR'
+              THEN TRY_STRPTIME(json_extract_string(j, '$.timeissued'), '%Y-%m-%dT%H:%M:%S') END AS timeissued,
+         CASE WHEN json_valid(j) AND json_type(j, '$.price') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(j, '$.price') AS FLOAT)
+              WHEN json_valid(j) AND json_extract_string(j, '$.price') = '__nan__'
+              THEN CAST('NaN' AS FLOAT) END AS price
+  FROM (SELECT *, regexp_replace(decode(value), '"price"\\s*:\\s*NaN', '"price":"__nan__"') AS j
+        FROM tick_messages)
+"""
+
+_DISTINCT_TOPIC_TICKS = _DECODE_TICK.replace(
+    "FROM tick_messages", 'FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM tick_messages)')
+
+ALL_TICKS_UNION_SQL = f"""
+WITH t AS ({_DISTINCT_TOPIC_TICKS})
+SELECT rowkey, ticker, timeissued, price, 'archive' AS source FROM price_history
+UNION ALL
+SELECT rowkey, ticker, timeissued, price, 'topic' FROM t
+"""
+
+UNARCHIVED_TICKS_SQL = f"""
+WITH t AS ({_DISTINCT_TOPIC_TICKS})
+SELECT DISTINCT rowkey, ticker, timeissued, price FROM t
+EXCEPT
+SELECT rowkey, ticker, timeissued, price FROM price_history
 """
 
 DISTINCT_TICKS_SQL = "SELECT DISTINCT * FROM price_history"
