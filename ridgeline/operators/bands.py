@@ -8,9 +8,6 @@ valid prices of its ticker that came just before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,11 +109,15 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
 
     With ``bucket_seconds`` None the frame runs over one window per ticker,
     which puts all of a ticker's rows in one task.  Otherwise each ticker's
-    rows are cut into time buckets; every bucket receives as a halo the last
-    ``n`` valid rows before it (found by a small per-ticker scan over at most
-    ``n`` rows per bucket), and the frames run per (ticker, bucket).  A ticker
-    holding a third of all rows is then spread over as many tasks as it has
-    buckets, and the answer is the same.
+    rows are cut into time buckets and every bucket receives, as a halo, the
+    last ``n`` valid rows before it; the frames then run per (ticker,
+    bucket).  A ticker holding a third of all rows is spread over as many
+    tasks as it has buckets, and the answer is the same.
+
+    The halos come from a small table: the last ``n`` valid rows of each
+    bucket (limited before the shuffle).  Numbered in order per ticker, the
+    halo of a bucket is the ``n`` tail rows just before the bucket's first
+    tail position, gathered by one bounded window frame.
     """
     base = ticks.select("rowkey", "ticker", "timeissued", "price")
     if bucket_seconds is None:
@@ -128,20 +129,9 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     bucket = F.coalesce(F.floor(F.unix_seconds("timeissued") / F.lit(bucket_seconds)),
                         F.lit(-(2 ** 62))).cast("long")
     rows = base.withColumn("_b", bucket)
-    # Last n valid rows of every (ticker, bucket): limited before the shuffle.
     tails = top_n_per_key(rows.where(valid_price("price")), ["ticker", "_b"],
                           [F.desc_nulls_last("timeissued"), F.desc("rowkey")], n, "_r").drop("_r")
-    buckets = rows.select("ticker", "_b").distinct()
-    scan_in = (tails.withColumn("_kind", F.lit(1))
-               .unionByName(buckets.select("ticker", "_b", F.lit(None).cast("string").alias("rowkey"),
-                                           F.lit(None).cast("timestamp").alias("timeissued"),
-                                           F.lit(None).cast("float").alias("price"),
-                                           F.lit(0).alias("_kind"))))
-    halo_schema = T.StructType([
-        T.StructField("ticker", T.StringType()), T.StructField("_b", T.LongType()),
-        T.StructField("rowkey", T.StringType()), T.StructField("timeissued", T.TimestampType()),
-        T.StructField("price", T.FloatType())])
-    halos = scan_in.groupBy("ticker").applyInPandas(_halo_scan(n), halo_schema)
+    halos = _halos(tails, rows.select("ticker", "_b").distinct(), n)
     combined = (rows.withColumn("_halo", F.lit(False))
                 .unionByName(halos.withColumn("_halo", F.lit(True))))
     keyed = _with_frame_key(combined, ["ticker", "_b"])
@@ -151,33 +141,35 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     return _judged(out)
 
 
-def _halo_scan(n: int):
-    """Per ticker: for each bucket in order, the last ``n`` valid rows before it.
+def _halos(tails: DataFrame, buckets: DataFrame, n: int) -> DataFrame:
+    """For every bucket, the last ``n`` tail rows of earlier buckets of its ticker.
 
-    Input per ticker is at most ``n`` tail rows per bucket plus one marker per
-    bucket, so its size depends on the time span, not on the row count.
+    Tail rows get positions 1, 2, ... in time order per ticker; a bucket
+    whose earlier buckets hold P tail rows takes positions P - n + 1 .. P.
+    Tail rows (key 2 * position) and bucket markers (key 2 * P + 1) share one
+    ordering, so a RANGE frame of width 2n before each marker holds exactly
+    its halo.  Per ticker this window sees at most n rows per bucket.
     """
-    def scan(pdf: pd.DataFrame) -> Iterator[pd.DataFrame] | pd.DataFrame:
-        cols = ["ticker", "_b", "rowkey", "timeissued", "price"]
-        if pdf.empty:
-            return pd.DataFrame(columns=cols)
-        ticker = pdf["ticker"].iloc[0]
-        pdf = pdf.sort_values(["_b", "_kind"], kind="stable")
-        carried = pd.DataFrame(columns=["rowkey", "timeissued", "price"])
-        out = []
-        for b, part in pdf.groupby("_b", sort=True):
-            if len(carried):
-                h = carried.copy()
-                h["ticker"] = ticker
-                h["_b"] = b
-                out.append(h[cols])
-            tail = part[part["_kind"] == 1][["rowkey", "timeissued", "price"]]
-            if len(tail):
-                both = pd.concat([carried, tail], ignore_index=True) if len(carried) else tail
-                both = both.sort_values(["timeissued", "rowkey"], kind="stable",
-                                        na_position="first")
-                carried = both.tail(n).reset_index(drop=True)
-        if not out:
-            return pd.DataFrame(columns=cols)
-        return pd.concat(out, ignore_index=True)
-    return scan
+    in_order = Window.partitionBy("ticker").orderBy(F.asc_nulls_first("timeissued"), "rowkey")
+    t = tails.withColumn("_pos", F.row_number().over(in_order))
+    per_bucket = t.groupBy("ticker", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    markers = (buckets.join(per_bucket, ["ticker", "_b"], "left")
+               .withColumn("_cnt", F.coalesce("_cnt", F.lit(0)))
+               .withColumn("_before", F.coalesce(F.sum("_cnt").over(
+                   Window.partitionBy("ticker").orderBy("_b")
+                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    tail_struct = F.struct("rowkey", "timeissued", "price")
+    both = (t.select("ticker", "_b", (F.col("_pos") * 2).alias("_k"), tail_struct.alias("_t"))
+            .unionByName(markers.select("ticker", "_b", (F.col("_before") * 2 + 1).alias("_k"),
+                                        F.lit(None).cast(tail_struct_type()).alias("_t"))))
+    frame = Window.partitionBy("ticker").orderBy("_k").rangeBetween(-2 * n, -1)
+    gathered = both.withColumn("_h", F.collect_list("_t").over(frame))
+    return (gathered.where(F.col("_t").isNull())
+            .select("ticker", "_b", F.explode("_h").alias("_t"))
+            .select("ticker", "_b", "_t.rowkey", "_t.timeissued", "_t.price"))
+
+
+def tail_struct_type() -> T.StructType:
+    return T.StructType([T.StructField("rowkey", T.StringType()),
+                         T.StructField("timeissued", T.TimestampType()),
+                         T.StructField("price", T.FloatType())])
