@@ -27,9 +27,15 @@ def merged_json(spark: SparkSession, payloads: DataFrame, work: str,
     """
     payloads.select(F.col("value").cast("string").alias("value")).write.mode("overwrite") \
         .option("lineSep", "\n").text(work)
-    df = (spark.read.option("columnNameOfCorruptRecord", parsing.CORRUPT)
-          .option("mode", "PERMISSIVE").option("allowNonNumericNumbers", "true")
-          .option("lineSep", "\n").json(work))
+    options = {"columnNameOfCorruptRecord": parsing.CORRUPT, "mode": "PERMISSIVE",
+               "allowNonNumericNumbers": "true"}
+    # The reader's inference pass gives the merged schema; parsing the staged
+    # text with it keeps the result an ordinary DataFrame in every query.
+    schema = spark.read.options(**options).option("lineSep", "\n").json(work).schema
+    if parsing.CORRUPT not in schema.names:
+        schema = T.StructType(list(schema.fields) + [T.StructField(parsing.CORRUPT, T.StringType())])
+    text = spark.read.option("lineSep", "\n").text(work)
+    df = text.select(F.from_json("value", schema, options).alias("_j")).select("_j.*")
     order: list[str] = []
     for schema in declared:
         order += [f.name for f in schema.fields if f.name in df.columns and f.name not in order]
@@ -41,10 +47,7 @@ def merged_json(spark: SparkSession, payloads: DataFrame, work: str,
             # Non-finite numbers come back quoted; keep them as written.
             c = F.regexp_replace(c, '^"(NaN|-?Infinity)"$', "$1")
         cols.append(c.alias(name))
-    if parsing.CORRUPT in df.columns:
-        cols.append(F.col(parsing.CORRUPT))
-    else:
-        cols.append(F.lit(None).cast("string").alias(parsing.CORRUPT))
+    cols.append(F.col(parsing.CORRUPT))
     return df.select(*cols)
 
 
