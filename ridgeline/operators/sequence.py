@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.relational import join_small_side
+from ridgeline.session import materialize
 
 DEFAULT_RANGE = 1 << 20
 
@@ -32,7 +33,8 @@ def id_gaps_and_repeats(df: DataFrame, col: str = "ID", width: int = DEFAULT_RAN
 
     ``copies`` is 0 for gaps and the largest row count of an ID in a run.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(
+        df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c")), "id_counts")
     with_prev = _with_predecessor(counts, col, width)
     gaps = (with_prev.where(F.col("_prev").isNotNull() & (F.col(col) - F.col("_prev") > 1))
             .select(F.lit("gap").alias("kind"), (F.col("_prev") + 1).alias("from_id"),

@@ -16,7 +16,7 @@ from ridgeline.operators.relational import (first_rows, join_small_side, key_sha
                                             multiset_difference, repeatable_sample, salted_join,
                                             top_n_per_key, verify_written)
 from ridgeline.operators.stats import lower_median
-from ridgeline.session import fresh_path, read_table
+from ridgeline.session import fresh_path, materialize, read_table
 from ridgeline.sources import keyed, topics
 
 TICK_COLUMNS = ("rowkey", "ticker", "timeissued", "price")
@@ -79,7 +79,8 @@ def first_record_per_rowkey(decoded: DataFrame) -> DataFrame:
 def rolling_signals(history: DataFrame, bucket_seconds: int | None = band_ops.DEFAULT_BUCKET_SECONDS
                     ) -> DataFrame:
     """Every distinct archived tick judged against the 14 valid prices before it."""
-    ticks = earliest_copy(history).where(F.col("ticker").isNotNull())
+    ticks = materialize(earliest_copy(history).where(F.col("ticker").isNotNull())
+                        .select("rowkey", "ticker", "timeissued", "price"), "distinct_ticks")
     return band_ops.rolling_band(ticks, bucket_seconds=bucket_seconds)
 
 
@@ -107,7 +108,7 @@ def delay_report(history: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
     first = earliest_copy(history).where(F.col("ticker").isNotNull()
                                          & F.col("timeissued").isNotNull())
     delay = (F.unix_micros("op_time") - F.unix_micros("timeissued")) / F.lit(1e6)
-    d = first.select("ticker", delay.alias("delay"))
+    d = materialize(first.select("ticker", delay.alias("delay")), "tick_delays")
     stats = d.groupBy("ticker").agg(F.count(F.lit(1)).alias("ticks"),
                                     F.max("delay").alias("max_delay_s"),
                                     F.count_if(F.col("delay") > late_seconds).alias("late"))

@@ -80,6 +80,19 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once as Parquet in the work folder; read it back.
+
+    Used where several branches of a job need the same expensive result
+    (for example a deduplicated archive): the shuffle that builds it runs
+    once, later reads get column pruning and filter pushdown, and a lost
+    executor never forces it to be rebuilt.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_path(base: str, name: str) -> str:
     """Location of the Parquet table ``name`` under the folder ``base``."""
     return os.path.join(base, f"{name}.parquet")
