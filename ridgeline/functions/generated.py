@@ -54,3 +54,37 @@ def synthetic_rows(spark: SparkSession, start: int, n: int, seed: int = 0,
         x, clustered(x, n).alias("CLUSTERED"), scattered(x).alias("SCATTERED"),
         randomised(x, n, seed).alias("RANDOMISED"), random_string(x, seed).alias("RANDOM_STRING"),
         padded_id(x).alias("SMALL_VC"), F.lit("x" * padding).alias("PADDING"))
+
+
+BRANDS = ("BRA", "BRB", "BRC", "BRD")
+
+
+def _pick(values: list[str], *keys: Column) -> Column:
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.pmod(F.xxhash64(*keys), F.lit(len(values))) + 1).cast("int"))
+
+
+def synthetic_requests(spark: SparkSession, n: int, seed: int = 0,
+                       per_document: int = 100) -> DataFrame:
+    """``n`` SMS requests with fields drawn from small pools, grouped into broadcasts.
+
+    Each field is picked by a hash of (seed, request number, field), so the
+    rows do not depend on partitioning.  Phone numbers are ten digits
+    starting with 7.
+    """
+    x = F.col("id")
+    s = F.lit(seed)
+    campaigns = [f"CPN{i:02d}" for i in range(1, 11)]
+    templates = [f"TPL{c}X" for c in "ABCDEFGHIJ"]
+    phone = F.concat(F.lit("7"), F.lpad(F.pmod(F.xxhash64(s, x, F.lit("phone")),
+                                               F.lit(10 ** 9)).cast("string"), 9, "0"))
+    return spark.range(n).select(
+        F.floor(x / per_document).cast("string").alias("broadcast_id"),
+        _pick(campaigns, s, x, F.lit("campaign")).alias("sms_campaign_code"),
+        phone.alias("target_mobile_no"),
+        _pick(templates, s, x, F.lit("template")).alias("sms_template_code"),
+        F.pmod(F.xxhash64(s, x, F.lit("ref")), F.lit(10 ** 8)).alias("sms_request_external_ref"),
+        F.pmod(F.xxhash64(s, x, F.lit("txn")), F.lit(10 ** 12)).alias("sms_request_external_txn_ref"),
+        F.struct(_pick(list(BRANDS), s, x, F.lit("brand")).alias("brand_code"),
+                 F.pmod(F.xxhash64(s, x, F.lit("party")), F.lit(10 ** 10)).cast("string")
+                 .alias("party_id")).alias("sms_template_variables"))

@@ -114,3 +114,24 @@ def encode_json(*cols: Column | str, time_format: str = "yyyy-MM-dd'T'HH:mm:ss.S
     """Pack columns into one JSON text; times keep their microseconds."""
     return F.to_json(F.struct(*[_col(c) for c in cols]), {"timestampFormat": time_format,
                                                          "timeZone": "UTC"})
+
+
+def flatten_struct(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Every struct leaf as its own top-level column named by its path.
+
+    Structs are walked at any depth; arrays and maps stay whole.  One select,
+    so Catalyst still prunes unused leaves from the scan.
+    """
+    def leaves(schema: T.StructType, path: list[str]):
+        for f in schema.fields:
+            here = path + [f.name]
+            if isinstance(f.dataType, T.StructType):
+                yield from leaves(f.dataType, here)
+            else:
+                yield here
+
+    cols = []
+    for path in leaves(df.schema, []):
+        ref = F.col(".".join(f"`{p.replace('`', '``')}`" for p in path))
+        cols.append(ref.alias(sep.join(path)))
+    return df.select(*cols)

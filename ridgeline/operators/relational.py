@@ -136,3 +136,9 @@ def key_share_profile(df: DataFrame, key: str) -> DataFrame:
     w = Window.orderBy(F.desc("rows"))
     return counts.select(key, "rows", (F.col("rows") / total).alias("share"),
                          F.rank().over(w).alias("rank"))
+
+
+def partition_profile(df: DataFrame) -> DataFrame:
+    """Rows per physical partition, largest first: shows how a shuffle spread the data."""
+    return (df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy(F.desc("rows"), "partition"))

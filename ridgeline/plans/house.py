@@ -351,6 +351,23 @@ def yearly_region_avg(spark: SparkSession, base: str) -> DataFrame:
     return yearly_region_averages(typed_house_rows(_raw(spark, base)))
 
 
+YEARLY_SPARK_SQL = """
+SELECT year(Datetaken) AS year, RegionName AS regionname,
+       round(avg(AveragePrice), 0) AS AVGPricePerYear,
+       round(avg(FlatPrice), 0) AS AVGFlatPricePerYear,
+       round(avg(TerracedPrice), 0) AS AVGTerracedPricePerYear,
+       round(avg(SemiDetachedPrice), 0) AS AVGSemiDetachedPricePerYear,
+       round(avg(DetachedPrice), 0) AS AVGDetachedPricePerYear
+FROM {prices}
+GROUP BY year(Datetaken), RegionName
+"""
+
+
+def yearly_region_avg_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The yearly averages written in Spark SQL over the typed rows as a named view."""
+    return spark.sql(YEARLY_SPARK_SQL, prices=typed_house_rows(_raw(spark, base)))
+
+
 def yearly_region_avg_publish(spark: SparkSession, base: str, target: str | None = None,
                               fmt: str = "parquet") -> DataFrame:
     """Compute the yearly averages, overwrite the warehouse table, verify, return it."""
