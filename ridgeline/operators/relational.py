@@ -114,15 +114,14 @@ def first_rows(df: DataFrame, order: Sequence[Column], k: int,
 def repeatable_sample(df: DataFrame, k: int, seed: int) -> DataFrame:
     """``min(k, rows)`` rows chosen uniformly at random, fixed by ``seed``.
 
-    Each row's sort key is a hash of the seed, its content and its
-    occurrence number among identical rows, so the choice does not depend on
-    partitioning.  Taking the smallest ``k`` keys is a distributed top-k.
+    Each row's sort key is a hash of the seed and its content, and the rows
+    with the ``k`` smallest keys are taken by a distributed top-k: no
+    shuffle, and the same multiset for any partitioning (identical rows
+    share a key, and any of them gives the same result).
     """
     cols = [F.col(c) for c in df.columns]
-    dup_w = Window.partitionBy(*cols).orderBy(F.lit(1))
-    keyed = df.withColumn("_occ", F.row_number().over(dup_w))
-    keyed = keyed.withColumn("_h", F.xxhash64(F.lit(seed), *cols, F.col("_occ")))
-    return keyed.orderBy("_h").limit(k).drop("_occ", "_h")
+    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *cols))
+    return keyed.orderBy("_h").limit(k).drop("_h")
 
 
 def key_share_profile(df: DataFrame, key: str) -> DataFrame:

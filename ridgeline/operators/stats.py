@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridgeline.operators.relational import join_small_side
+
 # Rank accuracy of the sketch that narrows exact quantile searches.
 SKETCH_ACCURACY = 10_000
 
@@ -33,14 +35,16 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "p50
     stats = stats.select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
                          F.ceil(F.col("_n") / 2).cast("long").alias("_k"))
     rows = df.where(v.isNotNull()).select(*keys, v.alias("_v"))
-    tagged = rows.join(stats, keys, "inner")
+    # One stats row per group: broadcast after a size check, so the rows of a
+    # hot group are never shuffled together.
+    tagged = join_small_side(rows, stats, keys)
     below = tagged.groupBy(*keys).agg(
         F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"),
         F.sum(((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).cast("long"))
         .alias("_inside"))
     plan = stats.join(below, keys, "inner").withColumn(
         "_ok", (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside")))
-    candidates = tagged.join(plan.select(*keys, "_ok", "_below"), keys, "inner").where(
+    candidates = join_small_side(tagged, plan.select(*keys, "_ok", "_below"), keys).where(
         ~F.col("_ok") | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
     offset = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
     w = Window.partitionBy(*keys).orderBy("_v")
