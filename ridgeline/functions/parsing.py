@@ -65,6 +65,8 @@ TEMPERATURE_SCHEMA = T.StructType([
 ])
 
 CORRUPT = "_corrupt_record"
+# Quoted spellings a JSON float parser would otherwise accept as numbers.
+_SPECIAL_FLOAT_TEXT = ("NaN", "Infinity", "+Infinity", "-Infinity", "INF", "+INF", "-INF")
 
 
 def _json_options(time_format: str) -> dict[str, str]:
@@ -95,7 +97,16 @@ def decode_json(value: Column, schema: T.StructType,
     typed = F.from_json(text, typed_schema, _json_options(time_format))
     loose = F.from_json(text, loose_schema, _json_options(time_format))
     bad = loose.getField(CORRUPT).isNotNull() | (text.isNotNull() & loose.isNull())
-    out = [F.when(~bad, typed.getField(f.name)).alias(f.name) for f in fields]
+    out = []
+    for f in fields:
+        value = typed.getField(f.name)
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            # A quoted "NaN" or "Infinity" is text, hence mistyped; the loose
+            # parse returns such strings bare, while a bare NaN token comes
+            # back quoted, so the two can be told apart.
+            value = F.when(loose.getField(f.name).isin(*_SPECIAL_FLOAT_TEXT), F.lit(None)) \
+                .otherwise(value)
+        out.append(F.when(~bad, value).alias(f.name))
     return F.struct(*out, F.when(bad, text).alias("corrupt"))
 
 

@@ -61,7 +61,7 @@ def band_alerts(new_ticks: DataFrame, bands: DataFrame) -> DataFrame:
     check, so the tick side is never shuffled.
     """
     joined = join_small_side(new_ticks.where(valid_price("price")),
-                             bands.select("ticker", "lower", "upper"), ["ticker"])
+                             bands.select("ticker", "lower", "upper"), ["ticker"], derived=True)
     signal = classify(F.col("price"), F.col("lower"), F.col("upper"))
     return (joined.withColumn("signal", signal).where(F.col("signal").isNotNull())
             .drop("lower", "upper"))

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.session import materialize
+
 # Largest row count a join side may have to be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -24,14 +26,20 @@ def bounded_row_count(df: DataFrame, limit: int) -> int | None:
 
 def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
                     how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS,
-                    salts: int | None = None) -> DataFrame:
+                    salts: int | None = None, derived: bool = False) -> DataFrame:
     """Join where ``small`` is broadcast only after its size is checked.
 
     A broadcast join never shuffles ``big``, so a key holding a large share
     of its rows causes no straggler.  When ``small`` is over ``max_rows`` the
     join falls back to a salted shuffle join (see ``salted_join``) that also
     spreads a hot key over many tasks.
+
+    ``derived`` marks a small side computed from large inputs: it is written
+    once to the work folder first, so checking its size does not run its
+    whole pipeline a second time.
     """
+    if derived:
+        small = materialize(small, "small_side")
     if bounded_row_count(small, max_rows) is not None:
         return big.join(F.broadcast(small), on, how)
     if how != "inner" or not isinstance(on, (list, tuple)):

@@ -24,7 +24,7 @@ def _with_predecessor(ids: DataFrame, col: str, width: int) -> DataFrame:
     ranged = ranged.withColumn("_lprev", F.lag(col).over(local))
     bounds = ranged.groupBy("_rng").agg(F.max(col).alias("_rmax"))
     carried = bounds.withColumn("_carry", F.lag("_rmax").over(Window.orderBy("_rng")))
-    joined = join_small_side(ranged, carried.select("_rng", "_carry"), ["_rng"])
+    joined = join_small_side(ranged, carried.select("_rng", "_carry"), ["_rng"], derived=True)
     return joined.withColumn("_prev", F.coalesce("_lprev", "_carry")).drop("_lprev", "_carry")
 
 
@@ -52,7 +52,7 @@ def id_gaps_and_repeats(df: DataFrame, col: str = "ID", width: int = DEFAULT_RAN
     carry = range_last.withColumn(
         "_carry_start",
         F.max("_last_start").over(Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)))
-    runs = (join_small_side(staged, carry.select("_rng", "_carry_start"), ["_rng"])
+    runs = (join_small_side(staged, carry.select("_rng", "_carry_start"), ["_rng"], derived=True)
             .withColumn("_run", F.coalesce("_run_local", "_carry_start")))
     repeats = (runs.groupBy("_run").agg(F.min(col).alias("from_id"), F.max(col).alias("to_id"),
                                         F.max("_c").alias("copies"))

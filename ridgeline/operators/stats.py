@@ -37,14 +37,15 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "p50
     rows = df.where(v.isNotNull()).select(*keys, v.alias("_v"))
     # One stats row per group: broadcast after a size check, so the rows of a
     # hot group are never shuffled together.
-    tagged = join_small_side(rows, stats, keys)
+    tagged = join_small_side(rows, stats, keys, derived=True)
     below = tagged.groupBy(*keys).agg(
         F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"),
         F.sum(((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).cast("long"))
         .alias("_inside"))
     plan = stats.join(below, keys, "inner").withColumn(
         "_ok", (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside")))
-    candidates = join_small_side(tagged, plan.select(*keys, "_ok", "_below"), keys).where(
+    candidates = join_small_side(tagged, plan.select(*keys, "_ok", "_below"), keys,
+                                 derived=True).where(
         ~F.col("_ok") | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
     offset = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
     w = Window.partitionBy(*keys).orderBy("_v")

@@ -35,7 +35,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("_path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
     numbered = join_small_side(raw, blocks.select("_path", "_blk", "_first", "_offset"),
-                               ["_path", "_blk"])
+                               ["_path", "_blk"], derived=True)
     line_no = (F.col("_offset") + (F.col("_id") - F.col("_first")) + 1).cast("long")
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 

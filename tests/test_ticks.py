@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +141,21 @@ def test_distinct_key_estimates_within_five_percent(spark, mid_dir):
     for r in joined:
         assert r["records"] == r["r"]
         assert abs(r["distinct_keys"] - r["k"]) <= 0.05 * r["k"]
+
+
+def test_decoding_keeps_nan_and_nulls_quoted_or_broken_prices(spark):
+    # Made-up payloads for the test, including broken ones.
+    values = ['{"rowkey":"a","ticker":"T","timeissued":"2024-04-01T00:00:01","price":NaN}',
+              '{"rowkey":"b","ticker":"T","timeissued":"2024-04-01T00:00:01","price":"NaN"}',
+              '{"rowkey":"c","ticker":"T","timeissued":"2024-04-01T00:00:01","price":"24.65"}',
+              '{"rowkey":"d","ticker":"T","timeissued":"2024-04-01T00:00:01"}',
+              '{"rowkey":"e","ticker":"T","timeissued":"2024-04-01T00:00:01","price":1.5,"venue":"X"}',
+              '{"rowkey":"f","ticker":"T","timei']
+    df = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    out = {r["rowkey"]: r for r in ticks.topics.decoded_ticks(df).collect() if r["rowkey"]}
+    assert math.isnan(out["a"]["price"])
+    assert out["b"]["price"] is None and out["c"]["price"] is None and out["d"]["price"] is None
+    assert out["e"]["price"] == 1.5 and out["e"]["corrupt"] is None
+    assert str(out["a"]["timeissued"]) == "2024-04-01 00:00:01"
+    broken = ticks.topics.decoded_ticks(df).where("corrupt IS NOT NULL").collect()
+    assert len(broken) == 1 and broken[0]["rowkey"] is None and broken[0]["ticker"] is None
