@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import bands as band_ops
 from ridgeline.operators.relational import (first_rows, join_small_side, key_share_profile,
-                                            multiset_difference, repeatable_sample, salted_join,
+                                            repeatable_sample, salted_join,
                                             top_n_per_key, verify_written)
 from ridgeline.operators.stats import lower_median
 from ridgeline.session import fresh_path, materialize, read_table

@@ -57,6 +57,19 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(RECORD_ID))
 
 
+def unique_records(records: DataFrame) -> DataFrame:
+    """Drop copies of a record (same topic, partition, offset), batch or stream.
+
+    A stream keeps one state entry per record seen, which is exact and lets
+    late records still count in complete mode.  Jobs that may drop late
+    records can instead deduplicate within an event-time watermark, which
+    frees the state.
+    """
+    if records.isStreaming:
+        return records.dropDuplicates(list(RECORD_ID))
+    return distinct_records(records)
+
+
 def decoded_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tick payloads: rowkey, ticker, timeissued (UTC), price, corrupt."""
     return parsing.decode_records(records, parsing.TICK_SCHEMA, keep=keep)

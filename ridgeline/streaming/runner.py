@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import os
 import time
 from collections.abc import Callable
 
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ridgeline.session import local_path
+
 log = logging.getLogger(__name__)
 
 
@@ -77,3 +81,29 @@ def batch_partitioned_append(target: str, prepare: Callable[[DataFrame, int], Da
                  out.sparkSession.read.parquet(f"{target}/batch_id={batch_id}").count())
 
     return write
+
+
+class RowFileWriter:
+    """Per-row stream writer running on the executors.
+
+    Each (partition, epoch) writes its rows as JSON lines to its own file in a
+    shared folder, replacing that file if the epoch is replayed.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = local_path(folder)
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        os.makedirs(self.folder, exist_ok=True)
+        self.path = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:05d}.json")
+        self.tmp = self.path + ".tmp"
+        self.handle = open(self.tmp, "w", encoding="utf-8")
+        return True
+
+    def process(self, row) -> None:
+        self.handle.write(json.dumps(row.asDict(), default=str) + "\n")
+
+    def close(self, error) -> None:
+        self.handle.close()
+        if error is None:
+            os.replace(self.tmp, self.path)

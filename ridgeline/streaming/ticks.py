@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 import threading
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from ridgeline.plans import ticks as tick_plans
 from ridgeline.session import fresh_path, read_table
 from ridgeline.sources import keyed, topics
 from ridgeline.streaming import runner
-from ridgeline.streaming.temperature import unique_records
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +25,8 @@ ARCHIVE_COLUMNS = ("rowkey", "ticker", "timeissued", "price", "op_type", "op_tim
 
 def decoded_stream(records: DataFrame) -> DataFrame:
     """Distinct topic records decoded as ticks, keeping their position."""
-    return topics.decoded_ticks(unique_records(records), keep=("partition", "offset", "timestamp"))
+    return topics.decoded_ticks(topics.unique_records(records),
+                                keep=("partition", "offset", "timestamp"))
 
 
 # ---------------------------------------------------------------- archiving with a stop signal
@@ -221,6 +220,17 @@ def ingest_json_lines(spark: SparkSession, source: str, target: str, checkpoint:
     return spark.read.parquet(target)
 
 
+def stream_row_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Hand each streamed tick to a per-row writer on the executors; read what it wrote."""
+    folder = fresh_path(spark, "row_sink")
+    recs = topics.stream_records(spark, base, "tick_messages")
+    ticks_stream = topics.decoded_ticks(topics.unique_records(recs), keep=("partition", "offset"))
+    runner.drain(ticks_stream.writeStream.foreach(runner.RowFileWriter(folder)),
+                 fresh_path(spark, "ckpt-row-sink"))
+    schema = "partition int, offset long, rowkey string, ticker string, timeissued string, price double, corrupt string"
+    return spark.read.schema(schema).json(folder)
+
+
 def stream_keyed_band(spark: SparkSession, base: str) -> DataFrame:
     return keyed_band_stream(spark, base)
 
