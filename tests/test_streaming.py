@@ -231,3 +231,17 @@ def test_url_fetch_records_errors_per_row(spark, tmp_path):
     assert "scheme" in out["ftp://example.invalid/x"]["error"]
     assert out[None]["error"] == "missing url"
     assert "larger" in out[f"file://{big}"]["error"]
+
+
+def test_archived_topic_equals_decoded_records(spark, small_dir):
+    from tests.oracle import assert_same_rows
+    archived = tick_streams.archive_topic(spark, small_dir).drop("op_time")
+    assert_same_rows(archived, tick_streams.TICK_ARCHIVE_SQL, small_dir)
+
+
+def test_streamed_alerts_equal_batch_alerts(spark, mid_dir):
+    from ridgeline.plans import ticks
+    streamed = tick_streams.alert_stream(spark, mid_dir).drop("op_time")
+    batch = ticks.price_band_alerts(spark, mid_dir).drop("op_time")
+    assert streamed.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
