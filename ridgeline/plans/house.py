@@ -161,6 +161,22 @@ def year_on_year_change(yearly: DataFrame) -> DataFrame:
             .select("year", "regionname", "AVGPricePerYear", pct.alias("pct_change")))
 
 
+def yearly_volumes(typed: DataFrame) -> DataFrame:
+    """Yearly sales volume per region with its change on the year before.
+
+    Months with no stated volume are skipped; ``months`` counts those that
+    have one, so partial years are visible.
+    """
+    yearly = (typed.where(F.col("Datetaken").isNotNull() & F.col("RegionName").isNotNull())
+              .groupBy(F.year("Datetaken").alias("year"), F.col("RegionName").alias("regionname"))
+              .agg(F.sum("SalesVolume").alias("sales"), F.count("SalesVolume").alias("months")))
+    w = Window.partitionBy("regionname").orderBy("year")
+    prev_year, prev = F.lag("year").over(w), F.lag("sales").over(w)
+    pct = F.when((prev_year == F.col("year") - 1) & (prev != 0),
+                 F.lit(100.0) * (F.col("sales") - prev) / prev)
+    return yearly.select("year", "regionname", "sales", "months", pct.alias("pct_change"))
+
+
 def top_regions(yearly: DataFrame, k: int = 10) -> DataFrame:
     """The k regions with the highest yearly average price in each year.
 
@@ -396,6 +412,11 @@ def top_regions_per_year(spark: SparkSession, base: str, k: int = 10) -> DataFra
     return top_regions(yearly_region_avg(spark, base), k)
 
 
+def region_volume_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly sales volume per region and its year-on-year change."""
+    return yearly_volumes(typed_house_rows(_raw(spark, base)))
+
+
 def partition_avg(spark: SparkSession, base: str) -> DataFrame:
     """Every monthly row with the mean average price of its year and region."""
     return rows_with_year_average(typed_house_rows(_raw(spark, base)))
@@ -592,3 +613,12 @@ HOUSE_PARSE_ERRORS_SQL = "SELECT AreaCode, \"Date\", \"column\", value FROM (" +
     f"WHERE \"{src}\" IS NOT NULL AND TRIM(\"{src}\") <> '' AND "
     + (f"{_DATE_SQL} IS NULL" if src == "Date" else f"{_num_sql(src)} IS NULL")
     for _, src, _ in house_layout(True) if src not in TEXT_COLUMNS) + ")"
+
+REGION_VOLUME_TREND_SQL = f"""
+WITH y AS (SELECT CAST(year({_DATE_SQL}) AS INTEGER) AS year, RegionName AS regionname,
+                  SUM({_num_sql('SalesVolume')}) AS sales, COUNT({_num_sql('SalesVolume')}) AS months
+           FROM house_index_csv WHERE {_DATE_SQL} IS NOT NULL AND RegionName IS NOT NULL GROUP BY 1, 2)
+SELECT a.year, a.regionname, a.sales, a.months,
+       CASE WHEN b.sales <> 0 THEN 100.0 * (a.sales - b.sales) / b.sales END AS pct_change
+FROM y a LEFT JOIN y b ON b.regionname = a.regionname AND b.year = a.year - 1
+"""

@@ -8,7 +8,7 @@ shuffle keyed by ticker, where one ticker may hold a large share of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators import bands as band_ops
@@ -155,6 +155,30 @@ def alerts_for(new_ticks: DataFrame, history: DataFrame, op_time=None) -> DataFr
                        F.lit("1").alias("op_type"), stamp.alias("op_time"))
 
 
+def feed_gaps(history: DataFrame, min_gap_seconds: int = 900) -> DataFrame:
+    """Stretches longer than ``min_gap_seconds`` between consecutive ticks of a ticker.
+
+    Each tick's predecessor is found inside its (ticker, day); the first tick
+    of a day takes the last tick time of the ticker's latest earlier day from
+    a small table with one row per (ticker, day).  No task ever holds more
+    than one ticker-day, however hot the ticker.
+    """
+    ticks = materialize(
+        earliest_copy(history).where(F.col("ticker").isNotNull() & F.col("timeissued").isNotNull())
+        .select("ticker", "timeissued", F.to_date("timeissued").alias("_day")), "tick_times")
+    in_day = Window.partitionBy("ticker", "_day").orderBy("timeissued")
+    local = ticks.withColumn("_prev", F.lag("timeissued").over(in_day))
+    days = ticks.groupBy("ticker", "_day").agg(F.max("timeissued").alias("_last"))
+    days = days.withColumn("_carry", F.lag("_last").over(Window.partitionBy("ticker").orderBy("_day")))
+    joined = join_small_side(local, days.select("ticker", "_day", "_carry"), ["ticker", "_day"],
+                             derived=True)
+    prev = F.coalesce("_prev", "_carry")
+    gap = (F.unix_micros("timeissued") - F.unix_micros(prev)) / F.lit(1e6)
+    return (joined.select("ticker", prev.alias("gap_start"), F.col("timeissued").alias("gap_end"),
+                          gap.alias("gap_seconds"))
+            .where(F.col("gap_seconds") > min_gap_seconds))
+
+
 def hottest_ticker(history: DataFrame) -> str | None:
     row = (history.where(F.col("ticker").isNotNull()).groupBy("ticker").count()
            .orderBy(F.desc("count"), "ticker").limit(1).collect())
@@ -319,6 +343,11 @@ def control_stop(spark: SparkSession, base: str) -> DataFrame:
             .select("queue", "_m.uuid", "_m.timeissued", F.col("_m.timestamp").alias("stop_ts")))
 
 
+def tick_feed_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Feed outages: gaps of more than 15 minutes between a ticker's consecutive ticks."""
+    return feed_gaps(archive(spark, base))
+
+
 def price_band_alerts(spark: SparkSession, base: str) -> DataFrame:
     """New topic ticks outside their ticker's band of the archive (batch form)."""
     new = first_record_per_rowkey(topic_ticks(topics.read_records(spark, base, "tick_messages")))
@@ -518,3 +547,12 @@ SELECT rowkey, ticker, timeissued, price, op_time FROM (
   FROM price_history)
 WHERE rn = 1
 """
+
+TICK_FEED_GAPS_SQL = f"""
+WITH {_EARLIEST_COPY},
+t AS (SELECT ticker, timeissued, LAG(timeissued) OVER (PARTITION BY ticker ORDER BY timeissued) AS prev
+      FROM e WHERE ticker IS NOT NULL AND timeissued IS NOT NULL)
+SELECT ticker, prev AS gap_start, timeissued AS gap_end,
+       (epoch_us(timeissued) - epoch_us(prev)) / 1e6 AS gap_seconds
+FROM t WHERE (epoch_us(timeissued) - epoch_us(prev)) / 1e6 > 900
+"""

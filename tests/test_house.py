@@ -17,6 +17,7 @@ ORACLE_CASES = [
     (house.house_price_trend_fit, house.HOUSE_PRICE_TREND_FIT_SQL),
     (house.house_parse_errors, house.HOUSE_PARSE_ERRORS_SQL),
     (house.yearly_region_avg_publish, house.YEARLY_REGION_AVG_SQL),
+    (house.region_volume_trend, house.REGION_VOLUME_TREND_SQL),
 ]
 
 

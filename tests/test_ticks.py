@@ -26,6 +26,7 @@ ORACLE_CASES = [
     (ticks.ticker_history, ticks.TICKER_HISTORY_SQL),
     (ticks.verify_load, ticks.VERIFY_LOAD_SQL),
     (ticks.keyed_tick_upsert, ticks.KEYED_TICK_UPSERT_SQL),
+    (ticks.tick_feed_gaps, ticks.TICK_FEED_GAPS_SQL),
 ]
 
 
