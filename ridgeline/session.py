@@ -28,6 +28,10 @@ def build_session(app_name: str = "ridgeline", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Scan splits and post-shuffle partitions sized to stay well inside
+               # executor memory; adaptive execution merges small ones.
+               .config("spark.sql.files.maxPartitionBytes", str(256 << 20))
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 << 20))
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
