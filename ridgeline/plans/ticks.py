@@ -119,8 +119,7 @@ def delay_report(history: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
 
 def daily_volatility(history: DataFrame) -> DataFrame:
     """Daily count, mean, sample deviation, minimum and maximum price per ticker."""
-    ticks = one_per_rowkey(history.where(F.col("ticker").isNotNull()
-                                         & band_ops.valid_price("price")))
+    ticks = valid_ticks_once(history)
     p = F.col("price").cast("double")
     return (ticks.groupBy("ticker", F.to_date("timeissued").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean"),
@@ -146,9 +145,31 @@ def signal_summary(signals: DataFrame) -> DataFrame:
                  F.count_if(s == "SELL").alias("sells"), F.count_if(s == "BUY").alias("buys")))
 
 
-def alerts_for(new_ticks: DataFrame, history: DataFrame, op_time=None) -> DataFrame:
-    """Alerts for new ticks against the snapshot band of the archive."""
-    bands = band_ops.latest_band(valid_ticks_once(history))
+def recent_first_bands(history: DataFrame, since) -> DataFrame:
+    """Snapshot bands read from a recent slice of the archive where that suffices.
+
+    A ticker with at least 14 valid prices issued at or after ``since`` has
+    its newest 14 among them, so only that slice is read (the time filter
+    reaches the scan).  The remaining tickers fall back to their whole
+    history.  The result equals ``latest_band`` over the whole archive.
+    """
+    recent = band_ops.latest_band(valid_ticks_once(history.where(F.col("timeissued") >= since)))
+    tickers = history.select("ticker").where(F.col("ticker").isNotNull()).distinct()
+    missing = tickers.join(recent.select("ticker"), "ticker", "left_anti")
+    older = band_ops.latest_band(valid_ticks_once(history.join(missing, "ticker", "left_semi")))
+    return recent.unionByName(older)
+
+
+def alerts_for(new_ticks: DataFrame, history: DataFrame, op_time=None,
+               since=None) -> DataFrame:
+    """Alerts for new ticks against the snapshot band of the archive.
+
+    With ``since`` the bands come from ``recent_first_bands``.
+    """
+    if since is None:
+        bands = band_ops.latest_band(valid_ticks_once(history))
+    else:
+        bands = recent_first_bands(history, since)
     hits = band_ops.band_alerts(new_ticks, bands)
     stamp = op_time if op_time is not None else F.current_timestamp()
     return hits.select(*TICK_COLUMNS, "signal", F.lit("GBP").alias("currency"),

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators import bands as band_ops
+from ridgeline.operators.relational import join_small_side
 from ridgeline.plans import ticks as tick_plans
-from ridgeline.session import fresh_path, read_table
+from ridgeline.session import fresh_path, materialize, read_table
 from ridgeline.sources import keyed, topics
 from ridgeline.streaming import runner
 
@@ -101,22 +102,25 @@ def archive_topic(spark: SparkSession, base: str, archive: str | None = None,
 
 # ---------------------------------------------------------------- alerts per batch
 
-def alert_batch_writer(history_path: str, alerts: str):
+def alert_batch_writer(history_path: str, alerts: str, lookback_hours: int = 24):
     """foreachBatch function: judge a batch of new ticks against the archive.
 
-    The band is computed once per batch, only for the tickers in the batch
-    (a semi-join pushes that filter into the archive scan), from the
-    archive as it stands when the batch runs.
+    The band is computed once per batch, only for the tickers in the batch,
+    from the archive as it stands when the batch runs.  Bands are read from
+    the archive's last ``lookback_hours`` before the batch's earliest tick
+    where that slice holds enough prices, and from full history otherwise.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = tick_plans.first_record_per_rowkey(batch)
         if new.isEmpty():
             return
+        new = materialize(new, f"alert_batch_{batch_id}")
         history = spark.read.parquet(history_path)
         wanted = new.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-        history = history.join(wanted, "ticker", "left_semi")
-        out = tick_plans.alerts_for(new, history)
+        history = join_small_side(history, wanted, ["ticker"], how="left_semi")
+        since = new.agg(F.min("timeissued")).scalar() - F.expr(f"INTERVAL {lookback_hours} HOURS")
+        out = tick_plans.alerts_for(new, history, since=since)
         out.write.mode("append").parquet(alerts)
     return write
 

@@ -160,3 +160,12 @@ def test_decoding_keeps_nan_and_nulls_quoted_or_broken_prices(spark):
     assert str(out["a"]["timeissued"]) == "2024-04-01 00:00:01"
     broken = ticks.topics.decoded_ticks(df).where("corrupt IS NOT NULL").collect()
     assert len(broken) == 1 and broken[0]["rowkey"] is None and broken[0]["ticker"] is None
+
+
+@pytest.mark.parametrize("since", ["2024-03-31 00:00:00", "2024-03-29 12:00:00", "2030-01-01 00:00:00"])
+def test_recent_first_bands_equal_full_history_bands(spark, mid_dir, since):
+    hist = ticks.archive(spark, mid_dir)
+    full = bands.latest_band(ticks.valid_ticks_once(hist))
+    quick = ticks.recent_first_bands(hist, F.to_timestamp(F.lit(since)))
+    assert quick.count() == full.count()
+    assert quick.exceptAll(full).count() == 0 and full.exceptAll(quick).count() == 0
