@@ -38,6 +38,16 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(F.trim(c) == "", F.lit(None)).otherwise(c)
 
 
+def utc_day(c: Column | str) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))
+
+
+def utc_floor(c: Column | str, seconds: int) -> Column:
+    """An instant rounded down to a multiple of ``seconds`` since the epoch (UTC hour, minute)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(c)) / F.lit(seconds)) * F.lit(seconds))
+
+
 def format_day_first(c: Column | str) -> Column:
     """Timestamp as ``dd/MM/yyyy HH:mm:ss`` text."""
     return F.date_format(_col(c), "dd/MM/yyyy HH:mm:ss")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.functions.parsing import utc_day
 from ridgeline.operators import bands as band_ops
 from ridgeline.operators.relational import (first_rows, join_small_side, key_share_profile,
                                             repeatable_sample, salted_join,
@@ -121,7 +122,7 @@ def daily_volatility(history: DataFrame) -> DataFrame:
     """Daily count, mean, sample deviation, minimum and maximum price per ticker."""
     ticks = valid_ticks_once(history)
     p = F.col("price").cast("double")
-    return (ticks.groupBy("ticker", F.to_date("timeissued").alias("day"))
+    return (ticks.groupBy("ticker", utc_day("timeissued").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean"),
                  F.stddev_samp(p).alias("stddev_samp"), F.min(p).alias("min_price"),
                  F.max(p).alias("max_price")))
@@ -140,7 +141,7 @@ def price_quartiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def signal_summary(signals: DataFrame) -> DataFrame:
     """Daily ticks, judged ticks, sells and buys per ticker."""
     s = F.col("signal")
-    return (signals.groupBy("ticker", F.to_date("timeissued").alias("day"))
+    return (signals.groupBy("ticker", utc_day("timeissued").alias("day"))
             .agg(F.count(F.lit(1)).alias("ticks"), F.count(s).alias("judged"),
                  F.count_if(s == "SELL").alias("sells"), F.count_if(s == "BUY").alias("buys")))
 
@@ -186,7 +187,7 @@ def feed_gaps(history: DataFrame, min_gap_seconds: int = 900) -> DataFrame:
     """
     ticks = materialize(
         earliest_copy(history).where(F.col("ticker").isNotNull() & F.col("timeissued").isNotNull())
-        .select("ticker", "timeissued", F.to_date("timeissued").alias("_day")), "tick_times")
+        .select("ticker", "timeissued", utc_day("timeissued").alias("_day")), "tick_times")
     in_day = Window.partitionBy("ticker", "_day").orderBy("timeissued")
     local = ticks.withColumn("_prev", F.lag("timeissued").over(in_day))
     days = ticks.groupBy("ticker", "_day").agg(F.max("timeissued").alias("_last"))
@@ -332,7 +333,7 @@ def distinct_ticks_approx(spark: SparkSession, base: str, rsd: float = 0.01) ->
     d = topics.decoded_ticks(topics.read_records(spark, base, "tick_messages"))
     d = d.where(F.col("ticker").isNotNull() & F.col("rowkey").isNotNull()
                 & F.col("timeissued").isNotNull())
-    return (d.groupBy("ticker", F.to_date("timeissued").alias("day"))
+    return (d.groupBy("ticker", utc_day("timeissued").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct("rowkey", rsd).alias("distinct_keys")))
 
@@ -499,7 +500,7 @@ ROLLING_BAND_SIGNALS_SQL = f"WITH {_ROLLING_BODY} SELECT * FROM sig"
 
 ALERT_SUMMARY_SQL = f"""
 WITH {_ROLLING_BODY}
-SELECT ticker, CAST(timeissued AS DATE) AS day, COUNT(*) AS ticks, COUNT(signal) AS judged,
+SELECT ticker, CAST(timezone('UTC', timeissued) AS DATE) AS day, COUNT(*) AS ticks, COUNT(signal) AS judged,
        COUNT(*) FILTER (WHERE signal = 'SELL') AS sells, COUNT(*) FILTER (WHERE signal = 'BUY') AS buys
 FROM sig GROUP BY 1, 2
 """
@@ -520,7 +521,7 @@ DAILY_TICKER_VOLATILITY_SQL = """
 WITH v AS (SELECT DISTINCT ON (rowkey) rowkey, ticker, timeissued, CAST(price AS DOUBLE) AS p
            FROM price_history WHERE ticker IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
            ORDER BY rowkey, ticker NULLS FIRST, timeissued NULLS FIRST, price NULLS FIRST)
-SELECT ticker, CAST(timeissued AS DATE) AS day, COUNT(*) AS n, AVG(p) AS mean,
+SELECT ticker, CAST(timezone('UTC', timeissued) AS DATE) AS day, COUNT(*) AS n, AVG(p) AS mean,
        STDDEV_SAMP(p) AS stddev_samp, MIN(p) AS min_price, MAX(p) AS max_price
 FROM v GROUP BY 1, 2
 """
