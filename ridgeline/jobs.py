@@ -5,6 +5,7 @@
     python -m ridgeline.jobs append-generated --target /warehouse/generated --param rows=100 --param seed=7
     python -m ridgeline.jobs sms-stage     --source /landing/sms --target /warehouse/sms
     python -m ridgeline.jobs tick-archive  --source kafka:broker:9092 --target /warehouse/price_history
+    python -m ridgeline.jobs tick-archive  --source /exports/topics --target /warehouse/price_history
     python -m ridgeline.jobs band-alerts   --source kafka:broker:9092 --target /warehouse/alerts \\
                                            --param history=/warehouse/price_history
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.relational import verify_written
 from ridgeline.plans import generated, house, sms
-from ridgeline.session import build_session, fresh_path
+from ridgeline.session import build_session, fresh_path, path_exists
 from ridgeline.sources import files, topics, warehouse
 from ridgeline.streaming import runner
 from ridgeline.streaming import ticks as tick_streams
@@ -47,11 +48,11 @@ def _read_source(spark: SparkSession, source: str, fmt: str) -> DataFrame:
     return spark.read.format(fmt).load(source)
 
 
-def _topic(spark: SparkSession, source: str, topic: str) -> DataFrame:
-    """``kafka:servers`` subscribes to a live topic; a folder streams exported records."""
+def _topic(spark: SparkSession, source: str, topic: str, table: str) -> DataFrame:
+    """``kafka:servers`` subscribes to ``topic``; a folder streams the exported ``table``."""
     if source.startswith("kafka:"):
         return topics.kafka_stream(spark, source[len("kafka:"):], topic)
-    return topics.stream_records(spark, source, topic)
+    return topics.stream_records(spark, source, table)
 
 
 def house_load(spark: SparkSession, source: str, target: str, p: dict[str, str]) -> int:
@@ -90,15 +91,17 @@ def sms_stage(spark: SparkSession, source: str, target: str, p: dict[str, str])
 def tick_archive(spark: SparkSession, source: str, target: str, p: dict[str, str]) -> int:
     checkpoint = p.get("checkpoint", f"{target}_checkpoint")
     live = source.startswith("kafka:")
-    tick_streams.run_archive(_topic(spark, source, p.get("topic", "md")),
-                             _topic(spark, source, p.get("control_topic", "control")),
-                             target, checkpoint, query_name=p.get("queue", "md"), live=live)
-    return spark.read.parquet(target).count()
+    tick_streams.run_archive(
+        _topic(spark, source, p.get("topic", "md"), p.get("table", "tick_messages")),
+        _topic(spark, source, p.get("control_topic", "control"),
+               p.get("control_table", "control_messages")),
+        target, checkpoint, query_name=p.get("queue", "md"), live=live)
+    return spark.read.parquet(target).count() if path_exists(spark, target) else 0
 
 
 def band_alerts(spark: SparkSession, source: str, target: str, p: dict[str, str]) -> int:
     checkpoint = p.get("checkpoint", f"{target}_checkpoint")
-    recs = _topic(spark, source, p.get("topic", "md"))
+    recs = _topic(spark, source, p.get("topic", "md"), p.get("table", "tick_messages"))
     new = (tick_streams.decoded_stream(recs).where(F.col("rowkey").isNotNull())
            .withWatermark("timestamp", p.get("dedupe_horizon", "2 hours"))
            .dropDuplicatesWithinWatermark(["rowkey"]))
@@ -108,7 +111,7 @@ def band_alerts(spark: SparkSession, source: str, target: str, p: dict[str, str]
         q.awaitTermination()
     else:
         runner.drain(writer, checkpoint)
-    return spark.read.parquet(target).count()
+    return spark.read.parquet(target).count() if path_exists(spark, target) else 0
 
 
 JOBS = {"house-load": house_load, "yearly-publish": yearly_publish,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import bands as band_ops
 from ridgeline.operators.relational import join_small_side
 from ridgeline.plans import ticks as tick_plans
-from ridgeline.session import fresh_path, materialize, read_table
+from ridgeline.session import fresh_path, materialize, path_exists, read_table
 from ridgeline.sources import keyed, topics
 from ridgeline.streaming import runner
 
@@ -134,19 +134,13 @@ def alert_stream(spark: SparkSession, base: str, alerts: str | None = None) -> D
     runner.drain(new.writeStream.foreachBatch(alert_batch_writer(f"{base}/price_history.parquet",
                                                                  alerts)),
                  fresh_path(spark, "ckpt-alerts"))
-    if not _exists(spark, alerts):
+    if not path_exists(spark, alerts):
         return spark.createDataFrame([], "rowkey string, ticker string, timeissued timestamp, "
                                          "price float, signal string, currency string, "
                                          "op_type string, op_time timestamp")
     return spark.read.parquet(alerts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # ---------------------------------------------------------------- keyed store with a band
 
 def keyed_band_writer(store: str, watched: str, bands: str):

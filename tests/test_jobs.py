@@ -26,3 +26,25 @@ def test_yearly_publish_and_append_jobs(spark, small_dir, tmp_path):
     before = spark.read.parquet(target).count()
     assert jobs.main(["append-generated", "--target", target, "--param", "rows=7"]) == 0
     assert spark.read.parquet(target).count() == before + 7
+
+
+def test_sms_stage_and_tick_archive_jobs(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ridgeline.plans import sms
+    out = str(tmp_path / "sms")
+    src = f"{small_dir}/sms_broadcasts.parquet"
+    assert jobs.main(["sms-stage", "--source", src, "--target", out]) == 0
+    staged = sms.xml_scan(spark, small_dir).count()
+    acc = spark.read.parquet(f"{out}/accepted").count()
+    rej = spark.read.parquet(f"{out}/rejected").count()
+    assert acc + rej == staged
+    archive = str(tmp_path / "archive")
+    # A stop message ends the first run; the second resumes from the checkpoint.
+    for _ in range(2):
+        assert jobs.main(["tick-archive", "--source", small_dir, "--target", archive,
+                          "--param", f"checkpoint={tmp_path}/ck"]) == 0
+    rows = spark.read.parquet(archive)
+    records = spark.read.parquet(f"{small_dir}/tick_messages.parquet")
+    assert rows.count() == records.dropDuplicates(["topic", "partition", "offset"]).count()
+    assert rows.where(F.col("op_type") == "1").count() == rows.count()
