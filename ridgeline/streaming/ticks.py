@@ -143,8 +143,12 @@ def alert_stream(spark: SparkSession, base: str, alerts: str | None = None) -> D
 
 # ---------------------------------------------------------------- keyed store with a band
 
-def keyed_band_writer(store: str, watched: str, bands: str):
-    """foreachBatch function: upsert the batch into the store, then recompute one band."""
+def keyed_band_writer(store: str, watched: str, bands: str, compact_every: int = 50):
+    """foreachBatch function: upsert the batch into the store, then recompute one band.
+
+    Every ``compact_every`` batches the store is compacted, so the read that
+    follows each upsert never scans more than that many batches of log.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("rowkey").isNotNull())
         if rows.isEmpty():
@@ -153,6 +157,8 @@ def keyed_band_writer(store: str, watched: str, bands: str):
             rows.select("rowkey", "ticker", "timeissued", "price",
                         F.struct("offset", "partition").alias("_pos")), "rowkey", "_pos")
         keyed.upsert(latest.drop("_pos"), store, key="rowkey", seq=batch_id + 1)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            keyed.compact(batch.sparkSession, store, "rowkey")
         current = keyed.read_where(batch.sparkSession, store, "rowkey", "ticker", watched)
         band = band_ops.latest_band(current).select("ticker", "n", "mean", "stddev", "lower", "upper")
         band.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(bands)
@@ -164,8 +170,9 @@ def keyed_band_stream(spark: SparkSession, base: str, watched: str | None = None
     history = read_table(spark, base, "price_history")
     watched = watched if watched is not None else tick_plans.hottest_ticker(history)
     store = fresh_path(spark, "tick_store")
-    keyed.upsert(history.select("rowkey", "ticker", "timeissued", "price", "op_time"), store,
-                 key="rowkey", version="op_time", seq=0)
+    seeded = keyed.latest_per_key(
+        history.select("rowkey", "ticker", "timeissued", "price", "op_time"), "rowkey", "op_time")
+    keyed.upsert(seeded.drop("op_time"), store, key="rowkey", seq=0)
     bands = fresh_path(spark, "watched_band")
     seed = band_ops.latest_band(keyed.read_where(spark, store, "rowkey", "ticker", watched))
     seed.select("ticker", "n", "mean", "stddev", "lower", "upper").withColumn(

@@ -245,3 +245,37 @@ def test_streamed_alerts_equal_batch_alerts(spark, mid_dir):
     batch = ticks.price_band_alerts(spark, mid_dir).drop("op_time")
     assert streamed.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_keyed_store_compaction_keeps_answers(spark, tmp_path):
+    store = str(tmp_path / "store")
+    schema = "k string, t string, v double"
+    keyed.upsert(spark.createDataFrame([("a", "X", 1.0), ("b", "X", 2.0)], schema), store, "k", seq=1)
+    keyed.upsert(spark.createDataFrame([("a", "Y", 3.0)], schema), store, "k", seq=2)
+    before = sorted(tuple(r) for r in keyed.read(spark, store, "k").collect())
+    assert keyed.compact(spark, store, "k") == 2
+    keyed.upsert(spark.createDataFrame([("b", "Y", 4.0), ("c", "X", 5.0)], schema), store, "k", seq=3)
+    after = sorted(tuple(r) for r in keyed.read(spark, store, "k").collect())
+    assert before == [("a", "Y", 3.0), ("b", "X", 2.0)]
+    assert after == [("a", "Y", 3.0), ("b", "Y", 4.0), ("c", "X", 5.0)]
+    assert sorted(r["k"] for r in keyed.read_where(spark, store, "k", "t", "Y").collect()) == ["a", "b"]
+
+
+def test_keyed_band_stream_equals_batch_upsert(spark, mid_dir):
+    from ridgeline.operators import bands
+    from ridgeline.plans import ticks
+    streamed = tick_streams.keyed_band_stream(spark, mid_dir)
+    hist = ticks.archive(spark, mid_dir)
+    watched = ticks.hottest_ticker(hist)
+    seed = keyed.latest_per_key(hist.select(*ticks.TICK_COLUMNS, "op_time"), "rowkey", "op_time")
+    topic = ticks.topic_ticks(ticks.topics.read_records(spark, mid_dir, "tick_messages"))
+    newest = keyed.latest_per_key(
+        topic.where("rowkey IS NOT NULL").select(*ticks.TICK_COLUMNS,
+                                                 F.struct("offset", "partition").alias("_p")),
+        "rowkey", "_p")
+    versions = (seed.drop("op_time").withColumn("_v", F.lit(0))
+                .unionByName(newest.drop("_p").withColumn("_v", F.lit(1))))
+    store = keyed.latest_per_key(versions, "rowkey", "_v").drop("_v")
+    expected = bands.latest_band(store.where(F.col("ticker") == watched)).drop("newest_time")
+    assert streamed.count() == 1
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
