@@ -102,9 +102,8 @@ def tick_archive(spark: SparkSession, source: str, target: str, p: dict[str, str
 def band_alerts(spark: SparkSession, source: str, target: str, p: dict[str, str]) -> int:
     checkpoint = p.get("checkpoint", f"{target}_checkpoint")
     recs = _topic(spark, source, p.get("topic", "md"), p.get("table", "tick_messages"))
-    new = (tick_streams.decoded_stream(recs).where(F.col("rowkey").isNotNull())
-           .withWatermark("timestamp", p.get("dedupe_horizon", "2 hours"))
-           .dropDuplicatesWithinWatermark(["rowkey"]))
+    new = (tick_streams.decoded_stream(recs, p.get("dedupe_horizon", topics.COPY_HORIZON))
+           .where(F.col("rowkey").isNotNull()).dropDuplicatesWithinWatermark(["rowkey"]))
     writer = new.writeStream.foreachBatch(tick_streams.alert_batch_writer(p["history"], target))
     if source.startswith("kafka:"):
         q = runner.start(writer, checkpoint, trigger={"processingTime": p.get("trigger", "2 seconds")})

@@ -57,17 +57,25 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(RECORD_ID))
 
 
-def unique_records(records: DataFrame) -> DataFrame:
+# How long a stream remembers a record to drop its copies (broker time).
+COPY_HORIZON = "2 hours"
+
+
+def unique_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop copies of a record (same topic, partition, offset), batch or stream.
 
-    A stream keeps one state entry per record seen, which is exact and lets
-    late records still count in complete mode.  Jobs that may drop late
-    records can instead deduplicate within an event-time watermark, which
-    frees the state.
+    With ``horizon`` a stream is watermarked on broker time and a record is
+    remembered only that long, so the state is freed; broker times grow in
+    arrival order, so copies arrive within it.  Without it the stream keeps
+    one entry per record, for jobs that watermark event time instead (Spark
+    allows one watermark per query).
     """
-    if records.isStreaming:
-        return records.dropDuplicates(list(RECORD_ID))
-    return distinct_records(records)
+    if not records.isStreaming:
+        return distinct_records(records)
+    if horizon:
+        return (records.withWatermark("timestamp", horizon)
+                .dropDuplicatesWithinWatermark(list(RECORD_ID)))
+    return records.dropDuplicates(list(RECORD_ID))
 
 
 def decoded_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -24,9 +24,13 @@ log = logging.getLogger(__name__)
 ARCHIVE_COLUMNS = ("rowkey", "ticker", "timeissued", "price", "op_type", "op_time")
 
 
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Distinct topic records decoded as ticks, keeping their position."""
-    return topics.decoded_ticks(topics.unique_records(records),
+def decoded_stream(records: DataFrame, horizon: str | None = topics.COPY_HORIZON) -> DataFrame:
+    """Distinct topic records decoded as ticks, keeping their position.
+
+    ``horizon`` bounds the deduplication state by broker time; pass None for
+    queries that set their own event-time watermark.
+    """
+    return topics.decoded_ticks(topics.unique_records(records, horizon),
                                 keep=("partition", "offset", "timestamp"))
 
 
@@ -130,7 +134,7 @@ def alert_stream(spark: SparkSession, base: str, alerts: str | None = None) -> D
     alerts = alerts or fresh_path(spark, "price_alerts")
     recs = topics.stream_records(spark, base, "tick_messages")
     new = (decoded_stream(recs).where(F.col("rowkey").isNotNull())
-           .withWatermark("timestamp", "2 hours").dropDuplicatesWithinWatermark(["rowkey"]))
+           .dropDuplicatesWithinWatermark(["rowkey"]))
     runner.drain(new.writeStream.foreachBatch(alert_batch_writer(f"{base}/price_history.parquet",
                                                                  alerts)),
                  fresh_path(spark, "ckpt-alerts"))
@@ -200,7 +204,8 @@ def tick_windows(ticks_stream: DataFrame, size: str = "5 minutes",
 def tick_window_avg(spark: SparkSession, base: str) -> DataFrame:
     """5-minute window averages per ticker, complete mode, late ticks included."""
     target = fresh_path(spark, "tick_windows")
-    agg = tick_windows(decoded_stream(topics.stream_records(spark, base, "tick_messages")))
+    agg = tick_windows(decoded_stream(topics.stream_records(spark, base, "tick_messages"),
+                                      horizon=None))
     runner.drain(runner.complete_mode_table(agg, target), fresh_path(spark, "ckpt-tick-windows"))
     return spark.read.parquet(target)
 
@@ -229,7 +234,8 @@ def stream_row_sink(spark: SparkSession, base: str) -> DataFrame:
     """Hand each streamed tick to a per-row writer on the executors; read what it wrote."""
     folder = fresh_path(spark, "row_sink")
     recs = topics.stream_records(spark, base, "tick_messages")
-    ticks_stream = topics.decoded_ticks(topics.unique_records(recs), keep=("partition", "offset"))
+    ticks_stream = topics.decoded_ticks(topics.unique_records(recs, topics.COPY_HORIZON),
+                                        keep=("partition", "offset"))
     runner.drain(ticks_stream.writeStream.foreach(runner.RowFileWriter(folder)),
                  fresh_path(spark, "ckpt-row-sink"))
     schema = "partition int, offset long, rowkey string, ticker string, timeissued string, price double, corrupt string"
