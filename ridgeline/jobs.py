@@ -57,7 +57,7 @@ def _topic(spark: SparkSession, source: str, topic: str, table: str) -> DataFram
 
 def house_load(spark: SparkSession, source: str, target: str, p: dict[str, str]) -> int:
     raw = _read_source(spark, source, p.get("format", "csv"))
-    _, rows = house.load_typed_table(raw, target)
+    _, rows = house.load_typed_table(raw, target, errors_target=f"{target}_parse_errors")
     return rows
 
 

@@ -87,16 +87,20 @@ def typed_house_rows(raw: DataFrame, with_volumes: bool = False,
 # ---------------------------------------------------------------- loads
 
 def load_typed_table(raw: DataFrame, target: str, with_volumes: bool = False,
-                     fmt: str = "parquet", compression: str = "snappy") -> tuple[DataFrame, int]:
+                     fmt: str = "parquet", compression: str = "snappy",
+                     errors_target: str | None = None) -> tuple[DataFrame, int]:
     """Type the raw rows and overwrite ``target``; refuse an empty input.
 
-    Column comments travel as column metadata in the written schema.  Returns
-    the table read back and its row count.
+    Column comments travel as column metadata in the written schema.  With
+    ``errors_target`` the values that failed to parse are written there too.
+    Returns the table read back and its row count.
     """
     if raw.isEmpty():
         raise ValueError("house price input is empty; nothing was written")
     typed = typed_house_rows(raw, with_volumes=with_volumes, with_comments=True)
     typed.write.mode("overwrite").format(fmt).option("compression", compression).save(target)
+    if errors_target:
+        parse_failures(raw).write.mode("overwrite").format(fmt).save(errors_target)
     stored = raw.sparkSession.read.format(fmt).load(target)
     rows = stored.count()
     log.info("loaded %d house price rows into %s", rows, target)
@@ -471,11 +475,10 @@ def house_price_trend_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def house_parse_errors(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Report of values that fail to parse, written beside the typed table."""
-    report = parse_failures(_raw(spark, base))
-    target = target or fresh_path(spark, "house_parse_errors")
-    report.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Load the typed table and write the report of unparsable values beside it."""
+    target = target or fresh_path(spark, "house_prices")
+    load_typed_table(_raw(spark, base), target, errors_target=f"{target}_parse_errors")
+    return spark.read.parquet(f"{target}_parse_errors")
 
 
 def house_csv_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

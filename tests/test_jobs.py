@@ -13,6 +13,8 @@ def test_house_load_from_csv_with_header(spark, small_dir, tmp_path):
     assert stored.count() == raw.count() and len(stored.columns) == 50
     expected = house.typed_house_rows(raw)
     assert stored.exceptAll(expected).count() == 0
+    errors = spark.read.parquet(f"{target}_parse_errors")
+    assert errors.count() == house.parse_failures(raw).count()
 
 
 def test_yearly_publish_and_append_jobs(spark, small_dir, tmp_path):
