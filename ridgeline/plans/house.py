@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions.parsing import parse_day_first_date, parse_number
-from ridgeline.operators.relational import multiset_difference
+from ridgeline.operators.relational import join_small_side, multiset_difference
 from ridgeline.session import fresh_path, read_table
 from ridgeline.sources import warehouse
 
@@ -144,11 +144,20 @@ def yearly_region_averages(typed: DataFrame) -> DataFrame:
 
 
 def rows_with_year_average(typed: DataFrame) -> DataFrame:
-    """Every row beside the unrounded mean price of its (year, region)."""
-    w = Window.partitionBy(F.year("Datetaken"), "RegionName")
-    return typed.select("Datetaken", "RegionName", "AveragePrice",
-                        F.year("Datetaken").alias("year"),
-                        F.avg("AveragePrice").over(w).alias("year_region_avg"))
+    """Every row beside the unrounded mean price of its (year, region).
+
+    The means are a pre-aggregated table with one row per (year, region),
+    joined back NULL-safely (NULL keys form their own group).  It is
+    broadcast after a size check, so the rows themselves are never shuffled
+    and a region holding most of the data never lands in one task.
+    """
+    rows = typed.select("Datetaken", "RegionName", "AveragePrice",
+                        F.year("Datetaken").alias("year"))
+    means = rows.groupBy(F.col("year").alias("_y"), F.col("RegionName").alias("_r")).agg(
+        F.avg("AveragePrice").alias("year_region_avg"))
+    on = F.col("year").eqNullSafe(F.col("_y")) & F.col("RegionName").eqNullSafe(F.col("_r"))
+    joined = join_small_side(rows, means, on, how="left", derived=True)
+    return joined.select("Datetaken", "RegionName", "AveragePrice", "year", "year_region_avg")
 
 
 def year_on_year_change(yearly: DataFrame) -> DataFrame:
