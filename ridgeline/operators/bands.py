@@ -18,6 +18,9 @@ BAND_ROWS = 14
 BAND_WIDTH = 1.645
 # Rows per ticker beyond which a per-ticker window would be one long task;
 # the rolling band then works on time buckets with a small halo instead.
+SINGLE_TASK_ROWS = 4_000_000
+# Rows a time bucket of the hottest ticker should hold when buckets are used.
+BUCKET_TARGET_ROWS = 1_000_000
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -101,14 +104,15 @@ def _judged(df: DataFrame) -> DataFrame:
 
 
 def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH,
-                 bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int | str | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Judge every tick against the ``n`` valid prices of its ticker just before it.
 
     ``ticks`` holds each tick once (rowkey, ticker, timeissued, price), with
     non-NULL tickers.  Rows are ordered by (timeissued, rowkey).
 
     With ``bucket_seconds`` None the frame runs over one window per ticker,
-    which puts all of a ticker's rows in one task.  Otherwise each ticker's
+    which puts all of a ticker's rows in one task; ``"auto"`` picks None or a
+    width from the data (``choose_bucket_seconds``).  Otherwise each ticker's
     rows are cut into time buckets and every bucket receives, as a halo, the
     last ``n`` valid rows before it; the frames then run per (ticker,
     bucket).  A ticker holding a third of all rows is spread over as many
@@ -120,6 +124,8 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     tail position, gathered by one bounded window frame.
     """
     base = ticks.select("rowkey", "ticker", "timeissued", "price")
+    if bucket_seconds == "auto":
+        bucket_seconds = choose_bucket_seconds(base)
     if bucket_seconds is None:
         keyed = _with_frame_key(base, ["ticker"])
         out = keyed.select("rowkey", "ticker", "timeissued", "price",
@@ -141,6 +147,25 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     return _judged(out)
 
 
+def choose_bucket_seconds(ticks: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS,
+                          target_rows: int = BUCKET_TARGET_ROWS) -> int | None:
+    """Bucket width for ``rolling_band`` from the data: None when no ticker is large.
+
+    One aggregate over the per-ticker row counts and time spans; buckets are
+    sized so the hottest ticker's buckets hold about ``target_rows`` each,
+    between one minute and one day.
+    """
+    per = ticks.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"),
+                                      (F.max(F.unix_seconds("timeissued"))
+                                       - F.min(F.unix_seconds("timeissued"))).alias("span"))
+    hot = per.orderBy(F.desc("n")).limit(1).collect()
+    if not hot or hot[0]["n"] <= single_task_rows:
+        return None
+    span = max(int(hot[0]["span"] or 0), 1)
+    width = span * target_rows // hot[0]["n"]
+    return int(min(max(width, 60), 86400))
+
+
 def _halos(tails: DataFrame, buckets: DataFrame, n: int) -> DataFrame:
     """For every bucket, the last ``n`` tail rows of earlier buckets of its ticker.
 

@@ -77,8 +77,7 @@ def first_record_per_rowkey(decoded: DataFrame) -> DataFrame:
             .select("rowkey", "_m.ticker", "_m.timeissued", "_m.price"))
 
 
-def rolling_signals(history: DataFrame, bucket_seconds: int | None = band_ops.DEFAULT_BUCKET_SECONDS
-                    ) -> DataFrame:
+def rolling_signals(history: DataFrame, bucket_seconds: int | str | None = "auto") -> DataFrame:
     """Every distinct archived tick judged against the 14 valid prices before it."""
     ticks = materialize(earliest_copy(history).where(F.col("ticker").isNotNull())
                         .select("rowkey", "ticker", "timeissued", "price"), "distinct_ticks")

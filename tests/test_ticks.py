@@ -169,3 +169,13 @@ def test_recent_first_bands_equal_full_history_bands(spark, mid_dir, since):
     quick = ticks.recent_first_bands(hist, F.to_timestamp(F.lit(since)))
     assert quick.count() == full.count()
     assert quick.exceptAll(full).count() == 0 and full.exceptAll(quick).count() == 0
+
+
+def test_bucket_width_follows_the_hottest_ticker(spark):
+    rows = [(f"k{i}", "HOT" if i % 2 else f"T{i % 7}", i * 10, 1.0) for i in range(4000)]
+    df = (spark.createDataFrame(rows, "rowkey string, ticker string, s long, price float")
+          .withColumn("timeissued", F.timestamp_seconds("s")).drop("s"))
+    assert bands.choose_bucket_seconds(df) is None
+    width = bands.choose_bucket_seconds(df, single_task_rows=1000, target_rows=100)
+    assert 60 <= width <= 86400
+    assert width == max(60, (3999 * 10 - 10) * 100 // 2000)
