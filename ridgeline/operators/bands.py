@@ -153,7 +153,7 @@ def choose_bucket_seconds(ticks: DataFrame, single_task_rows: int = SINGLE_TASK_
 
     One aggregate over the per-ticker row counts and time spans; buckets are
     sized so the hottest ticker's buckets hold about ``target_rows`` each,
-    between one minute and one day.
+    between one second (tick times are whole seconds) and one day.
     """
     per = ticks.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"),
                                       (F.max(F.unix_seconds("timeissued"))
@@ -163,7 +163,7 @@ def choose_bucket_seconds(ticks: DataFrame, single_task_rows: int = SINGLE_TASK_
         return None
     span = max(int(hot[0]["span"] or 0), 1)
     width = span * target_rows // hot[0]["n"]
-    return int(min(max(width, 60), 86400))
+    return int(min(max(width, 1), 86400))
 
 
 def _halos(tails: DataFrame, buckets: DataFrame, n: int) -> DataFrame:

@@ -177,5 +177,5 @@ def test_bucket_width_follows_the_hottest_ticker(spark):
           .withColumn("timeissued", F.timestamp_seconds("s")).drop("s"))
     assert bands.choose_bucket_seconds(df) is None
     width = bands.choose_bucket_seconds(df, single_task_rows=1000, target_rows=100)
-    assert 60 <= width <= 86400
-    assert width == max(60, (3999 * 10 - 10) * 100 // 2000)
+    assert 1 <= width <= 86400
+    assert width == (3999 * 10 - 10) * 100 // 2000
