@@ -61,6 +61,16 @@ def complete_mode_table(agg: DataFrame, target: str,
     return agg.writeStream.outputMode("complete").foreachBatch(write)
 
 
+def write_batch_partition(out: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``batch_id=<n>``, replacing that partition only.
+
+    A batch replayed after a failure therefore replaces its earlier copy.
+    """
+    (out.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(target))
+
+
 def batch_partitioned_append(target: str, prepare: Callable[[DataFrame, int], DataFrame],
                              label: str = "batch") -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending each non-empty batch under its batch ID.
@@ -74,9 +84,7 @@ def batch_partitioned_append(target: str, prepare: Callable[[DataFrame, int], Da
             log.info("%s %d: empty, nothing written", label, batch_id)
             return
         out = prepare(batch, batch_id)
-        out = out.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(target))
+        write_batch_partition(out, target, batch_id)
         log.info("%s %d: wrote %d rows", label, batch_id,
                  out.sparkSession.read.parquet(f"{target}/batch_id={batch_id}").count())
 

@@ -125,7 +125,7 @@ def alert_batch_writer(history_path: str, alerts: str, lookback_hours: int = 24)
         history = join_small_side(history, wanted, ["ticker"], how="left_semi")
         since = new.agg(F.min("timeissued")).scalar() - F.expr(f"INTERVAL {lookback_hours} HOURS")
         out = tick_plans.alerts_for(new, history, since=since)
-        out.write.mode("append").parquet(alerts)
+        runner.write_batch_partition(out, alerts, batch_id)
     return write
 
 
@@ -142,7 +142,7 @@ def alert_stream(spark: SparkSession, base: str, alerts: str | None = None) -> D
         return spark.createDataFrame([], "rowkey string, ticker string, timeissued timestamp, "
                                          "price float, signal string, currency string, "
                                          "op_type string, op_time timestamp")
-    return spark.read.parquet(alerts)
+    return spark.read.parquet(alerts).drop("batch_id")
 
 
 # ---------------------------------------------------------------- keyed store with a band

@@ -279,3 +279,14 @@ def test_keyed_band_stream_equals_batch_upsert(spark, mid_dir):
     expected = bands.latest_band(store.where(F.col("ticker") == watched)).drop("newest_time")
     assert streamed.count() == 1
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+
+
+def test_alert_batch_replay_writes_once(spark, small_dir, tmp_path):
+    from ridgeline.plans import ticks
+    alerts = str(tmp_path / "alerts")
+    write = tick_streams.alert_batch_writer(f"{small_dir}/price_history.parquet", alerts)
+    batch = ticks.topic_ticks(ticks.topics.read_records(spark, small_dir, "tick_messages"))
+    write(batch, 3)
+    first = spark.read.parquet(alerts).count()
+    write(batch, 3)
+    assert first > 0 and spark.read.parquet(alerts).count() == first
