@@ -78,6 +78,8 @@ def _partition_moments(group_col: str | None, value_col: str):
                 continue
             for g, part in pdf.groupby(group_col, sort=False, dropna=False):
                 fold(acc, None if pd.isna(g) else g, part[value_col].to_numpy(dtype="float64"))
+        if not acc:
+            return
         yield pd.DataFrame({"_g": list(acc.keys()),
                             "n": [int(v[0]) for v in acc.values()],
                             "mean": [v[1] for v in acc.values()],
