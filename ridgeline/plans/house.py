@@ -484,9 +484,13 @@ def house_price_trend_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def house_parse_errors(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Load the typed table and write the report of unparsable values beside it."""
+    """Write the report of unparsable values beside the typed table at ``target``.
+
+    The typed table itself is written by ``house_csv_load`` (or
+    ``load_typed_table`` with ``errors_target``); the report needs no load.
+    """
     target = target or fresh_path(spark, "house_prices")
-    load_typed_table(_raw(spark, base), target, errors_target=f"{target}_parse_errors")
+    parse_failures(_raw(spark, base)).write.mode("overwrite").parquet(f"{target}_parse_errors")
     return spark.read.parquet(f"{target}_parse_errors")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ridgeline.session import local_path
+from ridgeline.session import local_path, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,13 @@ def complete_mode_table(agg: DataFrame, target: str,
     return agg.writeStream.outputMode("complete").foreachBatch(write)
 
 
+def read_output(spark, path: str, schema) -> DataFrame:
+    """A query's output table, or an empty one of ``schema`` if no batch wrote it."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_batch_partition(out: DataFrame, target: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id=<n>``, replacing that partition only.
 

@@ -22,6 +22,10 @@ from ridgeline.streaming import runner
 log = logging.getLogger(__name__)
 
 ARCHIVE_COLUMNS = ("rowkey", "ticker", "timeissued", "price", "op_type", "op_time")
+ARCHIVE_SCHEMA = ("rowkey string, ticker string, timeissued timestamp, price float, "
+                  "op_type string, op_time timestamp, batch_id long")
+ALERT_SCHEMA = ("rowkey string, ticker string, timeissued timestamp, price float, signal string, "
+                "currency string, op_type string, op_time timestamp, batch_id long")
 
 
 def decoded_stream(records: DataFrame, horizon: str | None = topics.COPY_HORIZON) -> DataFrame:
@@ -101,7 +105,7 @@ def archive_topic(spark: SparkSession, base: str, archive: str | None = None,
         log.info("archive run %d ended (%s)", run, "stopped" if stopped else "drained")
         if not stopped:
             break
-    return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
+    return runner.read_output(spark, archive, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
 
 
 # ---------------------------------------------------------------- alerts per batch
@@ -138,11 +142,7 @@ def alert_stream(spark: SparkSession, base: str, alerts: str | None = None) -> D
     runner.drain(new.writeStream.foreachBatch(alert_batch_writer(f"{base}/price_history.parquet",
                                                                  alerts)),
                  fresh_path(spark, "ckpt-alerts"))
-    if not path_exists(spark, alerts):
-        return spark.createDataFrame([], "rowkey string, ticker string, timeissued timestamp, "
-                                         "price float, signal string, currency string, "
-                                         "op_type string, op_time timestamp")
-    return spark.read.parquet(alerts).drop("batch_id")
+    return runner.read_output(spark, alerts, ALERT_SCHEMA).drop("batch_id")
 
 
 # ---------------------------------------------------------------- keyed store with a band
@@ -207,7 +207,7 @@ def tick_window_avg(spark: SparkSession, base: str) -> DataFrame:
     agg = tick_windows(decoded_stream(topics.stream_records(spark, base, "tick_messages"),
                                       horizon=None))
     runner.drain(runner.complete_mode_table(agg, target), fresh_path(spark, "ckpt-tick-windows"))
-    return spark.read.parquet(target)
+    return runner.read_output(spark, target, agg.schema)
 
 
 # ---------------------------------------------------------------- file ingest
@@ -227,7 +227,7 @@ def ingest_json_lines(spark: SparkSession, source: str, target: str, checkpoint:
                               F.current_timestamp().alias("op_time"))
     runner.drain(out.writeStream.format("parquet").option("path", target).outputMode("append"),
                  checkpoint)
-    return spark.read.parquet(target)
+    return runner.read_output(spark, target, out.schema)
 
 
 def stream_row_sink(spark: SparkSession, base: str) -> DataFrame:
@@ -239,6 +239,8 @@ def stream_row_sink(spark: SparkSession, base: str) -> DataFrame:
     runner.drain(ticks_stream.writeStream.foreach(runner.RowFileWriter(folder)),
                  fresh_path(spark, "ckpt-row-sink"))
     schema = "partition int, offset long, rowkey string, ticker string, timeissued string, price double, corrupt string"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(folder)
 
 
