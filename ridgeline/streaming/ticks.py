@@ -83,6 +83,9 @@ def run_archive(data_records: DataFrame, control_records: DataFrame, archive: st
     while data_q.isActive:
         if stop.is_set():
             runner.stop_gracefully(data_q, stop_wait_seconds)
+            last = data_q.lastProgress
+            log.info("%s stopped by a control message after batch %s", query_name,
+                     last.get("batchId") if last else "none")
             stopped = True
             break
         data_q.awaitTermination(0.5)
