@@ -506,7 +506,7 @@ def region_price_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFra
     return cluster_regions(yearly_region_avg(spark, base), k=k)
 
 
-# ================================================================ reference SQL (DuckDB)
+# ================================================================ expected results as DuckDB SQL
 
 def _num_sql(c: str) -> str:
     return f'TRY_CAST(TRIM("{c}") AS DOUBLE)'

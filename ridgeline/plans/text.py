@@ -77,7 +77,7 @@ def top_words_approx(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     return top_words(lines(spark, base), k)
 
 
-# ================================================================ reference SQL (DuckDB)
+# ================================================================ expected results as DuckDB SQL
 
 WORD_COUNT_SQL = """
 SELECT word, COUNT(*) AS count FROM (

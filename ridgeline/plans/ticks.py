@@ -375,7 +375,7 @@ def price_band_alerts(spark: SparkSession, base: str) -> DataFrame:
     return alerts_for(new, archive(spark, base))
 
 
-# ================================================================ reference SQL (DuckDB)
+# ================================================================ expected results as DuckDB SQL
 
 _DECODE_TICK = """
   SELECT partition, "offset", "timestamp",

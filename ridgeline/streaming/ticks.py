@@ -259,7 +259,7 @@ def tick_archive(spark: SparkSession, base: str) -> DataFrame:
     return archive_topic(spark, base)
 
 
-# ================================================================ reference SQL (DuckDB)
+# ================================================================ expected results as DuckDB SQL
 
 TICK_WINDOW_AVG_SQL = f"""
 WITH t AS ({tick_plans._DECODE_TICK.replace('FROM tick_messages', '''FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM tick_messages)''')})

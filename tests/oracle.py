@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same tables."""
+"""Compare a Spark result with DuckDB running SQL that states the expected result over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python computations."""
+"""Queries without DuckDB SQL, checked against plain-Python computations."""
 
 import json
 import math

@@ -14,7 +14,7 @@ TEXT_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", TEXT_CASES, ids=[j.__name__ for j, _ in TEXT_CASES])
-def test_text_jobs_match_reference_sql(spark, mid_dir, job, sql):
+def test_text_jobs_match_duckdb_sql(spark, mid_dir, job, sql):
     assert_same_rows(job(spark, mid_dir), sql, mid_dir)
 
 

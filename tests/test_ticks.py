@@ -31,7 +31,7 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[j.__name__ for j, _ in ORACLE_CASES])
-def test_tick_jobs_match_reference_sql(spark, mid_dir, job, sql):
+def test_tick_jobs_match_duckdb_sql(spark, mid_dir, job, sql):
     assert_same_rows(job(spark, mid_dir), sql, mid_dir)
 
 
