@@ -15,7 +15,8 @@ DECLARED = (parsing.TICK_SCHEMA, parsing.CONTROL_SCHEMA, parsing.TEMPERATURE_SCH
 
 
 def merged_json(spark: SparkSession, payloads: DataFrame, work: str,
-                declared: tuple[T.StructType, ...] = DECLARED) -> DataFrame:
+                declared: tuple[T.StructType, ...] = DECLARED,
+                sampling_ratio: float = 1.0) -> DataFrame:
     """Payload texts parsed under one schema inferred over all of them.
 
     The texts are staged once as JSON lines and read back with Spark's JSON
@@ -23,7 +24,9 @@ def merged_json(spark: SparkSession, payloads: DataFrame, work: str,
     numbers and text in one field give text, integers and fractions give
     double, times stay text.  Values that are not valid JSON keep their text
     in ``_corrupt_record``.  Fields follow the declared topic schemas, then
-    any other field by name.
+    any other field by name.  ``sampling_ratio`` below 1 infers the schema
+    from a sample (cheaper on very large inputs, but a rare field may be
+    missed); every payload is still parsed.
     """
     payloads.select(F.col("value").cast("string").alias("value")).write.mode("overwrite") \
         .option("lineSep", "\n").text(work)
@@ -31,7 +34,8 @@ def merged_json(spark: SparkSession, payloads: DataFrame, work: str,
                "allowNonNumericNumbers": "true"}
     # The reader's inference pass gives the merged schema; parsing the staged
     # text with it keeps the result an ordinary DataFrame in every query.
-    schema = spark.read.options(**options).option("lineSep", "\n").json(work).schema
+    schema = (spark.read.options(**options).option("lineSep", "\n")
+              .option("samplingRatio", str(sampling_ratio)).json(work).schema)
     if parsing.CORRUPT not in schema.names:
         schema = T.StructType(list(schema.fields) + [T.StructField(parsing.CORRUPT, T.StringType())])
     text = spark.read.option("lineSep", "\n").text(work)
