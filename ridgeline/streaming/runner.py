@@ -102,7 +102,9 @@ class RowFileWriter:
     """Per-row stream writer running on the executors.
 
     Each (partition, epoch) writes its rows as JSON lines to its own file in a
-    shared folder, replacing that file if the epoch is replayed.
+    shared folder (a mounted file system), replacing that file if the epoch is
+    replayed.  Rows go to a hidden file first, which Spark's readers skip, and
+    the file takes its final name only once it is complete.
     """
 
     def __init__(self, folder: str):
@@ -110,8 +112,9 @@ class RowFileWriter:
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         os.makedirs(self.folder, exist_ok=True)
-        self.path = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:05d}.json")
-        self.tmp = self.path + ".tmp"
+        name = f"part-{epoch_id:06d}-{partition_id:05d}.json"
+        self.path = os.path.join(self.folder, name)
+        self.tmp = os.path.join(self.folder, f".{name}.inprogress")
         self.handle = open(self.tmp, "w", encoding="utf-8")
         return True
 
