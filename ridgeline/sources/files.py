@@ -1,4 +1,4 @@
-"""Plain files: CSV with a header, text with line numbers, JSON lines, Parquet."""
+"""Plain files: CSV with a header, text with exact line numbers, Parquet copies."""
 
 from __future__ import annotations
 
