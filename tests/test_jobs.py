@@ -50,3 +50,14 @@ def test_sms_stage_and_tick_archive_jobs(spark, small_dir, tmp_path):
     records = spark.read.parquet(f"{small_dir}/tick_messages.parquet")
     assert rows.count() == records.dropDuplicates(["topic", "partition", "offset"]).count()
     assert rows.where(F.col("op_type") == "1").count() == rows.count()
+
+
+def test_band_alerts_job_matches_the_batch_form(spark, small_dir, tmp_path):
+    from ridgeline.plans import ticks
+    target = str(tmp_path / "alerts")
+    assert jobs.main(["band-alerts", "--source", small_dir, "--target", target,
+                      "--param", f"history={small_dir}/price_history.parquet",
+                      "--param", f"checkpoint={tmp_path}/ck"]) == 0
+    got = spark.read.parquet(target).drop("batch_id", "op_time")
+    want = ticks.price_band_alerts(spark, small_dir).drop("op_time")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
