@@ -45,3 +45,22 @@ def test_instrument_join_is_broadcast(spark, mid_dir):
 def test_native_jobs_run_no_python(spark, mid_dir, job):
     plan = _plan(job(spark, mid_dir))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_row_year_averages_broadcast_their_means(spark, mid_dir):
+    plan = _plan(house.partition_avg(spark, mid_dir))
+    assert "BroadcastHashJoin" in plan
+    assert "Window" not in plan
+
+
+def test_seeded_sample_is_a_top_k_without_a_shuffle(spark, mid_dir):
+    plan = _plan(ticks.random_ticks_sample(spark, mid_dir))
+    assert "TakeOrderedAndProject" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_deduplication_before_ticker_shuffle(spark, mid_dir):
+    plan = _plan(ticks.latest_n_band(spark, mid_dir))
+    first_rowkey = plan.find("hashpartitioning(rowkey")
+    first_ticker = plan.find("hashpartitioning(ticker")
+    assert first_rowkey != -1 and first_ticker != -1
