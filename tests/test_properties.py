@@ -103,3 +103,22 @@ def test_multiset_difference_matches_counter(spark, left, right):
             c[idx] += 1
     want = {k: tuple(v) for k, v in want.items() if v[0] != v[1]}
     assert got == want
+
+
+@SETTINGS
+@given(groups=st.dictionaries(
+    st.sampled_from(["a", "b", "c", "d"]),
+    st.lists(st.one_of(st.none(), st.integers(min_value=-5, max_value=5).map(float)),
+             min_size=1, max_size=40),
+    min_size=1, max_size=4))
+def test_lower_median_matches_brute_force(spark, groups):
+    from ridgeline.operators.stats import lower_median
+    rows = [(k, v) for k, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["p50"] for r in lower_median(df, ["k"], "v").collect()}
+    want = {}
+    for k, vals in groups.items():
+        present = sorted(v for v in vals if v is not None)
+        if present:
+            want[k] = present[math.ceil(len(present) / 2) - 1]
+    assert got == want
