@@ -190,6 +190,29 @@ def yearly_volumes(typed: DataFrame) -> DataFrame:
     return yearly.select("year", "regionname", "sales", "months", pct.alias("pct_change"))
 
 
+def yearly_group_volumes(typed54: DataFrame) -> DataFrame:
+    """Yearly sales volume per region and buyer or property group, with the yearly change.
+
+    The four groups that publish volumes are stacked into one column in a
+    single projection, then summed per (year, region, group).
+    """
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(g).alias("grp"), F.col(f"{g}SalesVolume").alias("vol"))
+        for g in VOLUME_GROUPS]))
+    rows = (typed54.where(F.col("Datetaken").isNotNull() & F.col("RegionName").isNotNull())
+            .select(F.year("Datetaken").alias("year"), F.col("RegionName").alias("regionname"),
+                    stacked.alias("_s"))
+            .select("year", "regionname", F.col("_s.grp").alias("group"),
+                    F.col("_s.vol").alias("vol")))
+    yearly = rows.groupBy("year", "regionname", "group").agg(
+        F.sum("vol").alias("sales"), F.count("vol").alias("months"))
+    w = Window.partitionBy("regionname", "group").orderBy("year")
+    prev_year, prev = F.lag("year").over(w), F.lag("sales").over(w)
+    pct = F.when((prev_year == F.col("year") - 1) & (prev != 0),
+                 F.lit(100.0) * (F.col("sales") - prev) / prev)
+    return yearly.select("year", "regionname", "group", "sales", "months", pct.alias("pct_change"))
+
+
 def top_regions(yearly: DataFrame, k: int = 10) -> DataFrame:
     """The k regions with the highest yearly average price in each year.
 
@@ -430,6 +453,11 @@ def region_volume_trend(spark: SparkSession, base: str) -> DataFrame:
     return yearly_volumes(typed_house_rows(_raw(spark, base)))
 
 
+def region_group_volume_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly cash, mortgage, new-build and existing-home sales per region, with change."""
+    return yearly_group_volumes(typed_house_rows(_raw(spark, base), with_volumes=True))
+
+
 def partition_avg(spark: SparkSession, base: str) -> DataFrame:
     """Every monthly row with the mean average price of its year and region."""
     return rows_with_year_average(typed_house_rows(_raw(spark, base)))
@@ -638,3 +666,15 @@ SELECT a.year, a.regionname, a.sales, a.months,
        CASE WHEN b.sales <> 0 THEN 100.0 * (a.sales - b.sales) / b.sales END AS pct_change
 FROM y a LEFT JOIN y b ON b.regionname = a.regionname AND b.year = a.year - 1
 """
+
+REGION_GROUP_VOLUME_TREND_SQL = "WITH s AS (" + " UNION ALL ".join(
+    f"SELECT CAST(year({_DATE_SQL}) AS INTEGER) AS year, RegionName AS regionname, "
+    f"'{g}' AS \"group\", {_num_sql(g + 'SalesVolume')} AS vol FROM house_index_csv "
+    f"WHERE {_DATE_SQL} IS NOT NULL AND RegionName IS NOT NULL" for g in VOLUME_GROUPS) + """),
+y AS (SELECT year, regionname, "group", SUM(vol) AS sales, COUNT(vol) AS months
+      FROM s GROUP BY 1, 2, 3)
+SELECT a.year, a.regionname, a."group", a.sales, a.months,
+       CASE WHEN b.sales <> 0 THEN 100.0 * (a.sales - b.sales) / b.sales END AS pct_change
+FROM y a LEFT JOIN y b ON b.regionname = a.regionname AND b."group" = a."group"
+                       AND b.year = a.year - 1
+"""

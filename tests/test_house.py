@@ -18,6 +18,7 @@ ORACLE_CASES = [
     (house.house_parse_errors, house.HOUSE_PARSE_ERRORS_SQL),
     (house.yearly_region_avg_publish, house.YEARLY_REGION_AVG_SQL),
     (house.region_volume_trend, house.REGION_VOLUME_TREND_SQL),
+    (house.region_group_volume_trend, house.REGION_GROUP_VOLUME_TREND_SQL),
 ]
 
 
