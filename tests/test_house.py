@@ -50,6 +50,7 @@ def test_two_regions_of_100_months_give_18_rows(spark):
 
 
 def test_nulls_skipped_per_column_and_half_up_rounding(spark):
+    # Made-up rows for the test, with deliberately unparsable prices.
     rows = [{"Date": "01/01/2020", "RegionName": "R", "AreaCode": "A", "AveragePrice": p,
              "FlatPrice": f}
             for p, f in (("2", None), ("3", "n/a"), (None, " - "))]
@@ -60,6 +61,7 @@ def test_nulls_skipped_per_column_and_half_up_rounding(spark):
 
 
 def test_lenient_parsing(spark):
+    # Made-up rows for the test, with deliberately malformed numbers and dates.
     rows = [{"Date": " 01/02/2003 ", "RegionName": " Padded ", "AreaCode": "A",
              "AveragePrice": " 12.5 ", "Index": "1,5", "IndexSA": "n/a"},
             {"Date": "2003-02-01", "RegionName": None, "AreaCode": "B", "AveragePrice": ""}]

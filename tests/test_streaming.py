@@ -168,6 +168,7 @@ def test_file_ingest_runs_are_idempotent(spark, tmp_path):
     target, ck = str(tmp_path / "t"), str(tmp_path / "ck")
     assert tick_streams.ingest_json_lines(spark, str(src), target, ck).count() == 5
     assert tick_streams.ingest_json_lines(spark, str(src), target, ck).count() == 5
+    # A made-up truncated record, as a broken producer would leave it.
     (src / "f2.json").write_text(_tick(9)[0] + "\n{\"rowkey\": \"broken\n")
     out = tick_streams.ingest_json_lines(spark, str(src), target, ck)
     assert out.count() == 7
