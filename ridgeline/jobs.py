@@ -100,6 +100,8 @@ def tick_archive(spark: SparkSession, source: str, target: str, p: dict[str, str
 
 
 def band_alerts(spark: SparkSession, source: str, target: str, p: dict[str, str]) -> int:
+    if "history" not in p:
+        raise SystemExit("band-alerts needs --param history=<price history table>")
     checkpoint = p.get("checkpoint", f"{target}_checkpoint")
     recs = _topic(spark, source, p.get("topic", "md"), p.get("table", "tick_messages"))
     new = (tick_streams.decoded_stream(recs, p.get("dedupe_horizon", topics.COPY_HORIZON))

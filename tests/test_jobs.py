@@ -61,3 +61,9 @@ def test_band_alerts_job_matches_the_batch_form(spark, small_dir, tmp_path):
     got = spark.read.parquet(target).drop("batch_id", "op_time")
     want = ticks.price_band_alerts(spark, small_dir).drop("op_time")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_band_alerts_job_requires_history(tmp_path):
+    import pytest
+    with pytest.raises(SystemExit):
+        jobs.main(["band-alerts", "--source", str(tmp_path), "--target", str(tmp_path / "a")])
