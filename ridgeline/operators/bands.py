@@ -57,14 +57,16 @@ def latest_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH)
                     "newest_time"))
 
 
-def band_alerts(new_ticks: DataFrame, bands: DataFrame) -> DataFrame:
+def band_alerts(new_ticks: DataFrame, bands: DataFrame,
+                made: list[str] | None = None) -> DataFrame:
     """New ticks whose valid price leaves their ticker's band, with the signal.
 
     The band table has one row per ticker; it is broadcast after a size
     check, so the tick side is never shuffled.
     """
     joined = join_small_side(new_ticks.where(valid_price("price")),
-                             bands.select("ticker", "lower", "upper"), ["ticker"], derived=True)
+                             bands.select("ticker", "lower", "upper"), ["ticker"], derived=True,
+                             made=made)
     signal = classify(F.col("price"), F.col("lower"), F.col("upper"))
     return (joined.withColumn("signal", signal).where(F.col("signal").isNotNull())
             .drop("lower", "upper"))

@@ -26,7 +26,8 @@ def bounded_row_count(df: DataFrame, limit: int) -> int | None:
 
 def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
                     how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS,
-                    salts: int | None = None, derived: bool = False) -> DataFrame:
+                    salts: int | None = None, derived: bool = False,
+                    made: list[str] | None = None) -> DataFrame:
     """Join where ``small`` is broadcast only after its size is checked.
 
     A broadcast join never shuffles ``big``, so a key holding a large share
@@ -36,10 +37,10 @@ def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str] | Column
 
     ``derived`` marks a small side computed from large inputs: it is written
     once to the work folder first, so checking its size does not run its
-    whole pipeline a second time.
+    whole pipeline a second time (``made`` collects that table's path).
     """
     if derived:
-        small = materialize(small, "small_side")
+        small = materialize(small, "small_side", made)
     if bounded_row_count(small, max_rows) is not None:
         return big.join(F.broadcast(small), on, how)
     if how != "inner" or not isinstance(on, (list, tuple)):

@@ -161,16 +161,17 @@ def recent_first_bands(history: DataFrame, since) -> DataFrame:
 
 
 def alerts_for(new_ticks: DataFrame, history: DataFrame, op_time=None,
-               since=None) -> DataFrame:
+               since=None, made: list[str] | None = None) -> DataFrame:
     """Alerts for new ticks against the snapshot band of the archive.
 
-    With ``since`` the bands come from ``recent_first_bands``.
+    With ``since`` the bands come from ``recent_first_bands``; ``made``
+    collects the paths of intermediate tables written on the way.
     """
     if since is None:
         bands = band_ops.latest_band(valid_ticks_once(history))
     else:
         bands = recent_first_bands(history, since)
-    hits = band_ops.band_alerts(new_ticks, bands)
+    hits = band_ops.band_alerts(new_ticks, bands, made)
     stamp = op_time if op_time is not None else F.current_timestamp()
     return hits.select(*TICK_COLUMNS, "signal", F.lit("GBP").alias("currency"),
                        F.lit("1").alias("op_type"), stamp.alias("op_time"))

@@ -80,19 +80,32 @@ def local_path(path: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Write an intermediate result once as Parquet in the work folder; read it back.
 
     Used where several branches of a job need the same expensive result
     (for example a deduplicated archive): the shuffle that builds it runs
     once, later reads get column pruning and filter pushdown, and a lost
-    executor never forces it to be rebuilt.
+    executor never forces it to be rebuilt.  With ``made`` the new path is
+    recorded there, so a caller that runs many small units of work (stream
+    batches) can remove its own intermediates with ``remove_made``.
     """
     path = fresh_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
+    if made is not None:
+        made.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+def remove_made(spark: SparkSession, made: list[str]) -> None:
+    """Delete intermediate tables this process wrote (paths from ``materialize``)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while made:
+        hpath = jvm.org.apache.hadoop.fs.Path(made.pop())
+        hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

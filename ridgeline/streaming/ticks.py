@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import bands as band_ops
 from ridgeline.operators.relational import join_small_side
 from ridgeline.plans import ticks as tick_plans
-from ridgeline.session import fresh_path, materialize, path_exists, read_table
+from ridgeline.session import fresh_path, materialize, path_exists, read_table, remove_made
 from ridgeline.sources import keyed, topics
 from ridgeline.streaming import runner
 
@@ -126,13 +126,20 @@ def alert_batch_writer(history_path: str, alerts: str, lookback_hours: int = 24)
         new = tick_plans.first_record_per_rowkey(batch)
         if new.isEmpty():
             return
-        new = materialize(new, f"alert_batch_{batch_id}")
-        history = spark.read.parquet(history_path)
-        wanted = new.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-        history = join_small_side(history, wanted, ["ticker"], how="left_semi")
-        since = new.agg(F.min("timeissued")).scalar() - F.expr(f"INTERVAL {lookback_hours} HOURS")
-        out = tick_plans.alerts_for(new, history, since=since)
-        runner.write_batch_partition(out, alerts, batch_id)
+        made: list[str] = []
+        try:
+            new = materialize(new, f"alert_batch_{batch_id}", made)
+            history = spark.read.parquet(history_path)
+            wanted = new.select("ticker").where(F.col("ticker").isNotNull()).distinct()
+            history = join_small_side(history, wanted, ["ticker"], how="left_semi")
+            since = (new.agg(F.min("timeissued")).scalar()
+                     - F.expr(f"INTERVAL {lookback_hours} HOURS"))
+            out = tick_plans.alerts_for(new, history, since=since, made=made)
+            runner.write_batch_partition(out, alerts, batch_id)
+        finally:
+            # The batch's own intermediate tables are no longer read once its
+            # alerts are written.
+            remove_made(spark, made)
     return write
 
 

@@ -291,3 +291,17 @@ def test_alert_batch_replay_writes_once(spark, small_dir, tmp_path):
     first = spark.read.parquet(alerts).count()
     write(batch, 3)
     assert first > 0 and spark.read.parquet(alerts).count() == first
+
+
+def test_alert_batches_remove_their_intermediate_tables(spark, small_dir, tmp_path):
+    from ridgeline.plans import ticks
+    from ridgeline.session import work_root
+    root = work_root(spark).replace("file:", "")
+    before = set(os.listdir(root))
+    write = tick_streams.alert_batch_writer(f"{small_dir}/price_history.parquet",
+                                            str(tmp_path / "alerts"))
+    write(ticks.topic_ticks(ticks.topics.read_records(spark, small_dir, "tick_messages")), 5)
+    left = [n for n in set(os.listdir(root)) - before
+            if n.startswith("alert_batch_") or n.startswith("small_side")]
+    assert left == []
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0
