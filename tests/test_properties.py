@@ -122,3 +122,29 @@ def test_lower_median_matches_brute_force(spark, groups):
         if present:
             want[k] = present[math.ceil(len(present) / 2) - 1]
     assert got == want
+
+
+line_text = st.text(alphabet=st.sampled_from(list("ab é\t\r'x") + ["“", "中"]), max_size=30)
+
+
+@SETTINGS
+@given(files=st.lists(st.lists(line_text, min_size=1, max_size=200), min_size=1, max_size=3),
+       split=st.sampled_from([64, 256, 1 << 20]))
+def test_text_lines_match_python_reading(spark, tmp_path_factory, files, split):
+    from ridgeline.sources.files import read_text_lines
+    folder = tmp_path_factory.mktemp("texts")
+    for i, lines in enumerate(files):
+        (folder / f"f{i}.txt").write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+    old_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_open = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got = {(r["file_name"], r["line_no"]): r["line"]
+               for r in read_text_lines(spark, str(folder)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old_split)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_open)
+    want = {(f"f{i}.txt", n + 1): line for i, lines in enumerate(files)
+            for n, line in enumerate(lines)}
+    assert got == want
