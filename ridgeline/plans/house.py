@@ -261,26 +261,30 @@ def single_row_months(raw: DataFrame) -> DataFrame:
 
 
 def stated_change_mismatches(raw: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Stated 1- and 12-month changes that differ from the prices they refer to."""
+    """Stated 1- and 12-month changes that differ from the prices they refer to.
+
+    Each month asks for two earlier prices (one and twelve months back); the
+    two lookups are exploded into rows and answered by a single equi-join.
+    """
     months = single_row_months(raw).select("AreaCode", "Datetaken", "AveragePrice",
                                            "oneMonthPercentChange", "twelveMonthPercentChange")
     prices = months.select(F.col("AreaCode").alias("_a"), F.col("Datetaken").alias("_d"),
                            F.col("AveragePrice").alias("_p"))
-
-    def compare(label: str, months_back: int, stated: str) -> DataFrame:
-        joined = months.join(
-            prices,
-            (F.col("AreaCode") == F.col("_a"))
-            & (F.col("_d") == F.add_months(F.col("Datetaken"), -months_back)))
-        computed = F.when(F.col("_p") != 0,
-                          F.lit(100.0) * (F.col("AveragePrice") - F.col("_p")) / F.col("_p"))
-        out = joined.select("AreaCode", "Datetaken", F.lit(label).alias("which"),
-                            F.col(stated).alias("stated"), computed.alias("computed"))
-        return out.where(F.col("stated").isNotNull() & F.col("computed").isNotNull()
-                         & (F.abs(F.col("stated") - F.col("computed")) > tolerance))
-
-    return compare("1m", 1, "oneMonthPercentChange").unionByName(
-        compare("12m", 12, "twelveMonthPercentChange"))
+    lookups = months.select(
+        "AreaCode", "Datetaken", "AveragePrice",
+        F.explode(F.array(
+            F.struct(F.lit("1m").alias("which"), F.add_months("Datetaken", -1).alias("back"),
+                     F.col("oneMonthPercentChange").alias("stated")),
+            F.struct(F.lit("12m").alias("which"), F.add_months("Datetaken", -12).alias("back"),
+                     F.col("twelveMonthPercentChange").alias("stated")))).alias("_l"))
+    lookups = lookups.select("AreaCode", "Datetaken", "AveragePrice", "_l.*").where(
+        F.col("stated").isNotNull())
+    joined = lookups.join(prices, (F.col("AreaCode") == F.col("_a")) & (F.col("back") == F.col("_d")))
+    computed = F.when(F.col("_p") != 0,
+                      F.lit(100.0) * (F.col("AveragePrice") - F.col("_p")) / F.col("_p"))
+    out = joined.select("AreaCode", "Datetaken", "which", "stated", computed.alias("computed"))
+    return out.where(F.col("computed").isNotNull()
+                     & (F.abs(F.col("stated") - F.col("computed")) > tolerance))
 
 
 def chained_index(raw: DataFrame) -> DataFrame:
