@@ -14,6 +14,9 @@ prune columns down to the Parquet scans.  Sub-packages:
 - ``plans``     the data jobs themselves, one function per job, reading the
                 named tables under a folder.
 - ``streaming`` Structured Streaming versions of the topic jobs.
+
+``ridgeline.session`` builds sessions and finds the shared work folder;
+``ridgeline.jobs`` is the command line for the production jobs.
 """
 
 import sys
