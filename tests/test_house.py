@@ -119,3 +119,9 @@ def test_region_clusters_cover_every_region(spark, mid_dir):
     regions = yearly.where("regionname IS NOT NULL AND year IS NOT NULL AND AVGPricePerYear > 0")
     assert clusters.count() == regions.select("regionname").distinct().count()
     assert clusters.select(F.max("cluster")).first()[0] < 4
+
+
+def test_region_clusters_are_repeatable(spark, mid_dir):
+    a = house.region_price_clusters(spark, mid_dir).select("regionname", "cluster")
+    b = house.region_price_clusters(spark, mid_dir).select("regionname", "cluster")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
