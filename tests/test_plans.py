@@ -64,3 +64,10 @@ def test_deduplication_before_ticker_shuffle(spark, mid_dir):
     first_rowkey = plan.find("hashpartitioning(rowkey")
     first_ticker = plan.find("hashpartitioning(ticker")
     assert first_rowkey != -1 and first_ticker != -1
+
+
+def test_change_check_uses_one_join(spark, mid_dir):
+    plan = _plan(house.house_change_check(spark, mid_dir))
+    physical = plan.split("== Physical Plan ==")[-1]
+    joins = re.findall(r"\((\d+)\) (SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)", physical)
+    assert len({n for n, _ in joins}) == 1
