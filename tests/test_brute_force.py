@@ -114,3 +114,16 @@ def test_row_sink_writes_every_decoded_tick(spark, small_dir):
     keys_w = {(r["partition"], r["offset"], r["rowkey"]) for r in written.collect()}
     keys_e = {(r["partition"], r["offset"], r["rowkey"]) for r in expected.collect()}
     assert keys_w == keys_e
+
+
+def test_duplicate_sends_match_python_parser(spark, mid_dir):
+    docs = sms.broadcasts(spark, mid_dir).select("broadcast_id", "xml").distinct().collect()
+    seen = {}
+    for d in docs:
+        for r in _python_requests(d["xml"]):
+            if r[4] is not None:
+                seen.setdefault(r[4], []).append(d["broadcast_id"])
+    want = sorted((ref, len(set(b)), len(b)) for ref, b in seen.items() if len(set(b)) > 1)
+    got = sorted((r["txn_ref"], r["broadcasts"], r["requests"])
+                 for r in sms.sms_duplicate_requests(spark, mid_dir).collect())
+    assert got == want

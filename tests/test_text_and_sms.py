@@ -114,3 +114,12 @@ def test_sms_jobs_add_up(spark, mid_dir):
     staged = sms.sms_broadcast_staging(spark, mid_dir)
     assert staged.count() == scanned
     assert sms.xml_scan(spark, mid_dir).where("target_mobile_no LIKE '0%'").count() > 0
+
+
+def test_duplicate_sends_across_broadcasts(spark):
+    # Made-up documents for the test: reference 99 is sent in broadcasts 1 and 2.
+    docs = [("1", _doc(_req("7123456789"))), ("1", _doc(_req("7123456789"))),
+            ("2", _doc(_req("7000000000"))), ("3", "<sms_requests><sms_request>")]
+    files = spark.createDataFrame(docs, "broadcast_id string, xml string")
+    got = [tuple(r) for r in sms.duplicate_sends(sms.parsed_requests(files)).collect()]
+    assert got == [(99, 2, 2, "1", "2")]
