@@ -77,7 +77,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to ORC files; place, number and checksum of each document's ids as read back."""
     path = fresh_path(spark, "token_ids")
     tokens.write_token_ids(read_table(spark, folder, "documents"), path, word_tokenizer())
-    return tokens.with_checksums(tokens.read_token_ids(spark, path))
+    stored = tokens.read_token_ids(spark, path)
+    return tokens.with_starts(tokens.with_checksums(stored), stored).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

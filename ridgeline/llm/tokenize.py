@@ -9,6 +9,8 @@ Tokenizers that don't behave so get whole texts.
 from __future__ import annotations
 
 import os
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -16,8 +18,6 @@ from ridgeline.llm.textbytes import distinct, ranges, spans, word_hashes
 
 #: Parts that a worker remembers before it starts afresh; about 30 bytes each.
 REMEMBERED = 4_000_000
-#: Parts given to the tokenizer in one call.
-CALL = 64
 
 _SPACE, _GLUE, _LETTER, _DIGIT, _MARK = range(5)
 _KIND = np.full(256, _GLUE, np.uint8)  # bytes of non-ASCII characters stay with their neighbours
@@ -34,6 +34,20 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+class Letters(dict):
+    """What normalizer and pre-tokenizer make of single letters."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: str) -> str:
+        clean = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+        if self.tokenizer.pre_tokenizer:
+            clean = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean))
+        self[letter] = clean
+        return clean
+
+
 class Encoder:
     """Ids of many texts at once."""
 
@@ -42,7 +56,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.letters = Letters(self.tokenizer)
         self.by_part = self._splits()
+        self.plain_words = all(self._word(w) == self._ids(w) for w in ("a", "The", "unlikeliest", "qzxv", "Élève", "straße", "ñandú"))
         self._forget()
 
     def _forget(self) -> None:
@@ -54,6 +71,15 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _word(self, word: str) -> list[int]:
+        """Ids of a word of letters: its characters as the model sees them go straight to the model."""
+        return [t.id for t in self.model.tokenize("".join([self.letters[c] for c in word]))]
+
+    def _part(self, part: str) -> list[int]:
+        if self.plain_words and part.isalpha() and is_normalized("NFC", part):
+            return self._word(part)
+        return self._ids(part)
+
     def _splits(self) -> bool:
         """Whether the ids of probe texts are those of their parts, whatever the case."""
         probes = ("The", " ", "tree", ",", " ", "42", "b", "...", "\n", "(", "X", ")", " ", "re", "-", "do", "\t", "7", "$$")
@@ -95,14 +121,10 @@ class Encoder:
         if len(new):
             raw = data.tobytes()
             words = [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
-            ids, counts = [], np.zeros(len(new), np.int64)
-            calls = [words[i:i + CALL] for i in range(0, len(words), CALL)]
-            for k, found in enumerate(self.tokenizer.encode_batch(calls, is_pretokenized=True, add_special_tokens=False)):
-                ids.append(np.array(found.ids, np.uint32))
-                of = np.array(found.word_ids, np.int64)
-                counts[k * CALL:k * CALL + len(calls[k])] = np.bincount(of, minlength=len(calls[k]))
+            found = [self._part(w) for w in words]
+            counts = np.fromiter(map(len, found), np.int64, len(found))
             first = len(self.pool) + np.cumsum(counts) - counts
-            self.pool = np.concatenate([self.pool, *ids])
+            self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))))
             self.keys = np.concatenate((self.keys, keys[new]))
             order = np.argsort(self.keys)
             self.keys = self.keys[order]

@@ -67,29 +67,30 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int
 
 
 def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Stored documents: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``.
+    """The stored documents: ``part`` and ``part_start`` (place in the order), ``doc_id``, ``n_tokens``, ``ids``."""
+    return spark.read.schema(STORED).orc(path)
 
-    Where each part of the order begins follows from the parts' totals, which are
-    one row per written file.
+
+def with_starts(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` of ``stored`` with ``start``, the number of ids of all documents before, for ``part`` and ``part_start``.
+
+    Where each part begins follows from the parts' totals, one row per written file.
     """
-    stored = spark.read.schema(STORED).orc(path)
     totals = stored.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    return (stored.join(bases, "part")
-            .select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids"))
+    return rows.join(bases, "part").withColumn("start", F.col("base") + F.col("part_start")).drop("part", "part_start", "base")
 
 
 def with_checksums(stored: DataFrame) -> DataFrame:
     """``stored`` with the CRC-32 of each row's ids, as little-endian 32-bit numbers, in place of the ids."""
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(3)
+            ids = batch.column(4)
             flat = np.ascontiguousarray(ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"))
-            ends = np.cumsum(batch.column(2).to_numpy())
-            sums = [zlib.crc32(flat[a:b]) for a, b in zip(np.concatenate(([0], ends[:-1])), ends, strict=True)] \
-                if len(ends) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
-                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
+            ends = np.cumsum(ids.value_lengths().to_numpy())
+            sums = [zlib.crc32(flat[a:b]) for a, b in zip(np.append(0, ends[:-1]), ends, strict=True)] if len(ends) else []
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sums, pa.int64())],
+                                             names=["part", "doc_id", "part_start", "n_tokens", "ids_crc32"])
 
-    return stored.mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return stored.mapInArrow(checksums, "part int, doc_id long, part_start long, n_tokens long, ids_crc32 long")
