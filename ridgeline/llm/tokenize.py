@@ -35,7 +35,7 @@ def read_tokenizer(path: str) -> str:
 
 
 class Letters(dict):
-    """What normalizer and pre-tokenizer make of single letters."""
+    """What normalizer and pre-tokenizer make of single letters; empty where that isn't one part."""
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
@@ -43,7 +43,8 @@ class Letters(dict):
     def __missing__(self, letter: str) -> str:
         clean = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
         if self.tokenizer.pre_tokenizer:
-            clean = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean))
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)
+            clean = parts[0][0] if len(parts) == 1 else ""
         self[letter] = clean
         return clean
 
@@ -59,7 +60,8 @@ class Encoder:
         self.model = self.tokenizer.model
         self.letters = Letters(self.tokenizer)
         self.by_part = self._splits()
-        self.plain_words = all(self._word(w) == self._ids(w) for w in ("a", "The", "unlikeliest", "qzxv", "Élève", "straße", "ñandú"))
+        self.plain_words = True
+        self.plain_words = all(self._part(w) == self._ids(w) for w in ("a", "The", "unlikeliest", "qzxv", "Élève", "straße", "ñandú"))
         self._forget()
 
     def _forget(self) -> None:
@@ -71,13 +73,12 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word(self, word: str) -> list[int]:
-        """Ids of a word of letters: its characters as the model sees them go straight to the model."""
-        return [t.id for t in self.model.tokenize("".join([self.letters[c] for c in word]))]
-
     def _part(self, part: str) -> list[int]:
+        """Ids of a part; the letters of a plain word go straight to the model."""
         if self.plain_words and part.isalpha() and is_normalized("NFC", part):
-            return self._word(part)
+            letters = [self.letters[c] for c in part]
+            if all(letters):
+                return [t.id for t in self.model.tokenize("".join(letters))]
         return self._ids(part)
 
     def _splits(self) -> bool:
