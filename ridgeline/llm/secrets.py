@@ -79,10 +79,12 @@ def log_ratios(samples: DataFrame) -> np.ndarray:
 
     ``samples`` as from ``labelled_strings``: at most 2 x 128 x 128 sums reach the driver.
     """
-    counts = np.ones((2, _CODES, _CODES)) * 0.5
+    counts = np.zeros((2, _CODES, _CODES))
     for random, pair, n in samples.groupBy("random", "pair").agg(F.sum("n")).collect():
         counts[int(random), pair // _CODES, pair % _CODES] += n
-    logs = np.log(counts / counts.sum(axis=2, keepdims=True))
+    single = counts.sum(axis=1, keepdims=True) + 0.5  # characters by themselves, for pairs that are rare
+    single /= single.sum(axis=2, keepdims=True)
+    logs = np.log((counts + 5 * single) / (counts.sum(axis=2, keepdims=True) + 5))
     return logs[1] - logs[0]
 
 

@@ -27,10 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.textbytes import distinct, mixed, ranges, row_slices, running_hash, span_hash, spans, text_buffer
+from ridgeline.llm.textbytes import distinct, mixed, ranges, row_slices, running_hash, span_hash, spans, text_buffer, window_hashes
 from ridgeline.session import fresh_path, materialize
 
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 #: Text per group of keys; pieces that may repeat are a fraction of it.
 GROUP_BYTES = 4 << 20
 #: Bytes hashed at once, and bytes in the short strings that give a string its key.
@@ -84,9 +84,7 @@ class Segment:
         keys, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for at in range(0, n - length + 1, STEP):
             part = self.data[at:at + STEP + length - 1]
-            running = running_hash(part)
-            begin = np.arange(len(part) - short + 1)
-            least, width = span_hash(running, begin, begin + short), 1
+            least, width = window_hashes(part, short), 1
             while 2 * width <= reach:
                 least = np.minimum(least[:-width], least[width:])
                 width *= 2
@@ -197,6 +195,16 @@ def _binary(values: list[bytes] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]] if at[-1] else np.zeros(0, np.uint8), at - at[0]
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows one by one, as each may hold a few MB."""
+    for i in range(batch.num_rows):
+        yield batch[i:i + 1].to_pylist()[0]
+
+
+def _packed(text: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(text), "zstd", asbytes=True)
+
+
 def _column(rows: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), kind) for x in rows[name]]
 
@@ -216,7 +224,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 segment = Segment(row, length)
                 keys, _, of = distinct(segment.keys)
                 low, high = _spread(of, segment.doc, len(keys))
@@ -238,7 +246,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 segment = Segment(row, length)
                 shared = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(a, np.uint64) for a in row["answers"] or ())]))
                 if not len(shared):
@@ -253,17 +261,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([g for g, _ in parts], pa.int64()), pa.array([row["segment"]] * len(parts), pa.int64()),
                      *(pa.array([x[i].tobytes() for _, i in parts], pa.binary())
-                       for x in (segment.keys[example], hashes, low, high, sizes)),
-                     pa.array([segment.data[ranges(starts[i], sizes[i])].tobytes() for _, i in parts], pa.binary())],
+                       for x in (mixed(segment.keys[example]).astype(np.uint32), hashes, low, high, sizes.astype(np.uint32))),
+                     pa.array([_packed(segment.data[ranges(starts[i], sizes[i])]) for _, i in parts], pa.binary())],
                     names=["group", "segment", "keys", "hashes", "low", "high", "sizes", "text"])
 
     def repeats_in(rows: pa.Table) -> pa.Table:
         """Repeats in each segment's pieces: piece, start, length, and the first document that has the repeat."""
         counts = [len(x) for x in _column(rows, "hashes", np.uint64)]
         owner = np.repeat(np.arange(len(counts)), counts)
-        keys, hashes = (np.concatenate(_column(rows, c, np.uint64)) for c in ("keys", "hashes"))
-        low, high, sizes = (np.concatenate(_column(rows, c, np.int64)) for c in ("low", "high", "sizes"))
-        text = np.concatenate(_column(rows, "text", np.uint8))
+        keys, hashes = np.concatenate(_column(rows, "keys", np.uint32)), np.concatenate(_column(rows, "hashes", np.uint64))
+        low, high = (np.concatenate(_column(rows, c, np.int64)) for c in ("low", "high"))
+        parts = _column(rows, "sizes", np.uint32)
+        sizes = np.concatenate(parts).astype(np.int64)
+        text = np.concatenate([np.frombuffer(pa.decompress(x.as_buffer(), int(n.sum()), "zstd"), np.uint8)
+                               for x, n in zip(rows["text"], parts, strict=True)])
         unique, example, of = distinct(hashes)
         first, _ = _spread(of, low, len(unique))
         # pieces alone with their key repeat as a whole or not at all
@@ -294,7 +305,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 segment = Segment(row, length)
                 answer = np.concatenate([np.zeros((0, 4), np.int64), *(np.frombuffer(a, np.int64).reshape(-1, 4) for a in row["answers"] or ())])
                 known = np.ascontiguousarray(answer[:, 0]).view(np.uint64)

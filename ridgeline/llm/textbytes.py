@@ -94,6 +94,13 @@ def span_hash(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((running[ends] - running[starts]) * down[starts])
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all stretches of ``size`` bytes."""
+    running = running_hash(data)
+    _, down = _power_table(len(running))
+    return mixed((running[size:] - running[:-size]) * down[:len(running) - size])
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 fold: bool = True, step: int = 1 << 20) -> np.ndarray:
     """Hashes of sorted, disjoint spans, worked out in stretches that fit the CPU cache."""
