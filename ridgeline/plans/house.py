@@ -516,14 +516,17 @@ def house_price_trend_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def house_parse_errors(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Write the report of unparsable values beside the typed table at ``target``.
+    """Load the typed table at ``target`` and write the report of unparsable values beside it.
 
-    The typed table itself is written by ``house_csv_load`` (or
-    ``load_typed_table`` with ``errors_target``); the report needs no load.
+    An empty input loads nothing and gives an empty report.
     """
     target = target or fresh_path(spark, "house_prices")
-    parse_failures(_raw(spark, base)).write.mode("overwrite").parquet(f"{target}_parse_errors")
-    return spark.read.parquet(f"{target}_parse_errors")
+    raw, errors = _raw(spark, base), f"{target}_parse_errors"
+    if raw.isEmpty():
+        parse_failures(raw).write.mode("overwrite").parquet(errors)
+    else:
+        load_typed_table(raw, target, errors_target=errors)
+    return spark.read.parquet(errors)
 
 
 def house_csv_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

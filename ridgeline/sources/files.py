@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.relational import join_small_side
+from ridgeline.session import materialize
 
 
 def read_csv_text(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -22,7 +23,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Line numbers are exact without reading a file in one task: each file
     split (block) counts its lines, a small table of blocks turns the counts
     into per-block offsets, and a line's number is its block's offset plus
-    its position inside the block.
+    its position inside the block.  The lines are stored first, as a second
+    read could cut the files into other splits.
     """
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("_metadata.file_name").alias("file_name"),
@@ -30,6 +32,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                    F.col("_metadata.file_block_start").alias("_blk"),
                    F.col("value").alias("line"),
                    F.monotonically_increasing_id().alias("_id")))
+    raw = materialize(raw, "lines")
     blocks = raw.groupBy("_path", "_blk").agg(F.min("_id").alias("_first"),
                                               F.count(F.lit(1)).alias("_lines"))
     before = Window.partitionBy("_path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)

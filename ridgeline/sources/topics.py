@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions import parsing
-from ridgeline.session import read_table
+from ridgeline.session import is_folder, read_table, table_path
 
 RECORD_ID = ("topic", "partition", "offset")
 
@@ -27,15 +27,17 @@ def stream_records(spark: SparkSession, base: str, table: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic export under ``base`` as a stream of records, oldest file first.
 
-    The folder may hold other tables; a glob filter keeps only this one.
+    The export is a folder of part files, as Spark writes it, or a single file;
+    a glob filter then keeps the other tables of the folder ``base`` out.
     """
-    schema = spark.read.parquet(f"{base}/{table}.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}.parquet")
+    path = table_path(base, table)
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
@@ -57,25 +59,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(RECORD_ID))
 
 
-# How long a stream remembers a record to drop its copies (broker time).
-COPY_HORIZON = "2 hours"
-
-
-def unique_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
+def unique_records(records: DataFrame, exported: bool = True) -> DataFrame:
     """Drop copies of a record (same topic, partition, offset), batch or stream.
 
-    With ``horizon`` a stream is watermarked on broker time and a record is
-    remembered only that long, so the state is freed; broker times grow in
-    arrival order, so copies arrive within it.  Without it the stream keeps
-    one entry per record, for jobs that watermark event time instead (Spark
-    allows one watermark per query).
+    Exports can hold a record twice, any distance apart, so a stream of one keeps
+    an entry per record.  A live subscription (``exported=False``) hands out every
+    offset once and needs no state.
     """
-    if not records.isStreaming:
-        return distinct_records(records)
-    if horizon:
-        return (records.withWatermark("timestamp", horizon)
-                .dropDuplicatesWithinWatermark(list(RECORD_ID)))
-    return records.dropDuplicates(list(RECORD_ID))
+    return distinct_records(records) if exported else records
 
 
 def decoded_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

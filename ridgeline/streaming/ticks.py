@@ -28,13 +28,9 @@ ALERT_SCHEMA = ("rowkey string, ticker string, timeissued timestamp, price float
                 "currency string, op_type string, op_time timestamp, batch_id long")
 
 
-def decoded_stream(records: DataFrame, horizon: str | None = topics.COPY_HORIZON) -> DataFrame:
-    """Distinct topic records decoded as ticks, keeping their position.
-
-    ``horizon`` bounds the deduplication state by broker time; pass None for
-    queries that set their own event-time watermark.
-    """
-    return topics.decoded_ticks(topics.unique_records(records, horizon),
+def decoded_stream(records: DataFrame, exported: bool = True) -> DataFrame:
+    """Distinct topic records decoded as ticks, keeping their position."""
+    return topics.decoded_ticks(topics.unique_records(records, exported),
                                 keep=("partition", "offset", "timestamp"))
 
 
@@ -61,7 +57,8 @@ def run_archive(data_records: DataFrame, control_records: DataFrame, archive: st
     query watches the control topic; any row naming this query with status
     'false' makes the driver stop the data query once its running batch
     finishes (waiting at most ``stop_wait_seconds``).  A later run resumes
-    from the checkpoints.
+    from the checkpoints.  With ``live`` both queries run side by side until a
+    message stops them; otherwise the control topic is read to its end first.
     """
     stop = threading.Event()
 
@@ -74,8 +71,9 @@ def run_archive(data_records: DataFrame, control_records: DataFrame, archive: st
     trigger = {"processingTime": "30 seconds"} if live else {"availableNow": True}
     control_q = runner.start(control_records.writeStream.foreachBatch(watch),
                              f"{checkpoint}/control", name=None, trigger=trigger)
-    control_q.awaitTermination(None if live else 600)
-    data = decoded_stream(data_records).select("rowkey", "ticker", "timeissued", "price")
+    if not live:
+        control_q.awaitTermination()
+    data = decoded_stream(data_records, exported=not live).select("rowkey", "ticker", "timeissued", "price")
     writer = data.writeStream.foreachBatch(
         runner.batch_partitioned_append(archive, archive_batch, label=f"{query_name} batch"))
     data_q = runner.start(writer, f"{checkpoint}/data", name=None, trigger=trigger)
@@ -97,17 +95,16 @@ def run_archive(data_records: DataFrame, control_records: DataFrame, archive: st
 
 
 def archive_topic(spark: SparkSession, base: str, archive: str | None = None,
-                  checkpoint: str | None = None, max_runs: int = 10) -> DataFrame:
-    """Archive the whole tick topic, restarting after each control stop."""
+                  checkpoint: str | None = None) -> DataFrame:
+    """Archive the whole tick topic, restarting after each control stop.
+
+    A control message stops one run only, so the restarts come to an end.
+    """
     archive = archive or fresh_path(spark, "tick_archive")
     checkpoint = checkpoint or fresh_path(spark, "ckpt-archive")
-    for run in range(max_runs):
-        stopped = run_archive(topics.stream_records(spark, base, "tick_messages"),
-                              topics.stream_records(spark, base, "control_messages"),
-                              archive, checkpoint)
-        log.info("archive run %d ended (%s)", run, "stopped" if stopped else "drained")
-        if not stopped:
-            break
+    while run_archive(topics.stream_records(spark, base, "tick_messages"),
+                      topics.stream_records(spark, base, "control_messages"), archive, checkpoint):
+        log.info("archive run stopped by a control message; going on from its checkpoint")
     return runner.read_output(spark, archive, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
 
 
@@ -120,15 +117,24 @@ def alert_batch_writer(history_path: str, alerts: str, lookback_hours: int = 24)
     from the archive as it stands when the batch runs.  Bands are read from
     the archive's last ``lookback_hours`` before the batch's earliest tick
     where that slice holds enough prices, and from full history otherwise.
+
+    Of a repeated key the lowest record counts.  The keys of each batch are kept
+    beside the alerts, so that a key sent again later is not judged again.
     """
+    judged = f"{alerts}_judged"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = tick_plans.first_record_per_rowkey(batch)
+        if path_exists(spark, judged):
+            earlier = spark.read.schema("rowkey string, batch_id long").parquet(judged)
+            new = new.join(earlier.where(F.col("batch_id") < batch_id).select("rowkey"), "rowkey", "left_anti")
         if new.isEmpty():
             return
         made: list[str] = []
         try:
             new = materialize(new, f"alert_batch_{batch_id}", made)
+            runner.write_batch_partition(new.select("rowkey"), judged, batch_id)
             history = spark.read.parquet(history_path)
             wanted = new.select("ticker").where(F.col("ticker").isNotNull()).distinct()
             history = join_small_side(history, wanted, ["ticker"], how="left_semi")
@@ -147,8 +153,7 @@ def alert_stream(spark: SparkSession, base: str, alerts: str | None = None) -> D
     """Stream the topic's ticks, appending alerts for prices outside their band."""
     alerts = alerts or fresh_path(spark, "price_alerts")
     recs = topics.stream_records(spark, base, "tick_messages")
-    new = (decoded_stream(recs).where(F.col("rowkey").isNotNull())
-           .dropDuplicatesWithinWatermark(["rowkey"]))
+    new = decoded_stream(recs).where(F.col("rowkey").isNotNull())
     runner.drain(new.writeStream.foreachBatch(alert_batch_writer(f"{base}/price_history.parquet",
                                                                  alerts)),
                  fresh_path(spark, "ckpt-alerts"))
@@ -214,8 +219,7 @@ def tick_windows(ticks_stream: DataFrame, size: str = "5 minutes",
 def tick_window_avg(spark: SparkSession, base: str) -> DataFrame:
     """5-minute window averages per ticker, complete mode, late ticks included."""
     target = fresh_path(spark, "tick_windows")
-    agg = tick_windows(decoded_stream(topics.stream_records(spark, base, "tick_messages"),
-                                      horizon=None))
+    agg = tick_windows(decoded_stream(topics.stream_records(spark, base, "tick_messages")))
     runner.drain(runner.complete_mode_table(agg, target), fresh_path(spark, "ckpt-tick-windows"))
     return runner.read_output(spark, target, agg.schema)
 
@@ -244,7 +248,7 @@ def stream_row_sink(spark: SparkSession, base: str) -> DataFrame:
     """Hand each streamed tick to a per-row writer on the executors; read what it wrote."""
     folder = fresh_path(spark, "row_sink")
     recs = topics.stream_records(spark, base, "tick_messages")
-    ticks_stream = topics.decoded_ticks(topics.unique_records(recs, topics.COPY_HORIZON),
+    ticks_stream = topics.decoded_ticks(topics.unique_records(recs),
                                         keep=("partition", "offset"))
     runner.drain(ticks_stream.writeStream.foreach(runner.RowFileWriter(folder)),
                  fresh_path(spark, "ckpt-row-sink"))
