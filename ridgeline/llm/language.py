@@ -228,4 +228,5 @@ def identify(text: Column, model: LanguageModel, spark) -> Column:
         lang = np.where(empty, "und", np.array(model.languages, object)[best])
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)], ["lang", "score", "rejected"])
 
-    return judge(text.cast("string"))
+    # so that a filter on the result doesn't judge every text twice
+    return judge.asNondeterministic()(text.cast("string"))
