@@ -16,11 +16,6 @@ from ridgeline.operators.relational import join_small_side, top_n_per_key
 
 BAND_ROWS = 14
 BAND_WIDTH = 1.645
-# Rows per ticker beyond which a per-ticker window would be one long task;
-# the rolling band then works on time buckets with a small halo instead.
-SINGLE_TASK_ROWS = 4_000_000
-# Rows a time bucket of the hottest ticker should hold when buckets are used.
-BUCKET_TARGET_ROWS = 1_000_000
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -36,16 +31,22 @@ def classify(price: Column, lower: Column, upper: Column) -> Column:
             .when(p <= lower, F.lit("BUY")))
 
 
-def latest_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH) -> DataFrame:
-    """Band of each ticker's newest ``n`` valid prices; tickers with fewer get none.
+def newest_prices(ticks: DataFrame, n: int = BAND_ROWS) -> DataFrame:
+    """Each ticker's newest ``n`` ticks with a valid price; ``ticks`` holds each tick once.
 
-    ``ticks`` must hold each tick once.  The newest rows are found with a
-    per-ticker top-N that Spark limits before the shuffle, so a ticker with a
+    Spark limits the rows of a ticker before the shuffle, so a ticker with a
     tenth of all rows ships only ``n`` rows per task.
     """
     valid = ticks.where(F.col("ticker").isNotNull() & valid_price("price"))
-    newest = top_n_per_key(valid, ["ticker"], [F.desc("timeissued"), F.desc("rowkey")], n, "_r")
-    band = newest.groupBy("ticker").agg(
+    return top_n_per_key(valid, ["ticker"], [F.desc("timeissued"), F.desc("rowkey")], n, "_r").drop("_r")
+
+
+def latest_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH) -> DataFrame:
+    """Band of each ticker's newest ``n`` valid prices; tickers with fewer get none.
+
+    ``ticks`` must hold each tick once.
+    """
+    band = newest_prices(ticks, n).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("price").cast("double")).alias("mean"),
         F.stddev_samp(F.col("price").cast("double")).alias("stddev"),
@@ -61,8 +62,8 @@ def band_alerts(new_ticks: DataFrame, bands: DataFrame,
                 made: list[str] | None = None) -> DataFrame:
     """New ticks whose valid price leaves their ticker's band, with the signal.
 
-    The band table has one row per ticker; it is broadcast after a size
-    check, so the tick side is never shuffled.
+    The band table has one row per ticker, so Spark broadcasts it and the tick
+    side is not shuffled.
     """
     joined = join_small_side(new_ticks.where(valid_price("price")),
                              bands.select("ticker", "lower", "upper"), ["ticker"], derived=True,
@@ -106,19 +107,17 @@ def _judged(df: DataFrame) -> DataFrame:
 
 
 def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH,
-                 bucket_seconds: int | str | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Judge every tick against the ``n`` valid prices of its ticker just before it.
 
     ``ticks`` holds each tick once (rowkey, ticker, timeissued, price), with
     non-NULL tickers.  Rows are ordered by (timeissued, rowkey).
 
-    With ``bucket_seconds`` None the frame runs over one window per ticker,
-    which puts all of a ticker's rows in one task; ``"auto"`` picks None or a
-    width from the data (``choose_bucket_seconds``).  Otherwise each ticker's
-    rows are cut into time buckets and every bucket receives, as a halo, the
-    last ``n`` valid rows before it; the frames then run per (ticker,
-    bucket).  A ticker holding a third of all rows is spread over as many
-    tasks as it has buckets, and the answer is the same.
+    Each ticker's rows are cut into time buckets of ``bucket_seconds`` and every
+    bucket receives, as a halo, the last ``n`` valid rows before it; the frames
+    then run per (ticker, bucket).  A ticker holding a third of all rows is
+    spread over as many tasks as it has buckets.  With None a ticker is one
+    bucket, for tables known to be small; the answer is the same.
 
     The halos come from a small table: the last ``n`` valid rows of each
     bucket (limited before the shuffle).  Numbered in order per ticker, the
@@ -126,8 +125,6 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     tail position, gathered by one bounded window frame.
     """
     base = ticks.select("rowkey", "ticker", "timeissued", "price")
-    if bucket_seconds == "auto":
-        bucket_seconds = choose_bucket_seconds(base)
     if bucket_seconds is None:
         keyed = _with_frame_key(base, ["ticker"])
         out = keyed.select("rowkey", "ticker", "timeissued", "price",
@@ -149,25 +146,6 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     return _judged(out)
 
 
-def choose_bucket_seconds(ticks: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS,
-                          target_rows: int = BUCKET_TARGET_ROWS) -> int | None:
-    """Bucket width for ``rolling_band`` from the data: None when no ticker is large.
-
-    One aggregate over the per-ticker row counts and time spans; buckets are
-    sized so the hottest ticker's buckets hold about ``target_rows`` each,
-    between one second (tick times are whole seconds) and one day.
-    """
-    per = ticks.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"),
-                                      (F.max(F.unix_seconds("timeissued"))
-                                       - F.min(F.unix_seconds("timeissued"))).alias("span"))
-    hot = per.orderBy(F.desc("n")).limit(1).collect()
-    if not hot or hot[0]["n"] <= single_task_rows:
-        return None
-    span = max(int(hot[0]["span"] or 0), 1)
-    width = span * target_rows // hot[0]["n"]
-    return int(min(max(width, 1), 86400))
-
-
 def _halos(tails: DataFrame, buckets: DataFrame, n: int) -> DataFrame:
     """For every bucket, the last ``n`` tail rows of earlier buckets of its ticker.
 

@@ -11,42 +11,23 @@ from pyspark.sql import functions as F
 
 from ridgeline.session import materialize
 
-# Largest row count a join side may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_row_count(df: DataFrame, limit: int) -> int | None:
-    """Exact row count of ``df`` if it is at most ``limit``, else None.
-
-    Counting stops early: at most ``limit + 1`` rows are ever produced.
-    """
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
-
 
 def join_small_side(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
-                    how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS,
-                    salts: int | None = None, derived: bool = False,
+                    how: str = "inner", derived: bool = False,
                     made: list[str] | None = None) -> DataFrame:
-    """Join where ``small`` is broadcast only after its size is checked.
+    """Join to a side that is normally small, leaving the strategy to Spark.
 
-    A broadcast join never shuffles ``big``, so a key holding a large share
-    of its rows causes no straggler.  When ``small`` is over ``max_rows`` the
-    join falls back to a salted shuffle join (see ``salted_join``) that also
-    spreads a hot key over many tasks.
+    Spark broadcasts ``small`` when its size in bytes is under
+    ``spark.sql.autoBroadcastJoinThreshold``, so ``big`` is not shuffled;
+    beyond that adaptive execution splits the partitions of hot keys.
 
     ``derived`` marks a small side computed from large inputs: it is written
-    once to the work folder first, so checking its size does not run its
-    whole pipeline a second time (``made`` collects that table's path).
+    once to the work folder first, so the planner knows its real size
+    (``made`` collects that table's path).
     """
     if derived:
         small = materialize(small, "small_side", made)
-    if bounded_row_count(small, max_rows) is not None:
-        return big.join(F.broadcast(small), on, how)
-    if how != "inner" or not isinstance(on, (list, tuple)):
-        return big.join(small, on, how)
-    return salted_join(big, small, list(on), salts or int(
-        big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return big.join(small, on, how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int,

@@ -2,63 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions import parsing
-from ridgeline.session import fresh_path
 from ridgeline.sources import topics
 
 TOPIC_TABLES = ("tick_messages", "control_messages", "temperature_messages")
-DECLARED = (parsing.TICK_SCHEMA, parsing.CONTROL_SCHEMA, parsing.TEMPERATURE_SCHEMA)
+TEXT_FIELDS = ("rowkey", "ticker", "timeissued", "price", "uuid", "queue", "status", "timestamp")
+MERGED_FIELDS = (*TEXT_FIELDS, "temperature", "venue")
+
+
+def as_written(payload: Column, name: str, parsed: Column) -> Column:
+    """Text of a field as the payload spells it.
+
+    The JSON parser prints numbers anew (43.30 as 43.3) and quotes NaN and
+    Infinity; a number is therefore taken from the payload itself.
+    """
+    number = F.regexp_extract(payload, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (F.when(number.try_cast("double") == parsed.try_cast("double"), number)
+            .otherwise(F.regexp_replace(parsed, '^"(NaN|-?Infinity)"$', "$1")))
 
 
-def merged_json(spark: SparkSession, payloads: DataFrame, work: str,
-                declared: tuple[T.StructType, ...] = DECLARED,
-                sampling_ratio: float = 1.0) -> DataFrame:
-    """Payload texts parsed under one schema inferred over all of them.
+def merged_json(payloads: DataFrame, fields: Sequence[str] = MERGED_FIELDS,
+                numbers: Sequence[str] = ("temperature",)) -> DataFrame:
+    """One row per payload (column ``value``) with the ``fields`` of all its shapes.
 
-    The texts are staged once as JSON lines and read back with Spark's JSON
-    reader, which infers and merges the schema in a distributed pass:
-    numbers and text in one field give text, integers and fractions give
-    double, times stay text.  Values that are not valid JSON keep their text
-    in ``_corrupt_record``.  Fields follow the declared topic schemas, then
-    any other field by name.  ``sampling_ratio`` below 1 infers the schema
-    from a sample (cheaper on very large inputs, but a rare field may be
-    missed); every payload is still parsed.
+    A field that a payload lacks is NULL.  Fields are text as written, those in
+    ``numbers`` double.  The columns do not depend on the data.  A payload that
+    is not valid JSON keeps its text in ``_corrupt_record``.
     """
-    payloads.select(F.col("value").cast("string").alias("value")).write.mode("overwrite") \
-        .option("lineSep", "\n").text(work)
-    options = {"columnNameOfCorruptRecord": parsing.CORRUPT, "mode": "PERMISSIVE",
-               "allowNonNumericNumbers": "true"}
-    # The reader's inference pass gives the merged schema; parsing the staged
-    # text with it keeps the result an ordinary DataFrame in every query.
-    schema = (spark.read.options(**options).option("lineSep", "\n")
-              .option("samplingRatio", str(sampling_ratio)).json(work).schema)
-    if parsing.CORRUPT not in schema.names:
-        schema = T.StructType(list(schema.fields) + [T.StructField(parsing.CORRUPT, T.StringType())])
-    text = spark.read.option("lineSep", "\n").text(work)
-    df = text.select(F.from_json("value", schema, options).alias("_j")).select("_j.*")
-    order: list[str] = []
-    for schema in declared:
-        order += [f.name for f in schema.fields if f.name in df.columns and f.name not in order]
-    order += sorted(c for c in df.columns if c not in order and c != parsing.CORRUPT)
-    cols = []
-    for name in order:
-        c = F.col(name)
-        if isinstance(df.schema[name].dataType, T.StringType):
-            # Non-finite numbers come back quoted; keep them as written.
-            c = F.regexp_replace(c, '^"(NaN|-?Infinity)"$', "$1")
-        cols.append(c.alias(name))
-    cols.append(F.col(parsing.CORRUPT))
-    return df.select(*cols)
+    text = F.col("value").cast("string")
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+    parsed = payloads.select(text.alias("_text"), parsing.decode_json(text, schema).alias("_m"))
+    columns = [(F.col(f"_m.{name}").try_cast("double") if name in numbers
+                else as_written(F.col("_text"), name, F.col(f"_m.{name}"))).alias(name) for name in fields]
+    # The parser takes an empty text for a missing one.
+    corrupt = F.when(F.trim("_text") == "", F.col("_text")).otherwise(F.col("_m.corrupt"))
+    return parsed.select(*columns, corrupt.alias(parsing.CORRUPT))
 
 
 def mixed_topic_json(spark: SparkSession, base: str) -> DataFrame:
     """All three topics' payloads, each record once, in one merged table."""
-    payloads = None
-    for table in TOPIC_TABLES:
-        recs = topics.distinct_records(topics.read_records(spark, base, table)).select("value")
-        payloads = recs if payloads is None else payloads.unionByName(recs)
-    return merged_json(spark, payloads, fresh_path(spark, "topic_payloads"))
+    records = [topics.distinct_records(topics.read_records(spark, base, table)).select("value") for table in TOPIC_TABLES]
+    return merged_json(reduce(DataFrame.unionByName, records))

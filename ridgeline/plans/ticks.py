@@ -77,7 +77,7 @@ def first_record_per_rowkey(decoded: DataFrame) -> DataFrame:
             .select("rowkey", "_m.ticker", "_m.timeissued", "_m.price"))
 
 
-def rolling_signals(history: DataFrame, bucket_seconds: int | str | None = "auto") -> DataFrame:
+def rolling_signals(history: DataFrame, bucket_seconds: int | None = band_ops.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every distinct archived tick judged against the 14 valid prices before it."""
     ticks = materialize(earliest_copy(history).where(F.col("ticker").isNotNull())
                         .select("rowkey", "ticker", "timeissued", "price"), "distinct_ticks")
@@ -145,36 +145,14 @@ def signal_summary(signals: DataFrame) -> DataFrame:
                  F.count_if(s == "SELL").alias("sells"), F.count_if(s == "BUY").alias("buys")))
 
 
-def recent_first_bands(history: DataFrame, since) -> DataFrame:
-    """Snapshot bands read from a recent slice of the archive where that suffices.
+def alerts_for(new_ticks: DataFrame, history: DataFrame, made: list[str] | None = None) -> DataFrame:
+    """Alerts for new ticks against the snapshot band of ``history``.
 
-    A ticker with at least 14 valid prices issued at or after ``since`` has
-    its newest 14 among them, so only that slice is read (the time filter
-    reaches the scan).  The remaining tickers fall back to their whole
-    history.  The result equals ``latest_band`` over the whole archive.
+    ``made`` collects the paths of intermediate tables written on the way.
     """
-    recent = band_ops.latest_band(valid_ticks_once(history.where(F.col("timeissued") >= since)))
-    tickers = history.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-    missing = tickers.join(recent.select("ticker"), "ticker", "left_anti")
-    older = band_ops.latest_band(valid_ticks_once(history.join(missing, "ticker", "left_semi")))
-    return recent.unionByName(older)
-
-
-def alerts_for(new_ticks: DataFrame, history: DataFrame, op_time=None,
-               since=None, made: list[str] | None = None) -> DataFrame:
-    """Alerts for new ticks against the snapshot band of the archive.
-
-    With ``since`` the bands come from ``recent_first_bands``; ``made``
-    collects the paths of intermediate tables written on the way.
-    """
-    if since is None:
-        bands = band_ops.latest_band(valid_ticks_once(history))
-    else:
-        bands = recent_first_bands(history, since)
-    hits = band_ops.band_alerts(new_ticks, bands, made)
-    stamp = op_time if op_time is not None else F.current_timestamp()
+    hits = band_ops.band_alerts(new_ticks, band_ops.latest_band(valid_ticks_once(history)), made)
     return hits.select(*TICK_COLUMNS, "signal", F.lit("GBP").alias("currency"),
-                       F.lit("1").alias("op_type"), stamp.alias("op_time"))
+                       F.lit("1").alias("op_type"), F.current_timestamp().alias("op_time"))
 
 
 def feed_gaps(history: DataFrame, min_gap_seconds: int = 900) -> DataFrame:
@@ -266,7 +244,7 @@ def _join_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def skewed_join(spark: SparkSession, base: str) -> DataFrame:
-    """Archive joined to the instrument list; the small side is broadcast after a size check."""
+    """Archive joined to the instrument list; the small side is broadcast if its size allows."""
     left, right = _join_inputs(spark, base)
     return join_small_side(left, right, ["ticker"]).select(*TICK_COLUMNS, *INSTRUMENT_COLUMNS)
 

@@ -4,17 +4,10 @@ With a key-value connector on the class path (for example the Redis data
 source, format ``org.apache.spark.sql.redis``) ``upsert`` and ``read`` pass
 straight through to it, with the key column named in ``key.column``.
 
-Without one the store is a folder of Parquet data:
-
-- ``log/``: every write appends its rows tagged with a sequence number;
-- ``snapshot/seq=<n>/``: an optional compacted copy holding each key's row
-  as of sequence ``n``.
-
-A read takes the newest snapshot plus the log rows written after it (the
-sequence filter reaches the Parquet scan, so older log files are skipped)
-and keeps each key's row from the highest sequence, in one grouped
-aggregate.  Writes never rewrite earlier data; ``compact`` bounds how much
-log a read has to look at.
+Without one the store is a Parquet table partitioned by write: every write adds
+its rows under a sequence number, and a read keeps each key's row from the
+highest one, in one grouped aggregate.  A write repeated under its number
+replaces its own rows only.
 """
 
 from __future__ import annotations
@@ -24,8 +17,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.session import path_exists
-
 SEQ = "_seq"
 
 
@@ -49,33 +40,8 @@ def upsert(df: DataFrame, path: str, key: str, version: str | None = None,
          .option("table", path).option("key.column", key).mode("append").save())
         return
     seq = seq if seq is not None else time.time_ns() // 1000
-    rows.withColumn(SEQ, F.lit(seq).cast("long")).write.mode("append").parquet(f"{path}/log")
-
-
-def _snapshot_seq(spark: SparkSession, path: str) -> int | None:
-    """Sequence number of the newest snapshot, from the folder names only."""
-    snap = f"{path}/snapshot"
-    if not path_exists(spark, snap):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(snap)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    seqs = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("seq=") and path_exists(
-                spark, f"{snap}/{name}/_SUCCESS"):
-            seqs.append(int(name[len("seq="):]))
-    return max(seqs) if seqs else None
-
-
-def _versions(spark: SparkSession, path: str) -> DataFrame:
-    log = spark.read.parquet(f"{path}/log")
-    snap = _snapshot_seq(spark, path)
-    if snap is None:
-        return log
-    base = spark.read.parquet(f"{path}/snapshot/seq={snap}")
-    return base.unionByName(log.where(F.col(SEQ) > snap))
+    (rows.withColumn(SEQ, F.lit(seq).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(SEQ).parquet(path))
 
 
 def read(spark: SparkSession, path: str, key: str, fmt: str = "parquet",
@@ -85,7 +51,7 @@ def read(spark: SparkSession, path: str, key: str, fmt: str = "parquet",
         return (spark.read.format(fmt).options(**(options or {}))
                 .option("table", path).option("key.column", key).option("infer.schema", "true")
                 .load())
-    return latest_per_key(_versions(spark, path), key, SEQ).drop(SEQ)
+    return latest_per_key(spark.read.parquet(path), key, SEQ).drop(SEQ)
 
 
 def read_where(spark: SparkSession, path: str, key: str, column: str, value) -> DataFrame:
@@ -94,23 +60,7 @@ def read_where(spark: SparkSession, path: str, key: str, column: str, value) ->
     Only keys that ever held the value are resolved: a semi-join on the
     (pushed-down) filtered versions restricts the grouped read to them.
     """
-    versions = _versions(spark, path)
+    versions = spark.read.parquet(path)
     keys = versions.where(F.col(column) == F.lit(value)).select(key).distinct()
     current = latest_per_key(versions.join(keys, key, "left_semi"), key, SEQ).drop(SEQ)
     return current.where(F.col(column) == F.lit(value))
-
-
-def compact(spark: SparkSession, path: str, key: str) -> int | None:
-    """Write each key's current row as a new snapshot; return its sequence.
-
-    The snapshot is written to its own folder and becomes visible only once
-    complete, so readers never see a half-written one.  Older snapshots and
-    log files are left in place for the operator's retention policy.
-    """
-    versions = _versions(spark, path)
-    top = versions.agg(F.max(SEQ)).first()[0]
-    if top is None:
-        return None
-    current = latest_per_key(versions, key, SEQ).withColumn(SEQ, F.lit(top).cast("long"))
-    current.write.mode("errorifexists").parquet(f"{path}/snapshot/seq={top}")
-    return top

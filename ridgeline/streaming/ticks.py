@@ -6,14 +6,15 @@ runs on a live Kafka subscription or on exported topic files.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators import bands as band_ops
-from ridgeline.operators.relational import join_small_side
 from ridgeline.plans import ticks as tick_plans
 from ridgeline.session import fresh_path, materialize, path_exists, read_table, remove_made
 from ridgeline.sources import keyed, topics
@@ -110,18 +111,46 @@ def archive_topic(spark: SparkSession, base: str, archive: str | None = None,
 
 # ---------------------------------------------------------------- alerts per batch
 
-def alert_batch_writer(history_path: str, alerts: str, lookback_hours: int = 24):
+def newest_price_reader(history_path: str, overlap: dt.timedelta = dt.timedelta(hours=1)) -> Callable[[SparkSession], DataFrame]:
+    """Function that returns each ticker's newest 14 valid prices as the archive grows.
+
+    Its first call reads the whole archive and writes those few rows to a table
+    of its own.  Each later call reads only archive files that appeared since
+    and brings the table up to date.  ``overlap`` must exceed the time that a
+    write to the archive takes, since a file is dated before it becomes visible;
+    rows read twice count once.
+    """
+    made: list[str] = []
+    since: dt.datetime | None = None
+
+    def read(spark: SparkSession) -> DataFrame:
+        nonlocal since
+        started = dt.datetime.now(dt.timezone.utc)
+        archive = spark.read.parquet(history_path).select(*tick_plans.TICK_COLUMNS)
+        old = list(made)
+        if since is not None:
+            recent = (spark.read.schema(archive.schema).option("timeZone", "UTC")
+                      .option("modifiedAfter", (since - overlap).strftime("%Y-%m-%dT%H:%M:%S")).parquet(history_path))
+            archive = recent.unionByName(spark.read.parquet(made[-1]))
+        newest = materialize(band_ops.newest_prices(tick_plans.valid_ticks_once(archive)), "newest_prices", made)
+        since = started
+        del made[:len(old)]
+        remove_made(spark, old)
+        return newest
+    return read
+
+
+def alert_batch_writer(history_path: str, alerts: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function: judge a batch of new ticks against the archive.
 
-    The band is computed once per batch, only for the tickers in the batch,
-    from the archive as it stands when the batch runs.  Bands are read from
-    the archive's last ``lookback_hours`` before the batch's earliest tick
-    where that slice holds enough prices, and from full history otherwise.
+    The bands are computed once per batch, from the newest prices of each
+    ticker in the archive as it stands when the batch runs.
 
     Of a repeated key the lowest record counts.  The keys of each batch are kept
     beside the alerts, so that a key sent again later is not judged again.
     """
     judged = f"{alerts}_judged"
+    newest_prices = newest_price_reader(history_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -129,18 +158,13 @@ def alert_batch_writer(history_path: str, alerts: str, lookback_hours: int = 24)
         if path_exists(spark, judged):
             earlier = spark.read.schema("rowkey string, batch_id long").parquet(judged)
             new = new.join(earlier.where(F.col("batch_id") < batch_id).select("rowkey"), "rowkey", "left_anti")
-        if new.isEmpty():
-            return
         made: list[str] = []
         try:
             new = materialize(new, f"alert_batch_{batch_id}", made)
+            if new.isEmpty():
+                return
             runner.write_batch_partition(new.select("rowkey"), judged, batch_id)
-            history = spark.read.parquet(history_path)
-            wanted = new.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-            history = join_small_side(history, wanted, ["ticker"], how="left_semi")
-            since = (new.agg(F.min("timeissued")).scalar()
-                     - F.expr(f"INTERVAL {lookback_hours} HOURS"))
-            out = tick_plans.alerts_for(new, history, since=since, made=made)
+            out = tick_plans.alerts_for(new, newest_prices(spark), made)
             runner.write_batch_partition(out, alerts, batch_id)
         finally:
             # The batch's own intermediate tables are no longer read once its
@@ -162,28 +186,69 @@ def alert_stream(spark: SparkSession, base: str, alerts: str | None = None) -> D
 
 # ---------------------------------------------------------------- keyed store with a band
 
-def keyed_band_writer(store: str, watched: str, bands: str, compact_every: int = 50):
+BAND_COLUMNS = ("ticker", "n", "mean", "stddev", "lower", "upper")
+
+
+def newest_after(newest: DataFrame, batch: DataFrame, stored: Callable[[], DataFrame], watched: str | None) -> DataFrame:
+    """The watched ticker's newest prices once ``batch`` has replaced rows of the store.
+
+    Rows that keep their key stay, rows of the batch join them.  Only when the
+    batch took a price away from the newest ones (its key now has another
+    ticker, time or no valid price) may an older stored price move up; then the
+    ticker's rows are read from the store again.
+    """
+    kept = newest.join(batch.select("rowkey"), "rowkey", "left_anti")
+    after = band_ops.newest_prices(kept.unionByName(
+        batch.where(F.col("ticker") == F.lit(watched)).select(*newest.columns)))
+    order = F.struct("timeissued", "rowkey")
+    last = newest.agg(F.min(order)).scalar()
+    complete = (newest.count() < band_ops.BAND_ROWS
+                or after.where(order >= last).count() == band_ops.BAND_ROWS)
+    return after if complete else band_ops.newest_prices(stored())
+
+
+def keyed_band_writer(store: str, watched: str | None, bands: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function: upsert the batch into the store, then recompute one band.
 
-    Every ``compact_every`` batches the store is compacted, so the read that
-    follows each upsert never scans more than that many batches of log.
+    ``bands`` holds, per batch, the prices that the watched ticker's band rests
+    on.  A batch run again replaces its own rows in both tables.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         rows = batch.where(F.col("rowkey").isNotNull())
-        if rows.isEmpty():
-            return
-        latest = keyed.latest_per_key(
-            rows.select("rowkey", "ticker", "timeissued", "price",
-                        F.struct("offset", "partition").alias("_pos")), "rowkey", "_pos")
-        keyed.upsert(latest.drop("_pos"), store, key="rowkey", seq=batch_id + 1)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            keyed.compact(batch.sparkSession, store, "rowkey")
-        current = keyed.read_where(batch.sparkSession, store, "rowkey", "ticker", watched)
-        band = band_ops.latest_band(current).select("ticker", "n", "mean", "stddev", "lower", "upper")
-        band.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(bands)
+        made: list[str] = []
+        try:
+            latest = materialize(keyed.latest_per_key(
+                rows.select("rowkey", "ticker", "timeissued", "price",
+                            F.struct("offset", "partition").alias("_pos")), "rowkey", "_pos").drop("_pos"),
+                f"keyed_batch_{batch_id}", made)
+            if latest.isEmpty():
+                return
+            keyed.upsert(latest, store, key="rowkey", seq=batch_id + 1)
+            newest = newest_after(
+                watched_prices(spark, bands, batch_id), latest,
+                lambda: keyed.read_where(spark, store, "rowkey", "ticker", watched), watched)
+            keep_prices(materialize(newest, "watched_prices", made), bands, batch_id)
+        finally:
+            remove_made(spark, made)
     return write
 
 
+def keep_prices(newest: DataFrame, bands: str, batch_id: int) -> None:
+    """Store the prices a batch left, with one row without a key, so that a batch that left none shows too."""
+    mark = newest.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in newest.schema])
+    runner.write_batch_partition(newest.unionByName(mark), bands, batch_id)
+
+
+def watched_prices(spark: SparkSession, bands: str, before: int | None = None) -> DataFrame:
+    """The newest prices that the last batch left (with ``before``: the last one before that batch)."""
+    kept = spark.read.schema("rowkey string, ticker string, timeissued timestamp, price float, batch_id long").parquet(bands)
+    if before is not None:
+        kept = kept.where(F.col("batch_id") < before)
+    last = kept.agg(F.max("batch_id")).first()[0]
+    return kept.where((F.col("batch_id") == F.lit(last)) & F.col("rowkey").isNotNull()).drop("batch_id")
+
+
 def keyed_band_stream(spark: SparkSession, base: str, watched: str | None = None) -> DataFrame:
     """Seed the keyed store from the archive, stream the topic into it, band one ticker."""
     history = read_table(spark, base, "price_history")
@@ -193,13 +258,12 @@ def keyed_band_stream(spark: SparkSession, base: str, watched: str | None = None
         history.select("rowkey", "ticker", "timeissued", "price", "op_time"), "rowkey", "op_time")
     keyed.upsert(seeded.drop("op_time"), store, key="rowkey", seq=0)
     bands = fresh_path(spark, "watched_band")
-    seed = band_ops.latest_band(keyed.read_where(spark, store, "rowkey", "ticker", watched))
-    seed.select("ticker", "n", "mean", "stddev", "lower", "upper").withColumn(
-        "batch_id", F.lit(-1)).write.mode("overwrite").parquet(bands)
+    seed = band_ops.newest_prices(keyed.read_where(spark, store, "rowkey", "ticker", watched))
+    keep_prices(seed, bands, -1)
     recs = topics.stream_records(spark, base, "tick_messages")
     runner.drain(decoded_stream(recs).writeStream.foreachBatch(keyed_band_writer(store, watched, bands)),
                  fresh_path(spark, "ckpt-keyed"))
-    return spark.read.parquet(bands).select("ticker", "n", "mean", "stddev", "lower", "upper")
+    return band_ops.latest_band(watched_prices(spark, bands)).select(*BAND_COLUMNS)
 
 
 # ---------------------------------------------------------------- windowed averages

@@ -205,13 +205,13 @@ def test_text_lines_numbered_across_file_splits(spark, tmp_path):
     assert rows[("small.txt", 2)] == "two"
 
 
-def test_merged_json_of_differing_shapes(spark, tmp_path):
+def test_merged_json_of_differing_shapes(spark):
     # Made-up payloads with no shared field.
     values = ['{"name": "a", "size": 1}', '{"flag": true, "code": {"hex": "#fff", "rgba": [1, 2, 3, 4]}}',
               '{"when": "2024-01-01T00:00:00", "n": 2.5, "m": 1, "p": "x", "q": null, "r": [1]}',
               '{"broken": ']
     df = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
-    out = messages.merged_json(spark, df, str(tmp_path / "w"), declared=())
+    out = messages.merged_json(df, ("name", "size", "flag", "code", "when", "n", "m", "p", "q", "r"), numbers=("n",))
     assert out.count() == 4
     assert len(out.columns) == 11                       # 10 fields and the corrupt-record column
     assert out.where("_corrupt_record IS NOT NULL").count() == 1
@@ -248,18 +248,40 @@ def test_streamed_alerts_equal_batch_alerts(spark, mid_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_keyed_store_compaction_keeps_answers(spark, tmp_path):
+def test_repeated_write_changes_nothing_in_the_keyed_store(spark, tmp_path):
     store = str(tmp_path / "store")
     schema = "k string, t string, v double"
-    keyed.upsert(spark.createDataFrame([("a", "X", 1.0), ("b", "X", 2.0)], schema), store, "k", seq=1)
-    keyed.upsert(spark.createDataFrame([("a", "Y", 3.0)], schema), store, "k", seq=2)
-    before = sorted(tuple(r) for r in keyed.read(spark, store, "k").collect())
-    assert keyed.compact(spark, store, "k") == 2
-    keyed.upsert(spark.createDataFrame([("b", "Y", 4.0), ("c", "X", 5.0)], schema), store, "k", seq=3)
-    after = sorted(tuple(r) for r in keyed.read(spark, store, "k").collect())
-    assert before == [("a", "Y", 3.0), ("b", "X", 2.0)]
-    assert after == [("a", "Y", 3.0), ("b", "Y", 4.0), ("c", "X", 5.0)]
+    writes = [[("a", "X", 1.0), ("b", "X", 2.0)], [("a", "Y", 3.0)], [("b", "Y", 4.0), ("c", "X", 5.0)]]
+    for seq in (0, 1, 1, 2, 1, 2):
+        keyed.upsert(spark.createDataFrame(writes[seq], schema), store, "k", seq=seq)
+    assert sorted(tuple(r) for r in keyed.read(spark, store, "k").collect()) == [("a", "Y", 3.0), ("b", "Y", 4.0), ("c", "X", 5.0)]
     assert sorted(r["k"] for r in keyed.read_where(spark, store, "k", "t", "Y").collect()) == ["a", "b"]
+    assert spark.read.parquet(store).count() == 5
+
+
+def test_watched_band_follows_replaced_prices_and_replays(spark, tmp_path):
+    """After every batch, also one run again, the band equals the one over the whole store."""
+    from ridgeline.operators import bands
+    store, kept = str(tmp_path / "store"), str(tmp_path / "bands")
+    schema = "rowkey string, ticker string, timeissued timestamp, price float, partition int, offset long"
+
+    def batch(rows):
+        return spark.createDataFrame([(k, t, dt.datetime(2024, 4, 1, 9, m), p, 0, i)
+                                      for i, (k, t, m, p) in enumerate(rows)], schema)
+
+    first = batch([(f"k{i}", "W", i, float(i)) for i in range(20)]).drop("partition", "offset")
+    keyed.upsert(first, store, "rowkey", seq=0)
+    tick_streams.keep_prices(bands.newest_prices(first), kept, -1)
+    write = tick_streams.keyed_band_writer(store, "W", kept)
+    batches = [batch([("k30", "W", 30, 7.0), ("other", "V", 31, 1.0)]),
+               batch([("k19", "V", 19, 1.0), ("k18", "W", 18, None), ("k17", "W", 0, 3.0)]),
+               batch([("k2", "W", 45, 9.0)]),
+               batch([(f"k{i}", "V", i, 1.0) for i in range(31)])]
+    for batch_id in (0, 1, 1, 2, 3):
+        write(batches[batch_id], batch_id)
+        want = bands.newest_prices(keyed.read_where(spark, store, "rowkey", "ticker", "W"))
+        assert sorted(r.rowkey for r in tick_streams.watched_prices(spark, kept).collect()) == sorted(
+            r.rowkey for r in want.collect())
 
 
 def test_keyed_band_stream_equals_batch_upsert(spark, mid_dir):

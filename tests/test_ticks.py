@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pytest
@@ -5,6 +6,8 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import bands
 from ridgeline.plans import ticks
+from ridgeline.session import fresh_path
+from ridgeline.streaming.ticks import newest_price_reader
 from tests.oracle import assert_same_rows
 
 ORACLE_CASES = [
@@ -162,20 +165,23 @@ def test_decoding_keeps_nan_and_nulls_quoted_or_broken_prices(spark):
     assert len(broken) == 1 and broken[0]["rowkey"] is None and broken[0]["ticker"] is None
 
 
-@pytest.mark.parametrize("since", ["2024-03-31 00:00:00", "2024-03-29 12:00:00", "2030-01-01 00:00:00"])
-def test_recent_first_bands_equal_full_history_bands(spark, mid_dir, since):
+def test_newest_prices_follow_a_growing_archive(spark, mid_dir):
+    """Bands from the kept prices equal bands over the whole archive after every write."""
+    path = fresh_path(spark, "archive")
     hist = ticks.archive(spark, mid_dir)
-    full = bands.latest_band(ticks.valid_ticks_once(hist))
-    quick = ticks.recent_first_bands(hist, F.to_timestamp(F.lit(since)))
-    assert quick.count() == full.count()
-    assert quick.exceptAll(full).count() == 0 and full.exceptAll(quick).count() == 0
-
-
-def test_bucket_width_follows_the_hottest_ticker(spark):
-    rows = [(f"k{i}", "HOT" if i % 2 else f"T{i % 7}", i * 10, 1.0) for i in range(4000)]
-    df = (spark.createDataFrame(rows, "rowkey string, ticker string, s long, price float")
-          .withColumn("timeissued", F.timestamp_seconds("s")).drop("s"))
-    assert bands.choose_bucket_seconds(df) is None
-    width = bands.choose_bucket_seconds(df, single_task_rows=1000, target_rows=100)
-    assert 1 <= width <= 86400
-    assert width == (3999 * 10 - 10) * 100 // 2000
+    newest = newest_price_reader(path)
+    for part in range(3):
+        hist.where(F.pmod(F.xxhash64("rowkey"), F.lit(3)) == part).write.mode("append").parquet(path)
+        quick = bands.latest_band(newest(spark))
+        full = bands.latest_band(ticks.valid_ticks_once(spark.read.parquet(path)))
+        assert full.count() > 0
+        assert quick.exceptAll(full).count() == 0 and full.exceptAll(quick).count() == 0
+
+
+def test_archive_files_already_seen_are_not_read_again(spark, mid_dir):
+    path = fresh_path(spark, "archive")
+    ticks.archive(spark, mid_dir).write.parquet(path)
+    newest = newest_price_reader(path, overlap=dt.timedelta(hours=-1))
+    first = newest(spark).collect()
+    ticks.archive(spark, mid_dir).withColumn("price", F.lit(1.0).cast("float")).write.mode("append").parquet(path)
+    assert sorted(newest(spark).collect()) == sorted(first)

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ridgeline.plans import generated
+from ridgeline.plans import generated, messages, sms
 from ridgeline.session import fresh_path
 from ridgeline.sources import files, topics
 from ridgeline.streaming import runner, temperature, ticks
@@ -89,3 +89,39 @@ def test_second_append_returns_its_own_rows(spark, small_dir):
     properties = {"driver": jdbc.DERBY_DRIVER}
     counts = [generated.jdbc_append_derived(spark, small_dir, url, properties=properties).count() for _ in range(2)]
     assert counts[0] == counts[1] == generated.generated(spark, small_dir).count()
+
+
+def test_payloads_with_line_breaks_and_clean_payloads_keep_their_columns(spark):
+    df = spark.createDataFrame([('{"price": 43.30,\n "venue": "X"}',), ('{"price": "1.50"}',), ('{"price": NaN}',), ("",), (None,)], "value string")
+    out = messages.merged_json(df)
+    assert out.columns == [*messages.MERGED_FIELDS, "_corrupt_record"]
+    assert [(r.price, r.venue, r._corrupt_record) for r in out.collect()] == [
+        ("43.30", "X", None), ("1.50", None, None), ("NaN", None, None), (None, None, ""), (None, None, None)]
+    clean = messages.merged_json(df.where("value LIKE '%1.50%'"))
+    assert clean.schema == out.schema
+
+
+def test_minutes_spread_over_batches_are_averaged_whole(spark):
+    base = records(spark, [(p, 0, f"2024-04-01 00:00:0{p}", {"rowkey": f"r{p}", "temperature": 10 * p + 1}) for p in range(6)],
+                   "temperature_messages")
+    row, = temperature.temperature_batch_avg(spark, base).collect()
+    assert (row.readings, row.AVGTemperature) == (6, 26.0)
+
+
+def test_corrected_broadcast_replaces_its_own_rows_only(spark):
+    """Made-up requests; the correction leaves one brand without an accepted number."""
+    def document(*requests):
+        return "<sms_requests>" + "".join(
+            f"<sms_request><target_mobile_no>{phone}</target_mobile_no><sms_template_variables><brand_code>{brand}</brand_code>"
+            f"<party_id>1</party_id></sms_template_variables></sms_request>" for brand, phone in requests) + "</sms_requests>"
+
+    def stage(*broadcasts):
+        files = spark.createDataFrame([(b, "f", x) for b, x in broadcasts], "broadcast_id string, file_name string, xml string")
+        return sms.stage(files, accepted, rejected, fresh_path(spark, "staging")).count()
+
+    accepted, rejected = fresh_path(spark, "accepted"), fresh_path(spark, "rejected")
+    assert stage(("1", document(("A", "7000000000"), ("B", "7000000001"))), ("2", document(("A", "7000000002")))) == 3
+    assert stage(("1", document(("A", "12"), ("B", "7000000003")))) == 2
+    assert sorted((r.broadcastId, r.brand, r.phoneNumber) for r in sms.accepted_requests(spark, accepted).collect()) == [
+        ("1", "B", "7000000003"), ("2", "A", "7000000002")]
+    assert [(r.broadcastId, r.phoneNumber) for r in sms.rejected_requests(spark, rejected).collect()] == [("1", "12")]
