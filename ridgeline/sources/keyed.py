@@ -40,8 +40,8 @@ def upsert(df: DataFrame, path: str, key: str, version: str | None = None,
          .option("table", path).option("key.column", key).mode("append").save())
         return
     seq = seq if seq is not None else time.time_ns() // 1000
-    (rows.withColumn(SEQ, F.lit(seq).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(SEQ).parquet(path))
+    # Written as a partition of its own, which an empty write has too.
+    rows.write.mode("overwrite").parquet(f"{path}/{SEQ}={seq}")
 
 
 def read(spark: SparkSession, path: str, key: str, fmt: str = "parquet",
