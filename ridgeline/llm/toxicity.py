@@ -9,6 +9,7 @@ them and goes on with those that the model itself finds most toxic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ SIZES = (3, 4, 5)
 PASSAGE = 3
 DIMS, BUCKETS = 12, 1 << 17
 STEP_BYTES = 4 << 20
+SAMPLE = pa.schema([("text", pa.string()), ("toxic", pa.int32())])
 
 _WORD = np.zeros(256, bool)
 _WORD[48:58] = _WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
@@ -95,10 +97,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 3, seed: int = 11) -> ToxicityModel:
+def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, seed: int = 11) -> ToxicityModel:
     """Train vectors and softmax together by gradient descent on passages."""
     random = np.random.default_rng(seed)
-    words = words_of(pa.array(texts, pa.large_string()))
+    words = words_of(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     last = np.repeat(words.first[1:], np.diff(words.first))
     label = toxic[text].astype(np.int64)
@@ -158,15 +160,25 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
           per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
     """Fit on about ``per_class`` labelled texts of each class at most, chosen by a hash of the id.
 
-    Labels other than 0 and 1, and labelled texts that are null, are ignored.
+    Labels other than 0 and 1, and labelled texts that are null, are ignored.  The fit
+    runs in one task, as its sample is bounded; only the model reaches the driver.
     """
     labels = labels.select(id_col, F.col(label).alias("toxic")).where(f"toxic in (0, 1) and {id_col} is not null")
     counts = dict(labels.groupBy("toxic").count().collect())
     share = F.when(F.col("toxic") == 1, per_class / max(counts.get(1, 0), 1)).otherwise(per_class / max(counts.get(0, 0), 1))
     chosen = labels.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20))  # so few that they may be broadcast
     sample = (docs.select(id_col, F.col(text_col).cast("string").alias("text")).where("text is not null")
-              .join(F.broadcast(chosen), id_col).select("text", "toxic").toPandas().sort_values(["text", "toxic"]))
-    return fit(sample["text"].tolist(), sample["toxic"].to_numpy() == 1)
+              .join(F.broadcast(chosen), id_col).select("text", F.col("toxic").cast("int")))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, SAMPLE).sort_by([("text", "ascending"), ("toxic", "ascending")])
+        model = fit(rows["text"], rows["toxic"].to_numpy() == 1)
+        yield pa.RecordBatch.from_pylist([{**vars(model), "weights": model.weights.tobytes()}])
+
+    found = sample.repartition(1).mapInArrow(learn, "weights binary, slope double, offset double, wordless double").first()
+    if found is None:
+        return fit(pa.array([], pa.string()), np.zeros(0, bool))
+    return ToxicityModel(np.frombuffer(found.weights, np.float32), found.slope, found.offset, found.wordless)
 
 
 def toxicity(text: Column, model: ToxicityModel, spark) -> Column:
