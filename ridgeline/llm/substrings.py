@@ -18,7 +18,7 @@ Segments are stored in buckets, so the two joins that bring answers back move no
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.textbytes import distinct, mixed, ranges, row_slices, running_hash, span_hash, spans, text_buffer, window_hashes
+from ridgeline.llm.textbytes import (distinct, mixed, ranges, row_slices, running_hash, span_hash, spans, text_buffer,
+                                     window_hashes, word_hashes)
 from ridgeline.session import fresh_path, materialize
 
 SEGMENT_BYTES = 2 << 20
@@ -35,6 +36,8 @@ SEGMENT_BYTES = 2 << 20
 GROUP_BYTES = 4 << 20
 #: Bytes hashed at once, and bytes in the short strings that give a string its key.
 STEP, SHORT = 1 << 18, 20
+#: Bytes of pieces whose suffixes are sorted at once; the pieces of one key stay together.
+SORT_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
 SEGMENTS = "segment long, doc_ids array<long>, sizes array<long>, text binary"
@@ -201,12 +204,45 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
         yield batch[i:i + 1].to_pylist()[0]
 
 
-def _packed(text: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(text), "zstd", asbytes=True)
-
-
-def _column(rows: pa.Table, name: str, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), kind) for x in rows[name]]
+def _packed(*columns: np.ndarray, text: np.ndarray | None = None) -> bytes:
+    """Columns of equal length and some text, compressed; first all rows' first bytes, as high bytes hardly differ."""
+    raw = np.concatenate([*(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T.ravel() for c in columns),
+                          np.zeros(0, np.uint8) if text is None else text])
+    return np.array([len(columns[0]), len(raw)], np.int64).tobytes() + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, *kinds: type) -> list[np.ndarray]:
+    """The columns that ``_packed`` was given, and the text."""
+    n, size = np.frombuffer(packed, np.int64, 2).tolist()
+    raw = np.frombuffer(pa.decompress(memoryview(packed)[16:], size, "zstd"), np.uint8)
+    out = []
+    for kind in map(np.dtype, kinds):
+        part, raw = raw[:n * kind.itemsize], raw[n * kind.itemsize:]
+        out.append(np.ascontiguousarray(part.reshape(kind.itemsize, n).T).view(kind).ravel())
+    return [*out, raw]
+
+
+def _joined(messages: Iterable[bytes], *kinds: type) -> list[np.ndarray]:
+    """The columns and texts of several messages, one after the other."""
+    return [np.concatenate(x) for x in zip([np.zeros(0, k) for k in (*kinds, np.uint8)], *(_unpacked(m, *kinds) for m in messages), strict=True)]
+
+
+def _repeats_by_key(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, keys: np.ndarray,
+                    length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``repeats`` among the pieces of ``text``; only pieces with equal keys can share any."""
+    _, _, key = distinct(keys)
+    together = np.flatnonzero(np.bincount(key)[key] > 1)  # pieces alone with their key repeat as a whole or not at all
+    together = together[np.argsort(key[together], kind="stable")]
+    sorted_keys = key[together]
+    found, count = [[np.zeros(0, np.int64)] * 4], 0
+    for part in row_slices(np.bincount(sorted_keys, sizes[together]), SORT_BYTES):
+        pieces = together[np.searchsorted(sorted_keys, part.start):np.searchsorted(sorted_keys, part.stop)]
+        offsets = np.concatenate(([0], np.cumsum(sizes[pieces])))
+        number, piece, start, long = repeats(pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(pieces), [None, pa.py_buffer(offsets), pa.py_buffer(text[ranges(begins[pieces], sizes[pieces])])]), length)
+        found.append([number + count, pieces[piece], start, long])
+        count += int(number.max(initial=-1)) + 1
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -227,32 +263,35 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             for row in _rows(batch):
                 segment = Segment(row, length)
                 keys, _, of = distinct(segment.keys)
-                low, high = _spread(of, segment.doc, len(keys))
+                several = np.less(*_spread(of, segment.doc, len(keys)))
                 parts = list(_by_group(keys, groups))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([g for g, _ in parts], pa.int64()), pa.array([row["segment"]] * len(parts), pa.int64()),
-                     pa.array([keys[i].tobytes() for _, i in parts], pa.binary()),
-                     pa.array([(low < high)[i].tobytes() for _, i in parts], pa.binary())],
-                    names=["group", "segment", "keys", "several"])
+                     pa.array([_packed(keys[i].astype(np.uint32), several[i]) for _, i in parts], pa.binary())],
+                    names=["group", "segment", "keys"])
 
     def shared_keys(rows: pa.Table) -> pa.Table:
-        """Keys of more than one document, for each segment that has them."""
-        parts, several = _column(rows, "keys", np.uint64), _column(rows, "several", bool)
+        """Keys of more than one document, for each segment that has them.
+
+        Half of a key is enough here: where two agree by chance, a few pieces more are compared.
+        """
+        parts, several, _ = zip(*(_unpacked(x.as_buffer(), np.uint32, bool) for x in rows["keys"]), strict=True)
         keys, _, of = distinct(np.concatenate(parts))
         shared = (np.bincount(of) + np.bincount(of, np.concatenate(several)) > 1)[of]
         ends = np.cumsum([len(p) for p in parts])
         return pa.table({"segment": rows["segment"],
-                         "answer": pa.array([p[shared[e - len(p):e]].tobytes() for p, e in zip(parts, ends, strict=True)], pa.binary())})
+                         "answer": pa.array([_packed(p[shared[e - len(p):e]]) for p, e in zip(parts, ends, strict=True)], pa.binary())})
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in _rows(batch):
                 segment = Segment(row, length)
-                shared = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(a, np.uint64) for a in row["answers"] or ())]))
+                shared = np.sort(_joined(row["answers"] or (), np.uint32)[0])
                 if not len(shared):
                     continue
-                at = np.minimum(np.searchsorted(shared, segment.keys), len(shared) - 1)
-                chosen = np.flatnonzero(shared[at] == segment.keys)
+                keys = segment.keys.astype(np.uint32)
+                at = np.minimum(np.searchsorted(shared, keys), len(shared) - 1)
+                chosen = np.flatnonzero(shared[at] == keys)
                 hashes, example, of = distinct(segment.hashes(chosen))
                 low, high = _spread(of, segment.ids[segment.doc[chosen]], len(hashes))
                 example = chosen[example]
@@ -260,32 +299,21 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 parts = list(_by_group(segment.keys[example], groups))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([g for g, _ in parts], pa.int64()), pa.array([row["segment"]] * len(parts), pa.int64()),
-                     *(pa.array([x[i].tobytes() for _, i in parts], pa.binary())
-                       for x in (mixed(segment.keys[example]).astype(np.uint32), hashes, low, high, sizes.astype(np.uint32))),
-                     pa.array([_packed(segment.data[ranges(starts[i], sizes[i])]) for _, i in parts], pa.binary())],
-                    names=["group", "segment", "keys", "hashes", "low", "high", "sizes", "text"])
+                     pa.array([_packed(keys[example[i]], low[i], high[i], sizes[i].astype(np.uint32),
+                                       text=segment.data[ranges(starts[i], sizes[i])]) for _, i in parts], pa.binary())],
+                    names=["group", "segment", "pieces"])
 
     def repeats_in(rows: pa.Table) -> pa.Table:
         """Repeats in each segment's pieces: piece, start, length, and the first document that has the repeat."""
-        counts = [len(x) for x in _column(rows, "hashes", np.uint64)]
+        counts = [int(np.frombuffer(x.as_buffer(), np.int64, 1)[0]) for x in rows["pieces"]]
         owner = np.repeat(np.arange(len(counts)), counts)
-        keys, hashes = np.concatenate(_column(rows, "keys", np.uint32)), np.concatenate(_column(rows, "hashes", np.uint64))
-        low, high = (np.concatenate(_column(rows, c, np.int64)) for c in ("low", "high"))
-        parts = _column(rows, "sizes", np.uint32)
-        sizes = np.concatenate(parts).astype(np.int64)
-        text = np.concatenate([np.frombuffer(pa.decompress(x.as_buffer(), int(n.sum()), "zstd"), np.uint8)
-                               for x, n in zip(rows["text"], parts, strict=True)])
+        keys, low, high, sizes, text = _joined((x.as_buffer() for x in rows["pieces"]), np.uint32, np.int64, np.int64, np.uint32)
+        sizes = sizes.astype(np.int64)
+        begins = np.cumsum(sizes) - sizes
+        hashes = word_hashes(text, begins, begins + sizes, fold=False)
         unique, example, of = distinct(hashes)
         first, _ = _spread(of, low, len(unique))
-        # pieces alone with their key repeat as a whole or not at all
-        _, _, key = distinct(keys[example])
-        together = np.flatnonzero(np.bincount(key)[key] > 1)
-        begins = (np.cumsum(sizes) - sizes)[example[together]]
-        lengths = sizes[example[together]]
-        offsets = np.concatenate(([0], np.cumsum(lengths)))
-        number, piece, start, long = repeats(pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(together), [None, pa.py_buffer(offsets), pa.py_buffer(text[ranges(begins, lengths)])]), length)
-        piece = together[piece]
+        number, piece, start, long = _repeats_by_key(text, begins[example], sizes[example], keys[example], length)
         earliest, _ = _spread(number, first[piece], int(number.max(initial=-1)) + 1)
         piece = np.concatenate((np.arange(len(unique)), piece))
         order = np.argsort(piece, kind="stable")
@@ -299,26 +327,25 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         useful = since[at] < high[asked]
         at, asked = at[useful], asked[useful]
         edges = np.searchsorted(owner[asked], np.arange(len(counts) + 1))
-        answer = np.stack((hashes[asked].view(np.int64), start[at], long[at], since[at]), axis=1)
+        answer = hashes[asked], start[at].astype(np.uint32), long[at].astype(np.uint32), since[at]
         return pa.table({"segment": rows["segment"],
-                         "answer": pa.array([answer[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
+                         "answer": pa.array([_packed(*(x[a:b] for x in answer)) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in _rows(batch):
                 segment = Segment(row, length)
-                answer = np.concatenate([np.zeros((0, 4), np.int64), *(np.frombuffer(a, np.int64).reshape(-1, 4) for a in row["answers"] or ())])
-                known = np.ascontiguousarray(answer[:, 0]).view(np.uint64)
+                known, begins, sizes, since, _ = _joined(row["answers"] or (), np.uint64, np.uint32, np.uint32, np.int64)
                 order = np.argsort(known, kind="stable")
-                known, answer = known[order], answer[order]
+                known, begins, sizes, since = known[order], begins[order], sizes[order], since[order]
                 hashes = segment.hashes(np.arange(len(segment.starts)))
                 begin, end = np.searchsorted(known, hashes), np.searchsorted(known, hashes, "right")
                 at, piece = ranges(begin, end - begin), np.repeat(np.arange(len(hashes)), end - begin)
-                earlier = answer[at, 3] < segment.ids[segment.doc[piece]]
-                start = segment.starts[piece[earlier]] + answer[at[earlier], 1]
+                earlier = since[at] < segment.ids[segment.doc[piece]]
+                start = segment.starts[piece[earlier]] + begins[at[earlier]]
                 depth = np.zeros(len(segment.data) + 1, np.int64)
                 np.add.at(depth, start, 1)
-                np.add.at(depth, start + answer[at[earlier], 2], -1)
+                np.add.at(depth, start + sizes[at[earlier]], -1)
                 removed = np.cumsum(depth[:-1]) > 0
                 yield _result(row["doc_ids"], segment, removed)
 
@@ -327,8 +354,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         return segments.join(answers.hint("shuffle_hash"), "segment", "left")
 
     answer = "segment long, answer binary"
-    shared = segments.mapInArrow(keys_of, "group long, segment long, keys binary, several binary").groupBy("group").applyInArrow(shared_keys, answer)
-    pieces = ask(shared).mapInArrow(pieces_of, "group long, segment long, keys binary, hashes binary, low binary, high binary, sizes binary, text binary")
+    shared = segments.mapInArrow(keys_of, "group long, segment long, keys binary").groupBy("group").applyInArrow(shared_keys, answer)
+    pieces = ask(shared).mapInArrow(pieces_of, "group long, segment long, pieces binary")
     found = materialize(pieces.groupBy("group").applyInArrow(repeats_in, answer), "repeats")
     return ask(found).mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
