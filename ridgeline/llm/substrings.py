@@ -12,6 +12,11 @@ mostly share theirs, so a text falls into short pieces with one key each.
 3. Every segment gets the repeats in its own pieces back, with the first document that
    holds each.
 
+At the edge of a passage that many documents share, pieces have one key but also hold each
+document's own text.  Pieces of such a frequent key are cut into their strings of the wanted
+length, which are dealt out by their own hashes: equal strings still meet, and no task gets
+all of the key.
+
 Segments are stored in buckets, so the two joins that bring answers back move no text.
 """
 
@@ -36,7 +41,7 @@ SEGMENT_BYTES = 2 << 20
 GROUP_BYTES = 4 << 20
 #: Bytes hashed at once, and bytes in the short strings that give a string its key.
 STEP, SHORT = 1 << 18, 20
-#: Bytes of pieces whose suffixes are sorted at once; the pieces of one key stay together.
+#: Bytes of pieces whose suffixes are sorted at once; a key that may have more is cut into strings.
 SORT_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
@@ -73,8 +78,10 @@ class Segment:
         self.data = np.frombuffer(row["text"], np.uint8)
         self.offsets = np.concatenate(([0], np.cumsum(np.array(row["sizes"], np.int64)))).astype(np.int64)
         self.ids = np.array([NO_ID if i is None else i for i in row["doc_ids"]], np.int64)
+        self.length = length
         self.keys, self.starts, self.ends = self._pieces(length)
         self.doc = np.searchsorted(self.offsets, self.starts, "right") - 1
+        self.whole = np.ones(len(self.keys), bool)
 
     def _pieces(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of neighbouring strings with one key, cut where a run would exceed twice the reach of a key."""
@@ -105,6 +112,17 @@ class Segment:
             ends.append(stop + at + length)
         return tuple(np.concatenate(x) for x in (keys, starts, ends))
 
+    def split(self, codes: np.ndarray, groups: int) -> None:
+        """Cut the pieces whose keys have these codes into all their strings of the wanted length."""
+        if not len(codes):
+            return
+        whole = ~np.isin(_codes(self.keys, groups), codes)
+        count = np.where(whole, 1, self.ends - self.starts - self.length + 1)
+        piece = np.repeat(np.arange(len(count)), count)
+        self.starts = ranges(self.starts, count)
+        self.whole, self.keys, self.doc = whole[piece], self.keys[piece], self.doc[piece]
+        self.ends = np.where(self.whole, self.ends[piece], self.starts + self.length)
+
     def hashes(self, chosen: np.ndarray) -> np.ndarray:
         """Hashes of the bytes of some pieces."""
         out = np.empty(len(chosen), np.uint64)
@@ -118,6 +136,11 @@ class Segment:
         return out
 
 
+def _codes(keys: np.ndarray, groups: int) -> np.ndarray:
+    """Each key's group and half of the key, which is all that its group knows of it."""
+    return (mixed(keys) % np.uint64(groups)) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
 def _by_group(keys: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
     """Groups of keys, and which of the ``keys`` belong to each."""
     group = (mixed(keys) % np.uint64(groups)).astype(np.int64)
@@ -257,6 +280,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     segments, name = _store(docs, id_col, text_col)
     size = segments.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
+    most = SORT_BYTES // (2 * length)  # a piece is shorter than two strings
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,23 +288,28 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 segment = Segment(row, length)
                 keys, _, of = distinct(segment.keys)
                 several = np.less(*_spread(of, segment.doc, len(keys)))
+                count = np.bincount(of, minlength=len(keys)).astype(np.uint32)
                 parts = list(_by_group(keys, groups))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([g for g, _ in parts], pa.int64()), pa.array([row["segment"]] * len(parts), pa.int64()),
-                     pa.array([_packed(keys[i].astype(np.uint32), several[i]) for _, i in parts], pa.binary())],
+                     pa.array([_packed(keys[i].astype(np.uint32), several[i], count[i]) for _, i in parts], pa.binary())],
                     names=["group", "segment", "keys"])
 
     def shared_keys(rows: pa.Table) -> pa.Table:
-        """Keys of more than one document, for each segment that has them.
+        """Keys of more than one document, for each segment that has them, and codes of the frequent ones.
 
         Half of a key is enough here: where two agree by chance, a few pieces more are compared.
         """
-        parts, several, _ = zip(*(_unpacked(x.as_buffer(), np.uint32, bool) for x in rows["keys"]), strict=True)
+        parts, several, count, _ = zip(*(_unpacked(x.as_buffer(), np.uint32, bool, np.uint32) for x in rows["keys"]), strict=True)
         keys, _, of = distinct(np.concatenate(parts))
+        frequent = (np.bincount(of, np.concatenate(count)) > most)[of]
+        group = np.uint64(rows["group"][0].as_py() << 32)
         shared = (np.bincount(of) + np.bincount(of, np.concatenate(several)) > 1)[of]
         ends = np.cumsum([len(p) for p in parts])
+        codes = [group | p[(shared & frequent)[e - len(p):e]].astype(np.uint64) for p, e in zip(parts, ends, strict=True)]
         return pa.table({"segment": rows["segment"],
-                         "answer": pa.array([_packed(p[shared[e - len(p):e]]) for p, e in zip(parts, ends, strict=True)], pa.binary())})
+                         "answer": pa.array([_packed(p[shared[e - len(p):e]]) for p, e in zip(parts, ends, strict=True)], pa.binary()),
+                         "frequent": pa.array([_packed(c) if len(c) else None for c in codes], pa.binary())})
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -289,6 +318,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 shared = np.sort(_joined(row["answers"] or (), np.uint32)[0])
                 if not len(shared):
                     continue
+                frequent = _joined(row["frequent"] or (), np.uint64)[0]
+                segment.split(frequent, groups)
                 keys = segment.keys.astype(np.uint32)
                 at = np.minimum(np.searchsorted(shared, keys), len(shared) - 1)
                 chosen = np.flatnonzero(shared[at] == keys)
@@ -296,12 +327,28 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 low, high = _spread(of, segment.ids[segment.doc[chosen]], len(hashes))
                 example = chosen[example]
                 starts, sizes = segment.starts[example], segment.ends[example] - segment.starts[example]
-                parts = list(_by_group(segment.keys[example], groups))
+                whole = segment.whole[example]
+                parts = list(_by_group(np.where(whole, segment.keys[example], hashes), groups))
+                pieces, strings = [i[whole[i]] for _, i in parts], [i[~whole[i]] for _, i in parts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([g for g, _ in parts], pa.int64()), pa.array([row["segment"]] * len(parts), pa.int64()),
                      pa.array([_packed(keys[example[i]], low[i], high[i], sizes[i].astype(np.uint32),
-                                       text=segment.data[ranges(starts[i], sizes[i])]) for _, i in parts], pa.binary())],
-                    names=["group", "segment", "pieces"])
+                                       text=segment.data[ranges(starts[i], sizes[i])]) for i in pieces], pa.binary()),
+                     pa.array([_packed(hashes[i], low[i], high[i]) if len(i) else None for i in strings], pa.binary()),
+                     # comes back with the answers, so that the segment is cut in the same way again
+                     pa.array([_packed(frequent) if len(frequent) and not n else None for n in range(len(parts))], pa.binary())],
+                    names=["group", "segment", "pieces", "strings", "frequent"])
+
+    def repeated_strings(rows: pa.Table) -> list[list[np.ndarray]]:
+        """For each segment its strings that begin in an earlier document than their last, as ``repeats_in`` gives repeats."""
+        parts = [_joined([x.as_buffer()] if x.is_valid else (), np.uint64, np.int64, np.int64) for x in rows["strings"]]
+        hashes, low, high, _ = (np.concatenate(x) for x in zip(*parts, strict=True))
+        unique, _, of = distinct(hashes)
+        since = _spread(of, low, len(unique))[0][of]
+        useful = since < high
+        edges = np.cumsum([0, *(len(p[0]) for p in parts)])
+        return [[hashes[a:b][u], np.zeros(u.sum(), np.uint32), np.full(u.sum(), length, np.uint32), since[a:b][u]]
+                for a, b in zip(edges[:-1], edges[1:], strict=True) for u in [useful[a:b]]]
 
     def repeats_in(rows: pa.Table) -> pa.Table:
         """Repeats in each segment's pieces: piece, start, length, and the first document that has the repeat."""
@@ -329,12 +376,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         edges = np.searchsorted(owner[asked], np.arange(len(counts) + 1))
         answer = hashes[asked], start[at].astype(np.uint32), long[at].astype(np.uint32), since[at]
         return pa.table({"segment": rows["segment"],
-                         "answer": pa.array([_packed(*(x[a:b] for x in answer)) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
+                         "answer": pa.array([_packed(*(np.concatenate((x[a:b], y)) for x, y in zip(answer, strings, strict=True)))
+                                             for a, b, strings in zip(edges[:-1], edges[1:], repeated_strings(rows), strict=True)], pa.binary()),
+                         "frequent": rows["frequent"]})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in _rows(batch):
                 segment = Segment(row, length)
+                segment.split(_joined(row["frequent"] or (), np.uint64)[0], groups)
                 known, begins, sizes, since, _ = _joined(row["answers"] or (), np.uint64, np.uint32, np.uint32, np.int64)
                 order = np.argsort(known, kind="stable")
                 known, begins, sizes, since = known[order], begins[order], sizes[order], since[order]
@@ -350,12 +400,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 yield _result(row["doc_ids"], segment, removed)
 
     def ask(found: DataFrame) -> DataFrame:
-        answers = found.groupBy("segment").agg(F.collect_list("answer").alias("answers"))
+        answers = found.groupBy("segment").agg(F.collect_list("answer").alias("answers"), F.collect_list("frequent").alias("frequent"))
         return segments.join(answers.hint("shuffle_hash"), "segment", "left")
 
-    answer = "segment long, answer binary"
+    answer = "segment long, answer binary, frequent binary"
     shared = segments.mapInArrow(keys_of, "group long, segment long, keys binary").groupBy("group").applyInArrow(shared_keys, answer)
-    pieces = ask(shared).mapInArrow(pieces_of, "group long, segment long, pieces binary")
+    pieces = ask(shared).mapInArrow(pieces_of, "group long, segment long, pieces binary, strings binary, frequent binary")
     found = materialize(pieces.groupBy("group").applyInArrow(repeats_in, answer), "repeats")
     return ask(found).mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 

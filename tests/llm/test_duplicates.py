@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 
 from ridgeline.llm import components, simhash, substrings
+from ridgeline.llm.textbytes import window_hashes
 
 
 def joined(ids, links):
@@ -85,6 +86,27 @@ def test_repeats_go_from_later_documents(spark):
         assert sorted(((r.doc_id, bytes(r.kept)) for r in found.collect()), key=str) == without_repeats(docs, length)
 
 
+def test_no_task_gets_all_pieces_of_a_frequent_key(spark, monkeypatch):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcdefghij") for _ in range(n))
+    letters = text(200_000)
+    start = int(window_hashes(np.frombuffer(letters.encode(), np.uint8), substrings.SHORT)[:-100].argmin())
+    passage = letters[start:start + 70]  # its beginning is the key of all strings that hold it
+    docs = [(i, text(50), text(50)) for i in range(15_000)]
+    sort = substrings._repeats_by_key
+
+    def watched(text, begins, sizes, keys, length):
+        assert np.bincount(np.unique(keys, return_inverse=True)[1], sizes).max(initial=0) <= 1 << 20
+        return sort(text, begins, sizes, keys, length)
+
+    monkeypatch.setattr(substrings, "_repeats_by_key", watched)
+    rows = spark.createDataFrame([(i, a + passage + b) for i, a, b in docs], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: bytes(r.kept).decode() for r in substrings.remove_repeats(rows).collect()}
+    # a neighbouring letter may also agree with an earlier document's
+    assert found.pop(0) == docs[0][1] + passage + docs[0][2]
+    assert all(80 <= len(found[i]) <= 100 and found[i][:40] == a[:40] and found[i][-40:] == b[-40:] for i, a, b in docs[1:])
+
+
 def test_maximal_repeats_have_all_occurrences():
     pieces = [b"xabcdefy", b"zabcdefw", b"qabcdq", b"none"]
     number, piece, start, length = substrings.repeats(pieces, 4)
