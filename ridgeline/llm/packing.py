@@ -1,6 +1,8 @@
 """Packing of documents into fixed windows of tokens that keep to a mixture of sources.
 
 Texts are encoded once and stored as shards: a few MB of documents with their ids.
+Documents come to the shards in the order of a hash, so that each shard holds all larger
+sources even where the table is stored by source.
 In a shard every source is a queue.  Deficit round-robin fills window after window:
 each source earns credit in proportion to its target share, the source with the most
 credit is served next, and what it is owed or owes is carried to the next window.  A
@@ -16,14 +18,20 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.llm.textbytes import row_slices
 from ridgeline.llm.tokenize import read_tokenizer
 from ridgeline.llm.tokens import encoded_slices
 from ridgeline.session import materialize
 
+#: Bytes of ids in a shard, about.
+SHARD_BYTES = 4 << 20
+
+ENCODED = "doc_id long, source string, count long, wide boolean, ids binary"
 SHARDS = "shard long, doc_ids array<long>, sources array<string>, counts array<long>, wide boolean, ids binary"
 PIECES = ("doc_id long, source string, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -31,24 +39,43 @@ PIECES = ("doc_id long, source string, start long, length long, ids_crc32 long,
 
 def token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str,
                  source_col: str) -> DataFrame:
-    """One row for each few MB of text: documents, sources, token counts and all ids."""
+    """One row for each few MB of ids: documents, sources, token counts and all ids."""
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 16
         for batch in batches:
             for rows, ids, counts in encoded_slices(definition.value, batch.column(1), end_id):
                 wide = bool(ids.max(initial=0) >> 16)
+                ids = ids.astype("<u4" if wide else "<u2")
+                ends = np.concatenate(([0], np.cumsum(counts))) * ids.itemsize
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[rows.start:rows.stop], batch.column(2)[rows.start:rows.stop], pa.array(counts, pa.int64()),
+                     pa.array(np.full(len(counts), wide)),
+                     pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])],
+                    names=["doc_id", "source", "count", "wide", "ids"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId() << 16
+        for batch in batches:
+            for rows in row_slices(pc.binary_length(batch.column(4)).to_numpy(), SHARD_BYTES):
+                doc_ids, sources, counts, wides, ids = (c[rows.start:rows.stop] for c in batch.columns)
+                wide = pc.any(wides).as_py()
+                if wide:
+                    ids = [np.frombuffer(i.as_buffer(), "<u4" if w.as_py() else "<u2").astype("<u4") for i, w in zip(ids, wides, strict=True)]
+                else:
+                    ids = [i.as_buffer() for i in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard]), pa.array([batch.column(0)[rows.start:rows.stop].to_pylist()], pa.list_(pa.int64())),
-                     pa.array([batch.column(2)[rows.start:rows.stop].to_pylist()], pa.list_(pa.string())),
-                     pa.array([counts], pa.list_(pa.int64())), pa.array([wide]),
-                     pa.array([ids.astype("<u4" if wide else "<u2").tobytes()], pa.binary())],
+                    [pa.array([shard]), pa.array([doc_ids.to_pylist()], pa.list_(pa.int64())),
+                     pa.array([sources.to_pylist()], pa.list_(pa.string())), pa.array([counts.to_pylist()], pa.list_(pa.int64())),
+                     pa.array([wide]), pa.array([b"".join(ids)], pa.binary())],
                     names=["shard", "doc_ids", "sources", "counts", "wide", "ids"])
                 shard += 1
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"),
-                       F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source")).mapInArrow(encode, SHARDS)
+    encoded = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"),
+                          F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source")).mapInArrow(encode, ENCODED)
+    # the ids count too, as many rows may lack a document id
+    return (encoded.withColumn("place", F.xxhash64("doc_id", "ids")).repartition("place").sortWithinPartitions("place")
+            .drop("place").mapInArrow(gather, SHARDS))
 
 
 def opening_credit(shards: DataFrame, mixture: Mapping[str, float] | None) -> DataFrame:

@@ -68,6 +68,17 @@ def test_packing_loses_nothing_and_keeps_the_mixture(spark):
     assert abs(share - tokens_of["s1"] / total) < 0.1
 
 
+def test_windows_mix_the_sources_of_a_table_stored_by_source(spark):
+    rows = [(i, f"word {i} " * 20, f"s{i // 300}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartitionByRange(3, "source").sortWithinPartitions("source")
+    windows = defaultdict(lambda: defaultdict(int))
+    for p in packing.pack(docs, path(FILES[0]), window=1024, least=16).collect():
+        windows[p.sequence_id][p.source] += p.length
+    full = [w for w in windows.values() if sum(w.values()) == 1024]
+    assert len(full) > 20
+    assert sum(min(w[f"s{i}"] for i in range(3)) > 200 for w in full) > 0.8 * len(full)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert packing.pack(docs, path(FILES[0])).count() == 0
