@@ -162,10 +162,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
 
     Labels other than 0 and 1, and labelled texts that are null, are ignored.  The fit
     runs in one task, as its sample is bounded; only the model reaches the driver.
+    Probabilities hold for the classes' shares among all labels, not in the sample.
     """
     labels = labels.select(id_col, F.col(label).alias("toxic")).where(f"toxic in (0, 1) and {id_col} is not null")
     counts = dict(labels.groupBy("toxic").count().collect())
-    share = F.when(F.col("toxic") == 1, per_class / max(counts.get(1, 0), 1)).otherwise(per_class / max(counts.get(0, 0), 1))
+    clean_share, toxic_share = (min(1.0, per_class / max(counts.get(c, 0), 1)) for c in (0, 1))
+    share = F.when(F.col("toxic") == 1, toxic_share).otherwise(clean_share)
     chosen = labels.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20))  # so few that they may be broadcast
     sample = (docs.select(id_col, F.col(text_col).cast("string").alias("text")).where("text is not null")
               .join(F.broadcast(chosen), id_col).select("text", F.col("toxic").cast("int")))
@@ -178,7 +180,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
     found = sample.repartition(1).mapInArrow(learn, "weights binary, slope double, offset double, wordless double").first()
     if found is None:
         return fit(pa.array([], pa.string()), np.zeros(0, bool))
-    return ToxicityModel(np.frombuffer(found.weights, np.float32), found.slope, found.offset, found.wordless)
+    return ToxicityModel(np.frombuffer(found.weights, np.float32), found.slope,
+                         found.offset - float(np.log(toxic_share / clean_share)), found.wordless)
 
 
 def toxicity(text: Column, model: ToxicityModel, spark) -> Column:

@@ -72,3 +72,12 @@ def test_toxicity_of_unseen_texts(spark):
     odd = model.probability(model.worst(toxicity.words_of(pa.array(["", None, "?"]))))
     assert (odd < 0.3).all()
     assert toxicity.train(docs.limit(0), labels.limit(0)).probability(model.worst(toxicity.words_of(pa.array(["a"]))))[0] < 0.3
+
+
+def test_toxicity_is_as_probable_as_among_all_labels(spark):
+    # every toxic text and nine times as many clean ones hold the same word
+    rows = [(i, prose("en", 12) + " scoundrel" * (i < 2000) + " " + prose("en", 12), int(i < 200)) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), per_class=200)
+    p = model.probability(model.worst(toxicity.words_of(pa.array([text for _, text, _ in rows[:2000]]))))
+    assert 0.03 < p.mean() < 0.25 and (p < 0.3).mean() > 0.95
