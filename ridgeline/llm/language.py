@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.textbytes import row_slices
+from ridgeline.session import materialize
 
 ORDER = 4
 SPACE = 32
 STEP_CHARS = 1 << 20
-#: Labelled texts that set the scale of scores and the limits for rejection; not used for counts.
-CALIBRATION_TEXTS = 4000
+#: One labelled text in so many sets the scale of scores and the limits for rejection, and is not counted.
+ASIDE = 50
 #: A text is rejected from so many times the deviation that any calibration text showed.
 SLACK = 1.5
 
@@ -137,7 +138,7 @@ class LanguageModel:
 
     def deviation(self, entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How much worse than usual a text fits each language; short texts may deviate more."""
-        return (entropies - self.usual) * np.sqrt(np.minimum(lengths, 400))[:, None]
+        return (entropies - self.usual) * _weight(lengths)[:, None]
 
 
 def count_sequences(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
@@ -156,20 +157,21 @@ def count_sequences(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
             .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-          calibration_texts: int = CALIBRATION_TEXTS) -> LanguageModel:
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Models of all labelled languages, from every text that has both text and label.
 
     The driver gets the distinct sequences of each language, whose number depends on
-    its spelling and hardly on the corpus.  About one text in fifty, and
-    ``calibration_texts`` at most, is set aside for calibration.  Without labelled texts
-    the model knows no language.
+    its spelling and hardly on the corpus.  About one text in fifty, and at least one of
+    each language, is set aside for calibration.  Without labelled texts the model knows
+    no language.
     """
-    docs = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    aside = F.pmod(F.xxhash64(text_col), F.lit(50)) == 0
-    counted = count_sequences(docs.where(~aside), text_col, lang_col).toPandas()
-    if counted.empty:
-        counted = count_sequences(docs, text_col, lang_col).toPandas()
+    docs = (docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
+            .where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text")))
+    # a language's least hash is always set aside and its greatest always counted; a language of one text uses it for both
+    ends = docs.groupBy("lang").agg(F.min("hash").alias("least"), F.max("hash").alias("greatest"))
+    docs = docs.join(F.broadcast(ends), "lang")
+    aside = (F.pmod("hash", F.lit(ASIDE)) == 0) | (F.col("hash") == F.col("least"))
+    counted = count_sequences(docs.where(~aside | (F.col("hash") == F.col("greatest"))), "text", "lang").toPandas()
     if counted.empty:
         return LanguageModel([], [], np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
     counted["gram"] = counted["gram"].to_numpy(np.int64).view(np.uint64)
@@ -180,20 +182,38 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
         models.append(KneserNey(part["gram"].to_numpy(), part["n"].to_numpy(), letters))
     keys = np.unique(counted["gram"].to_numpy())
     model = LanguageModel(languages, models, keys, np.stack([m.log_probability(keys) for m in models], axis=1).astype(np.float32))
-    sample = docs.where(aside).select(F.col(text_col).cast("string"), F.col(lang_col).cast("string")).limit(calibration_texts).collect()
-    sample = [r for r in sample if r[1] in languages] or [("", languages[0])]
-    entropies, lengths = model.entropies([r[0] for r in sample])
-    truth = np.array([languages.index(r[1]) for r in sample])
-    rows = np.arange(len(truth))
-    own = entropies[rows, truth]
-    everyone = np.median(own)
-    model.usual = np.array([np.median(own[truth == i]) if (truth == i).any() else everyone for i in range(len(languages))])
-    deviation = model.deviation(entropies, lengths)[rows, truth]
-    model.limit = np.full(len(languages), SLACK * max(float(deviation.max()), 10.0))
+    calibrate(model, docs.where(aside).select("text", "lang"))
+    return model
+
+
+def calibrate(model: LanguageModel, texts: DataFrame) -> None:
+    """Set each language's usual entropy, the limit for rejection and the sharpness of scores from labelled texts."""
+    sent = texts.sparkSession.sparkContext.broadcast(model)
     scales = np.geomspace(0.05, 4, 12)
-    losses = [-np.log(np.maximum(_shares(entropies, lengths, s)[rows, truth], 1e-9)).mean() for s in scales]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {lang: i for i, lang in enumerate(sent.value.languages)}
+        for batch in batches:
+            entropies, lengths = sent.value.entropies(batch.column(0).to_pylist())
+            truth = np.array([number[lang] for lang in batch.column(1).to_pylist()], np.int64)
+            rows = np.arange(len(truth))
+            losses = np.stack([-np.log(np.maximum(_shares(entropies, lengths, s)[rows, truth], 1e-9)) for s in scales], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(truth), pa.array(entropies[rows, truth]), pa.array(_weight(lengths)),
+                                              pa.array(list(losses), pa.list_(pa.float64()))], names=["lang", "entropy", "weight", "losses"])
+
+    fits = materialize(texts.mapInArrow(measure, "lang long, entropy double, weight double, losses array<double>"), "language_fits")
+    sent.unpersist()
+    usual = fits.groupBy("lang").agg(F.percentile_approx("entropy", 0.5).alias("usual"))
+    model.usual = np.array([r.usual for r in usual.orderBy("lang").collect()])
+    largest, *losses = fits.join(F.broadcast(usual), "lang").agg(
+        F.max((F.col("entropy") - F.col("usual")) * F.col("weight")), *(F.avg(F.col("losses")[i]) for i in range(len(scales)))).first()
+    model.limit = np.full(len(model.languages), SLACK * max(largest, 10.0))
     model.sharpness = float(scales[int(np.argmin(losses))])
-    return model
+
+
+def _weight(lengths: np.ndarray) -> np.ndarray:
+    """What a text's deviation counts for."""
+    return np.sqrt(np.minimum(lengths, 400))
 
 
 def _shares(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from ridgeline.llm import language, secrets, toxicity
 
@@ -35,6 +36,18 @@ def test_language_of_unseen_texts(spark):
     assert strange.select(language.identify(strange.text, model, spark)["rejected"]).first()[0]
 
 
+def test_rare_language_with_many_characters_is_not_rejected(spark):
+    signs = [chr(0x4E00 + i) for i in range(1500)]
+    text = lambda: "".join(RNG.choice(signs) for _ in range(300))
+    many = spark.createDataFrame([(prose(lang), lang) for lang in SYLLABLES for _ in range(150)], "text string, lang string")
+    rare = spark.createDataFrame([(text(), "zh") for _ in range(40)], "text string, lang string").where("pmod(xxhash64(text), 50) <> 0")
+    single = spark.createDataFrame([("ωμέγα και άλφα " * 9, "el")], "text string, lang string")
+    model = language.train(many.union(rare).union(single))
+    found = spark.createDataFrame([(text(), "zh") for _ in range(20)], "text string, lang string").union(single)
+    found = found.select("lang", language.identify(found.text, model, spark).alias("f")).select(F.col("lang").alias("truth"), "f.*").collect()
+    assert all(r.truth == r.lang and not r.rejected for r in found)
+
+
 def test_language_without_labels(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     found = docs.select(language.identify(docs.text, language.train(docs), spark).alias("f")).select("f.*").first()
