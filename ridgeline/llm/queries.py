@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import (decontamination, language, packing, secrets, simhash, substrings, tokens, topk,
+from ridgeline.llm import (decontamination, importance, language, packing, secrets, simhash, substrings, tokens, topk,
                            toxicity, urls)
 from ridgeline.session import fresh_path, read_table
 
@@ -97,3 +97,8 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents cut and packed into sequences of 2048 tokens that keep the sources' mixture."""
     return packing.pack(read_table(spark, folder, "documents"), word_tokenizer(), ids=False)
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn so that their words resemble those of the benchmark."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
