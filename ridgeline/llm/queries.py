@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import (decontamination, importance, language, packing, secrets, simhash, substrings, tokens, topk,
-                           toxicity, urls)
+from ridgeline.llm import (decontamination, embeddings, importance, language, packing, secrets, simhash, substrings, tokens,
+                           topk, toxicity, urls)
 from ridgeline.session import fresh_path, read_table
 
 #: Host, beginning of the path, verdict.
@@ -102,3 +102,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the longer documents, drawn so that their words resemble those of the benchmark."""
     return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links to others of its label with a cosine of 0.93 or more, and its group."""
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
