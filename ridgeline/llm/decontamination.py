@@ -44,7 +44,7 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Segments of postings of every word of every text; a null text has no words."""
+    """Segments of postings of every word of every text, written to the work folder; a null text has no words."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 24
         for batch in batches:
@@ -64,7 +64,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     names=["segment", "doc_ids", "n_words", "terms", "counts", "positions"])
                 segment += 1
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(index, INDEX)
+    # stored, because segments are numbered by the task that makes them
+    return materialize(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(index, INDEX), "postings")
 
 
 class Segment:
@@ -192,7 +193,11 @@ def search_index(index: DataFrame, benchmark: DataFrame, words: int = 13, within
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 13, one_in: int = 20) -> DataFrame:
-    """``search_index`` over ``docs``, with ``contaminated``: benchmark windows hit one in ``one_in`` words or more."""
-    found = search_index(materialize(build_index(docs), "postings"), benchmark, words)
+    """``search_index`` over ``docs``, with ``contaminated``: benchmark windows hit one in ``one_in`` words or more.
+
+    Rows that repeat an id are judged separately.  Without documents there are no rows;
+    without benchmark items nothing is contaminated.
+    """
+    found = search_index(build_index(docs), benchmark, words)
     hit = F.size("hits")
     return found.withColumn("contaminated", (hit > 0) & (hit.cast("long") * one_in >= F.col("n_words")))

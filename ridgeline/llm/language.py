@@ -24,8 +24,9 @@ SPACE = 32
 STEP_CHARS = 1 << 20
 #: One labelled text in so many sets the scale of scores and the limits for rejection, and is not counted.
 ASIDE = 50
-#: A text is rejected from so many times the deviation that any calibration text showed.
-SLACK = 1.5
+#: A text is rejected from so many times the deviation that one calibration text of its language in 20 exceeds, and
+#: never below the least limit.  Wrong labels move the limit only if they are more than that.
+SLACK, LEAST_LIMIT = 6.0, 20.0
 
 _letters: list[np.ndarray] = []
 
@@ -148,7 +149,7 @@ def count_sequences(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
             langs = np.array(batch.column(1).to_pylist(), object)
             for lang in sorted(set(langs)):
                 texts = batch.column(0).filter(pa.array(langs == lang)).to_pylist()
-                for rows in row_slices(np.array([len(t) for t in texts]), 8 * STEP_CHARS):
+                for rows in row_slices(np.array([len(t) for t in texts]), STEP_CHARS):
                     grams, n = np.unique(sequences(texts[rows])[0], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(n)],
                                                      names=["lang", "gram", "n"])
@@ -205,9 +206,10 @@ def calibrate(model: LanguageModel, texts: DataFrame) -> None:
     sent.unpersist()
     usual = fits.groupBy("lang").agg(F.percentile_approx("entropy", 0.5).alias("usual"))
     model.usual = np.array([r.usual for r in usual.orderBy("lang").collect()])
-    largest, *losses = fits.join(F.broadcast(usual), "lang").agg(
-        F.max((F.col("entropy") - F.col("usual")) * F.col("weight")), *(F.avg(F.col("losses")[i]) for i in range(len(scales)))).first()
-    model.limit = np.full(len(model.languages), SLACK * max(largest, 10.0))
+    deviation = (F.col("entropy") - F.col("usual")) * F.col("weight")
+    high = fits.join(F.broadcast(usual), "lang").groupBy("lang").agg(F.percentile_approx(deviation, 0.95).alias("high"))
+    model.limit = np.array([max(SLACK * r.high, LEAST_LIMIT) for r in high.orderBy("lang").collect()])
+    losses = fits.agg(*(F.avg(F.col("losses")[i]) for i in range(len(scales)))).first()
     model.sharpness = float(scales[int(np.argmin(losses))])
 
 

@@ -32,16 +32,20 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 _CODES = 128
 
 
-def pattern_spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, number of the kind, end) of all pattern matches that are long enough, in order."""
-    return sorted((m.start(), kind, m.end()) for kind, (pattern, group, least) in enumerate(PATTERNS.values())
+def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
+    """(start, number of the kind, end, secret value) of all pattern matches that are long enough, in order."""
+    return sorted((m.start(), kind, m.end(), m[group]) for kind, (pattern, group, least) in enumerate(PATTERNS.values())
                   for m in pattern.finditer(text) if len(m[group]) >= least)
 
 
-def other_strings(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Long strings that touch no span in ``taken``."""
+def other_strings(text: str, taken: list[tuple[int, int, int, str]]) -> Iterator[tuple[int, int]]:
+    """Long strings that touch no span in ``taken``, which is in order."""
+    at = reach = 0
     for m in STRING.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in taken):
+        while at < len(taken) and taken[at][0] < m.end():
+            reach = max(reach, taken[at][2])
+            at += 1
+        if reach <= m.start():
             yield m.span()
 
 
@@ -64,7 +68,7 @@ def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
             found: tuple[list[str], list[str]] = [], []
             for text in batch.column(0).to_pylist():
                 taken = pattern_spans(text or "")
-                found[1].extend(re.split(r"[\"'\x20:=]", text[start:end])[-1] for start, _, end in taken)
+                found[1].extend(value for *_, value in taken)
                 found[0].extend(text[a:b] for a, b in other_strings(text or "", taken))
             seen += [transitions(x) for x in found]
         random, pair = np.nonzero(seen)
@@ -101,8 +105,9 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, margin: float = MARGIN, te
     def scan(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
-            found = pattern_spans(text or "")
-            for start, end in list(other_strings(text or "", found)):
+            taken = pattern_spans(text or "")
+            found = [span[:3] for span in taken]
+            for start, end in other_strings(text or "", taken):
                 codes = np.frombuffer(b"\0" + text[start:end].encode(), np.uint8).astype(np.int64)
                 if sent.value[codes[:-1] * _CODES + codes[1:]].sum() > margin:
                     found.append((start, len(PATTERNS), end))

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 CANDIDATES, QUERIES = 8192, 4096
 #: Queries bounded at once, and the parts of the lists after which bounds are compared.
 AT_ONCE, DEPTHS = 256, (0.25, 0.5, 0.75, 0.9, 1.0)
-#: Components beyond this size would make sums of products inexact.
-LARGEST = 1 << 20
+#: Components beyond this size, and scores beyond a long, count as that.
+LARGEST, LONG = 1 << 62, (1 << 63) - 1
 
 
 def _padded(flat: np.ndarray, dims: int) -> np.ndarray:
@@ -35,6 +35,12 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
     n, dims = vectors.shape
     bound = int(abs(queries).max(initial=0)) * int(abs(vectors).max(initial=0)) * max(dims, 1)
     kind = np.float32 if bound < 1 << 24 else np.float64
+    # how far rounding may move the bounds of large vectors
+    rounding = (abs(queries).sum(axis=1, dtype=float), abs(vectors).max(axis=1, initial=0) * dims * 2.0 ** -50) if bound >= 1 << 53 else None
+    if bound >= 1 << 63:
+        queries_exact, vectors_exact = queries.astype(object), vectors.astype(object)
+    else:
+        queries_exact, vectors_exact = queries, vectors
     lists, exact = np.sort(vectors, axis=0).astype(kind), vectors.astype(kind)
     plus, minus = np.maximum(queries, 0).astype(kind), np.minimum(queries, 0).astype(kind)
     waiting = np.arange(len(queries))
@@ -49,13 +55,16 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
             own = query_ids[part, None] == ids
             lower = plus[part] @ lower_of[0] + minus[part] @ lower_of[1]
             upper = plus[part] @ upper_of[0] + minus[part] @ upper_of[1]
+            if rounding:
+                slack = np.outer(rounding[0][part], rounding[1])
+                lower, upper = lower - slack, upper + slack
             lower[own] = upper[own] = -np.inf
             worst = np.partition(lower, n - k, axis=1)[:, n - k] if n > k else np.full(len(part), -np.inf)
             able = (upper >= worst[:, None]) & ~own
             few = able.sum(axis=1) <= 8 * k
             for q in np.flatnonzero(few | (read == n)):
                 left = np.flatnonzero(able[q])
-                yield int(part[q]), left, vectors[left] @ queries[part[q]]
+                yield int(part[q]), left, np.clip(vectors_exact[left] @ queries_exact[part[q]], -LONG, LONG).astype(np.int64)
             later.append(part[~(few | (read == n))])
         waiting = np.concatenate(later) if later else waiting[:0]
         if not len(waiting):
@@ -71,7 +80,7 @@ def _blocks(rows: DataFrame, most: int) -> DataFrame:
             table = pa.Table.from_batches(held).combine_chunks()
             vectors = table.column(1).combine_chunks()
             lengths = vectors.value_lengths().to_numpy()
-            flat = np.zeros((len(lengths), int(lengths.max(initial=0))), np.int32)
+            flat = np.zeros((len(lengths), int(lengths.max(initial=0))), np.int64)
             flat[np.arange(flat.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
             return pa.RecordBatch.from_arrays(
                 [pa.array([table.column(0).to_numpy()], pa.list_(pa.int64())), pa.array([flat.shape[1]], pa.int32()),
@@ -90,10 +99,10 @@ def _blocks(rows: DataFrame, most: int) -> DataFrame:
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """Components times ``scale``, rounded down; null if a component is null, not finite or too large."""
-    ints = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    fits = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < LARGEST))
-    return F.when(fits, ints.cast("array<int>"))
+    """Components times ``scale``, rounded down; null if a component is null or not finite."""
+    ints = F.transform(vector, lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)))
+    fits = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(fits, ints.cast("array<long>"))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id_col: str = "vec_id",
@@ -101,8 +110,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
     """For each query its k vectors of highest integer inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A query doesn't find itself; ties go to the smaller id.  Vectors that are null or
-    hold a null, non-finite or very large component, and rows without an id, take no
-    part.  A shorter vector counts as if filled up with zeros.  Of rows that repeat an
+    hold a null or non-finite component, and rows without an id, take no part.  A shorter vector counts as if filled up with zeros.  Of rows that repeat an
     id the one with the smallest vector counts.
 
     Queries and candidates meet in blocks: each candidate block is sent once for every
@@ -133,7 +141,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
                 dims = max(width.as_py(), int(lengths.max(initial=0)))
                 queries = np.zeros((len(lengths), dims), np.int64)
                 queries[np.arange(dims) < lengths[:, None]] = wanted.flatten().to_numpy()
-                vectors = np.frombuffer(flat.as_buffer(), np.int32).reshape(len(ids), -1).astype(np.int64)
+                vectors = np.frombuffer(flat.as_buffer(), np.int64).reshape(len(ids), -1)
                 out = [(np.full(min(k, len(left)), query_ids[q]), ids[left[best]], scores[best])
                        for q, left, scores in best_scores(queries, query_ids, _padded(vectors, dims), ids, k)
                        for best in [np.lexsort((ids[left], -scores))[:k]]]

@@ -10,7 +10,7 @@ them and goes on with those that the model itself finds most toxic.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from ridgeline.llm.textbytes import (distinct, ranges, row_slices, running_hash,
 
 #: Labelled texts of each class that the classifier is fitted on, at most (about).
 TEXTS_PER_CLASS = 3000
+#: Labelled texts that tell how probable a score makes a toxic text, at most (about); a quarter of all if there are fewer.
+CALIBRATION_TEXTS = 20_000
 SIZES = (3, 4, 5)
 PASSAGE = 3
 DIMS, BUCKETS = 12, 1 << 17
@@ -104,7 +106,6 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, seed: int = 11) ->
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     last = np.repeat(words.first[1:], np.diff(words.first))
     label = toxic[text].astype(np.int64)
-    held = np.arange(len(texts)) % 4 == 3  # sets how probable the worst passage makes a toxic text
     vectors = random.normal(0, 1 / DIMS, (BUCKETS, DIMS)).astype(np.float32)
     softmax = random.normal(0, 0.1, (DIMS, 2)).astype(np.float32)
     model = ToxicityModel(np.zeros(BUCKETS, np.float32), 1.0, 0.0)
@@ -114,12 +115,12 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, seed: int = 11) ->
 
     def chosen(turn: int) -> np.ndarray:
         """First words of the passages to learn from: spread ones, and later each text's worst."""
-        spread = [random.permutation(np.flatnonzero((label == c) & ~held[text]))[:60_000 if turn == 0 else 20_000 * (1 - c)] for c in (0, 1)]
+        spread = [random.permutation(np.flatnonzero(label == c))[:60_000 if turn == 0 else 20_000 * (1 - c)] for c in (0, 1)]
         if turn == 0:
             return np.concatenate(spread)
         score = model.passages(words)
         order = np.lexsort((-score, text))
-        return np.concatenate([*spread, order[words.first[:-1][(np.diff(words.first) > 0) & ~held]]])
+        return np.concatenate([*spread, order[words.first[:-1][np.diff(words.first) > 0]]])
 
     for turn in range(rounds):
         begins = chosen(turn)
@@ -145,32 +146,52 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, seed: int = 11) ->
                 np.add.at(vectors, grams, -0.5 * back)
         model.weights = vectors @ (softmax[:, 1] - softmax[:, 0])
     model.wordless = float(np.median(model.worst(words)[~toxic]))
-    worst, toxic = model.worst(words)[held], toxic[held]
-    # the probability that the worst passage gives: logistic regression by Newton's method
-    x = np.stack([worst, np.ones(len(worst))], axis=1)
-    beta = np.zeros(2)
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        beta += np.linalg.solve((x.T * (p * (1 - p) + 1e-4)) @ x + 1e-3 * np.eye(2), x.T @ (toxic - p) - 1e-3 * beta)
-    model.slope, model.offset = map(float, beta)
     return model
 
 
+def calibrate(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
+    """Set how probable the worst passage makes a toxic text, from labelled texts that the model hasn't seen.
+
+    Workers count texts by label and rounded log-odds; the driver fits a logistic regression to the counts.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = np.round(np.clip(sent.value.worst(words_of(batch["text"])), -50, 50) * 20).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(step), batch["toxic"]], names=["step", "toxic"])
+
+    found = texts.select("text", "toxic").mapInArrow(count, "step long, toxic int").groupBy("step", "toxic").count().toPandas()
+    if not len(found):
+        return replace(model, slope=0.0, offset=-4.6)
+    x = np.stack([found["step"] / 20, np.ones(len(found))], axis=1)
+    n, toxic, beta = found["count"].to_numpy(), found["toxic"].to_numpy(), np.zeros(2)
+    for _ in range(25):  # Newton's method
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+        beta += np.linalg.solve((x.T * n * (p * (1 - p) + 1e-4)) @ x + 1e-3 * np.eye(2), x.T @ (n * (toxic - p)) - 1e-3 * beta)
+    return replace(model, slope=float(beta[0]), offset=float(beta[1]))
+
+
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
           per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
     """Fit on about ``per_class`` labelled texts of each class at most, chosen by a hash of the id.
 
     Labels other than 0 and 1, and labelled texts that are null, are ignored.  The fit
     runs in one task, as its sample is bounded; only the model reaches the driver.
-    Probabilities hold for the classes' shares among all labels, not in the sample.
+    Other labelled texts, in their true mixture, turn its scores into probabilities.
     """
     labels = labels.select(id_col, F.col(label).alias("toxic")).where(f"toxic in (0, 1) and {id_col} is not null")
     counts = dict(labels.groupBy("toxic").count().collect())
-    clean_share, toxic_share = (min(1.0, per_class / max(counts.get(c, 0), 1)) for c in (0, 1))
+    aside = min(0.25, CALIBRATION_TEXTS / max(sum(counts.values()), 1))
+    clean_share, toxic_share = (min(1.0 - aside, per_class / max(counts.get(c, 0), 1)) for c in (0, 1))
     share = F.when(F.col("toxic") == 1, toxic_share).otherwise(clean_share)
-    chosen = labels.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20))  # so few that they may be broadcast
-    sample = (docs.select(id_col, F.col(text_col).cast("string").alias("text")).where("text is not null")
-              .join(F.broadcast(chosen), id_col).select("text", F.col("toxic").cast("int")))
+    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / (1 << 20)
+    texts = docs.select(id_col, F.col(text_col).cast("string").alias("text")).where("text is not null")
+
+    def labelled(chosen: Column) -> DataFrame:  # so few that their labels may be broadcast
+        return texts.join(F.broadcast(labels.where(chosen)), id_col).select("text", F.col("toxic").cast("int"))
+
+    sample = labelled(place < share)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, SAMPLE).sort_by([("text", "ascending"), ("toxic", "ascending")])
@@ -180,8 +201,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
     found = sample.repartition(1).mapInArrow(learn, "weights binary, slope double, offset double, wordless double").first()
     if found is None:
         return fit(pa.array([], pa.string()), np.zeros(0, bool))
-    return ToxicityModel(np.frombuffer(found.weights, np.float32), found.slope,
-                         found.offset - float(np.log(toxic_share / clean_share)), found.wordless)
+    model = ToxicityModel(np.frombuffer(found.weights, np.float32), found.slope, found.offset, found.wordless)
+    return calibrate(model, labelled(place >= 1 - aside)) if model.slope else model
 
 
 def toxicity(text: Column, model: ToxicityModel, spark) -> Column:

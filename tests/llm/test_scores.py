@@ -1,16 +1,23 @@
 """Secrets, languages and toxicity on held-out texts that the tests make up."""
 
 import random
+import time
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.llm import language, secrets, toxicity
 
-RNG = random.Random(4)
+RNG = random.Random()
 SYLLABLES = {"en": "the ing and er on th re".split(), "fr": "eau que les ai ou é tion".split(), "de": "sch ung der ei ü ch ge".split()}
 
 
+@pytest.fixture(autouse=True)
+def same_texts_in_any_order():
+    RNG.seed(4)
+
+
 def prose(lang, n=40):
     return " ".join("".join(RNG.choice(SYLLABLES[lang]) for _ in range(RNG.randrange(1, 4))) for _ in range(n))
 
@@ -36,6 +43,13 @@ def test_language_of_unseen_texts(spark):
     assert strange.select(language.identify(strange.text, model, spark)["rejected"]).first()[0]
 
 
+def test_wrong_labels_leave_foreign_texts_rejected(spark):
+    rows = [(prose(lang), lang) for lang in SYLLABLES for _ in range(400)] + [("зъщ жюф хцч " * 40 + str(i), "en") for i in range(10)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    foreign = spark.createDataFrame([("пфы эйя ьъю " * 40,)], "text string")
+    assert foreign.select(language.identify(foreign.text, model, spark)["rejected"]).first()[0]
+
+
 def test_rare_language_with_many_characters_is_not_rejected(spark):
     signs = [chr(0x4E00 + i) for i in range(1500)]
     text = lambda: "".join(RNG.choice(signs) for _ in range(300))
@@ -69,6 +83,15 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert [r.text for r in clean[:4]] == ["é [SECRET] ünd thereandingoner.andtheringer", "[SECRET]' api_key:short", None, ""]
 
 
+def test_long_text_with_many_hashes_takes_linear_time():
+    text = " ".join(f"{RNG.getrandbits(160):040x} thereandingoneronthe" for _ in range(20_000))  # made up
+    started = time.process_time()
+    taken = secrets.pattern_spans(text)
+    assert len(taken) == len(list(secrets.other_strings(text, taken))) == 20_000
+    assert time.process_time() - started < 5
+    assert [v for *_, v in secrets.pattern_spans("token=QWxhZGRpbjpvcGVu==")] == ["QWxhZGRpbjpvcGVu=="]
+
+
 def test_toxicity_of_unseen_texts(spark):
     insults = ["scoundrel", "blockhead", "nincompoop"]
     def text(toxic):

@@ -82,6 +82,17 @@ def test_top_k_is_exact_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_top_k_keeps_large_components(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, (v * 10.0 ** (i % 3 * (i % 7 == 0))).tolist()) for i, v in enumerate(rng.normal(0, 2000, (300, 5)))]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    ints = [[int(np.floor(x * 256)) for x in v] for _, v in rows]
+    score = lambda a, b: sum(x * y for x, y in zip(ints[a], ints[b], strict=True))
+    expected = [(q, k + 1, i, score(q, i)) for q in range(0, 300, 50)
+                for k, i in enumerate(sorted((i for i in range(300) if i != q), key=lambda i: (-score(q, i), i))[:5])]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_longest_rule_decides(spark):
     listed = [("com", "/", "allow"), ("shop.com", "/a", "block"), ("net", "", "block"), ("net", None, "allow"), (None, "/", "block")]
     pages = [(1, "HTTP://Www.Shop.COM/abc?x#y"), (2, "http://shop.com/b"), (3, "http://myshop.com/abc"), (4, "//no.net"), (5, None),
