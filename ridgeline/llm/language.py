@@ -9,11 +9,13 @@ texts do are rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.textbytes import row_slices
@@ -21,7 +23,8 @@ from ridgeline.session import materialize
 
 ORDER = 4
 SPACE = 32
-STEP_CHARS = 1 << 20
+#: Characters that are counted, and that are scored, at once.
+COUNT_CHARS, SCORE_CHARS = 1 << 20, 1 << 18
 #: One labelled text in so many sets the scale of scores and the limits for rejection, and is not counted.
 ASIDE = 50
 #: A text is rejected from so many times the deviation that one calibration text of its language in 20 exceeds, and
@@ -94,6 +97,12 @@ class KneserNey:
             self.grams.append((keys, np.log(np.maximum(n - discount, 0) / total[of] + backoff[of] * lower)))
             self.contexts.append((context, np.log(backoff)))
 
+    def unseen(self) -> KneserNey:
+        """The part that sequences need which no language has."""
+        out = copy(self)
+        out.grams = [*self.grams[:-1], (np.zeros(0, np.uint64), np.zeros(0))]
+        return out
+
     def log_probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Log-probability of each sequence's last character after the ones before it."""
         if not order:
@@ -122,11 +131,15 @@ class LanguageModel:
     usual: np.ndarray | None = None
     limit: np.ndarray | None = None
 
+    def sent(self, spark: SparkSession) -> Broadcast:
+        """The model for the workers, without what ``keys`` and ``logs`` hold already."""
+        return spark.sparkContext.broadcast(replace(self, models=[m.unseen() for m in self.models]))
+
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character under each language (rows: texts), and the number of characters."""
         out, lengths = [np.zeros((0, len(self.languages)))], [np.zeros(0, np.int64)]
         sizes = np.fromiter((len(t or "") + 2 for t in texts), np.int64, len(texts))
-        for rows in row_slices(sizes, STEP_CHARS):
+        for rows in row_slices(sizes, SCORE_CHARS):
             codes, first = sequences(texts[rows])
             at, there = _found(self.keys, codes)
             logs = self.logs[at]
@@ -149,7 +162,7 @@ def count_sequences(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
             langs = np.array(batch.column(1).to_pylist(), object)
             for lang in sorted(set(langs)):
                 texts = batch.column(0).filter(pa.array(langs == lang)).to_pylist()
-                for rows in row_slices(np.array([len(t) for t in texts]), STEP_CHARS):
+                for rows in row_slices(np.array([len(t) for t in texts]), COUNT_CHARS):
                     grams, n = np.unique(sequences(texts[rows])[0], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(n)],
                                                      names=["lang", "gram", "n"])
@@ -189,7 +202,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
 
 def calibrate(model: LanguageModel, texts: DataFrame) -> None:
     """Set each language's usual entropy, the limit for rejection and the sharpness of scores from labelled texts."""
-    sent = texts.sparkSession.sparkContext.broadcast(model)
+    sent = model.sent(texts.sparkSession)
     scales = np.geomspace(0.05, 4, 12)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +245,7 @@ def identify(text: Column, model: LanguageModel, spark) -> Column:
     rejected.  Ties go to the language that comes first in the alphabet.  A model that
     knows no language calls every text ``und`` and rejects only those without letters.
     """
-    sent = spark.sparkContext.broadcast(model)
+    sent = model.sent(spark)
 
     @F.arrow_udf("struct<lang:string,score:double,rejected:boolean>")
     def judge(texts: pa.Array) -> pa.Array:
