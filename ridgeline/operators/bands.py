@@ -92,7 +92,7 @@ def _with_frame_key(df: DataFrame, partition: list[str]) -> DataFrame:
     rows numbered c - N + 1 .. c, whatever invalid rows lie between them.
     """
     order = Window.partitionBy(*partition).orderBy(
-        F.asc_nulls_first("timeissued"), F.asc("rowkey")).rowsBetween(Window.unboundedPreceding, -1)
+        F.asc_nulls_last("timeissued"), F.asc("rowkey")).rowsBetween(Window.unboundedPreceding, -1)
     ok = valid_price("price")
     before = F.coalesce(F.sum(ok.cast("long")).over(order), F.lit(0))
     return (df.withColumn("_pv", F.when(ok, F.col("price").cast("double")))
@@ -111,7 +111,7 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     """Judge every tick against the ``n`` valid prices of its ticker just before it.
 
     ``ticks`` holds each tick once (rowkey, ticker, timeissued, price), with
-    non-NULL tickers.  Rows are ordered by (timeissued, rowkey).
+    non-NULL tickers.  Rows are ordered by (timeissued, rowkey); rows without a time come last.
 
     Each ticker's rows are cut into time buckets of ``bucket_seconds`` and every
     bucket receives, as a halo, the last ``n`` valid rows before it; the frames
@@ -132,10 +132,10 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
         return _judged(out)
 
     bucket = F.coalesce(F.floor(F.unix_seconds("timeissued") / F.lit(bucket_seconds)),
-                        F.lit(-(2 ** 62))).cast("long")
+                        F.lit(2 ** 62)).cast("long")
     rows = base.withColumn("_b", bucket)
     tails = top_n_per_key(rows.where(valid_price("price")), ["ticker", "_b"],
-                          [F.desc_nulls_last("timeissued"), F.desc("rowkey")], n, "_r").drop("_r")
+                          [F.desc_nulls_first("timeissued"), F.desc("rowkey")], n, "_r").drop("_r")
     halos = _halos(tails, rows.select("ticker", "_b").distinct(), n)
     combined = (rows.withColumn("_halo", F.lit(False))
                 .unionByName(halos.withColumn("_halo", F.lit(True))))
@@ -155,7 +155,7 @@ def _halos(tails: DataFrame, buckets: DataFrame, n: int) -> DataFrame:
     ordering, so a RANGE frame of width 2n before each marker holds exactly
     its halo.  Per ticker this window sees at most n rows per bucket.
     """
-    in_order = Window.partitionBy("ticker").orderBy(F.asc_nulls_first("timeissued"), "rowkey")
+    in_order = Window.partitionBy("ticker").orderBy(F.asc_nulls_last("timeissued"), "rowkey")
     t = tails.withColumn("_pos", F.row_number().over(in_order))
     per_bucket = t.groupBy("ticker", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     markers = (buckets.join(per_bucket, ["ticker", "_b"], "left")

@@ -38,30 +38,18 @@ def instruments(spark: SparkSession, base: str) -> DataFrame:
 def earliest_copy(history: DataFrame) -> DataFrame:
     """Each rowkey once, from its row with the earliest ``op_time``.
 
-    A struct minimum per rowkey: an algebraic aggregate that Spark combines
-    on the map side.
+    Copies of a tick normally agree.  Where they don't, ties go to the lowest ticker, then
+    time, then price, with NaN after numbers and NULL last.  A struct minimum per rowkey
+    is an algebraic aggregate that Spark combines on the map side.
     """
-    best = F.min(F.struct("op_time", *[c for c in TICK_COLUMNS if c != "rowkey"]))
-    return (history.groupBy("rowkey").agg(best.alias("_m"))
+    order = [x for c in TICK_COLUMNS if c != "rowkey" for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    return (history.groupBy("rowkey").agg(F.min(F.struct("op_time", *order)).alias("_m"))
             .select("rowkey", "_m.ticker", "_m.timeissued", "_m.price", "_m.op_time"))
 
 
-def one_per_rowkey(history: DataFrame) -> DataFrame:
-    """Each rowkey once.
-
-    Copies of a tick normally agree; where they do not, the lowest
-    (ticker, timeissued, price) is kept so the choice is repeatable.  A
-    struct minimum is combined on the map side like any algebraic aggregate.
-    """
-    best = F.min(F.struct("ticker", "timeissued", "price"))
-    return (history.groupBy("rowkey").agg(best.alias("_m"))
-            .select("rowkey", "_m.ticker", "_m.timeissued", "_m.price"))
-
-
 def valid_ticks_once(history: DataFrame) -> DataFrame:
     """Ticks with a ticker and a valid price, each rowkey once."""
-    return one_per_rowkey(history.where(F.col("ticker").isNotNull()
-                                        & band_ops.valid_price("price")))
+    return earliest_copy(history.where(F.col("ticker").isNotNull() & band_ops.valid_price("price")))
 
 
 def topic_ticks(records: DataFrame) -> DataFrame:
@@ -271,7 +259,7 @@ def archive_replay_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_n_per_key(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
     """The n newest archived ticks of every ticker."""
-    ticks = earliest_copy(archive(spark, base)).where(F.col("ticker").isNotNull())
+    ticks = earliest_copy(archive(spark, base).where(F.col("ticker").isNotNull()))
     top = top_n_per_key(ticks, ["ticker"], [F.desc_nulls_last("timeissued"), F.desc("rowkey")], n)
     return top.select(*TICK_COLUMNS, "rank")
 
@@ -423,24 +411,25 @@ ORDER BY timeissued ASC NULLS LAST, rowkey ASC NULLS LAST, op_time ASC NULLS LAS
 
 _EARLIEST_COPY = """
 e AS (SELECT rowkey, ticker, timeissued, price, op_time FROM (
-        SELECT *, ROW_NUMBER() OVER (PARTITION BY rowkey ORDER BY op_time, ticker NULLS FIRST,
-                                    timeissued NULLS FIRST, price NULLS FIRST) AS _rn FROM price_history)
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY rowkey ORDER BY op_time, ticker NULLS LAST,
+                                    timeissued NULLS LAST, price NULLS LAST) AS _rn FROM price_history)
       WHERE _rn = 1)
 """
+_EARLIEST_NAMED_COPY = _EARLIEST_COPY.replace("FROM price_history)", "FROM price_history WHERE ticker IS NOT NULL)")
 
 LATEST_N_PER_KEY_SQL = f"""
-WITH {_EARLIEST_COPY},
+WITH {_EARLIEST_NAMED_COPY},
 r AS (SELECT rowkey, ticker, timeissued, price,
              ROW_NUMBER() OVER (PARTITION BY ticker ORDER BY timeissued DESC NULLS LAST, rowkey DESC) AS rank
-      FROM e WHERE ticker IS NOT NULL)
+      FROM e)
 SELECT rowkey, ticker, timeissued, price, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 14
 """
 
 _LATEST_BAND_BODY = """
 v AS (SELECT DISTINCT ON (rowkey) rowkey, ticker, timeissued, price FROM {source}
       WHERE ticker IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
-      ORDER BY rowkey, ticker NULLS FIRST, timeissued NULLS FIRST, price NULLS FIRST),
-r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker ORDER BY timeissued DESC, rowkey DESC) AS rn FROM v),
+      ORDER BY rowkey, op_time, ticker, timeissued NULLS LAST, price),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker ORDER BY timeissued DESC NULLS LAST, rowkey DESC) AS rn FROM v),
 b AS (SELECT ticker, COUNT(*) AS n, AVG(CAST(price AS DOUBLE)) AS mean,
              STDDEV_SAMP(CAST(price AS DOUBLE)) AS stddev, MAX(timeissued) AS newest_time
       FROM r WHERE rn <= 14 GROUP BY ticker HAVING COUNT(*) = 14)
@@ -460,10 +449,9 @@ w AS (SELECT x.rowkey, COUNT(*) AS n, AVG(CAST(p.price AS DOUBLE)) AS m,
       FROM k x, LATERAL (
         SELECT o.price FROM ok o
         WHERE o.ticker = x.ticker
-          AND ((x.timeissued IS NULL AND o.timeissued IS NULL AND o.rowkey < x.rowkey)
-               OR (x.timeissued IS NOT NULL AND (o.timeissued IS NULL OR o.timeissued < x.timeissued
-                   OR (o.timeissued = x.timeissued AND o.rowkey < x.rowkey))))
-        ORDER BY o.timeissued DESC NULLS LAST, o.rowkey DESC LIMIT 14) p
+          AND (o.timeissued < x.timeissued OR (x.timeissued IS NULL AND o.timeissued IS NOT NULL)
+               OR (o.timeissued IS NOT DISTINCT FROM x.timeissued AND o.rowkey < x.rowkey))
+        ORDER BY o.timeissued DESC NULLS FIRST, o.rowkey DESC LIMIT 14) p
       GROUP BY x.rowkey),
 j AS (SELECT k.rowkey, k.ticker, k.timeissued, k.price,
              CASE WHEN w.n = 14 THEN w.m - 1.645 * w.s END AS lower,
@@ -498,7 +486,7 @@ FROM r GROUP BY ticker
 DAILY_TICKER_VOLATILITY_SQL = """
 WITH v AS (SELECT DISTINCT ON (rowkey) rowkey, ticker, timeissued, CAST(price AS DOUBLE) AS p
            FROM price_history WHERE ticker IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
-           ORDER BY rowkey, ticker NULLS FIRST, timeissued NULLS FIRST, price NULLS FIRST)
+           ORDER BY rowkey, op_time, ticker, timeissued NULLS LAST, price)
 SELECT ticker, CAST(timezone('UTC', timeissued) AS DATE) AS day, COUNT(*) AS n, AVG(p) AS mean,
        STDDEV_SAMP(p) AS stddev_samp, MIN(p) AS min_price, MAX(p) AS max_price
 FROM v GROUP BY 1, 2

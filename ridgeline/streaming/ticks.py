@@ -126,7 +126,7 @@ def newest_price_reader(history_path: str, overlap: dt.timedelta = dt.timedelta(
     def read(spark: SparkSession) -> DataFrame:
         nonlocal since
         started = dt.datetime.now(dt.timezone.utc)
-        archive = spark.read.parquet(history_path).select(*tick_plans.TICK_COLUMNS)
+        archive = spark.read.parquet(history_path).select(*tick_plans.TICK_COLUMNS, "op_time")
         old = list(made)
         if since is not None:
             recent = (spark.read.schema(archive.schema).option("timeZone", "UTC")
