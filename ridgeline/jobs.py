@@ -104,15 +104,14 @@ def band_alerts(spark: SparkSession, source: str, target: str, p: dict[str, str]
         raise SystemExit("band-alerts needs --param history=<price history table>")
     checkpoint = p.get("checkpoint", f"{target}_checkpoint")
     recs = _topic(spark, source, p.get("topic", "md"), p.get("table", "tick_messages"))
-    new = (tick_streams.decoded_stream(recs, exported=not source.startswith("kafka:"))
-           .where(F.col("rowkey").isNotNull()))
-    writer = new.writeStream.foreachBatch(tick_streams.alert_batch_writer(p["history"], target))
+    writer = (tick_streams.ticks_to_judge(recs).writeStream.outputMode("update")
+              .foreachBatch(tick_streams.alert_batch_writer(p["history"], target)))
     if source.startswith("kafka:"):
         q = runner.start(writer, checkpoint, trigger={"processingTime": p.get("trigger", "2 seconds")})
         q.awaitTermination()
     else:
         runner.drain(writer, checkpoint)
-    return spark.read.parquet(target).count() if path_exists(spark, target) else 0
+    return tick_streams.current_alerts(spark, target).count()
 
 
 JOBS = {"house-load": house_load, "yearly-publish": yearly_publish,

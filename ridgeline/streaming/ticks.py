@@ -11,9 +11,10 @@ import logging
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.functions.parsing import utc_day
 from ridgeline.operators import bands as band_ops
 from ridgeline.plans import ticks as tick_plans
 from ridgeline.session import fresh_path, materialize, path_exists, read_table, remove_made
@@ -140,48 +141,75 @@ def newest_price_reader(history_path: str, overlap: dt.timedelta = dt.timedelta(
     return read
 
 
+def ticks_to_judge(records: DataFrame) -> DataFrame:
+    """Update-mode stream of new ticks: each rowkey when its lowest (partition, offset) record arrives.
+
+    Spark's keyed state holds one entry per rowkey, so copies and retries are not judged
+    again, and a batch costs the same however long the stream has run.  ``again`` marks a
+    rowkey of which a higher record was judged in an earlier batch.
+    """
+    now = F.current_timestamp()  # the same throughout a batch, also when it is run again
+    arrived = topics.decoded_ticks(records, keep=("partition", "offset")).where("rowkey IS NOT NULL").withColumn("_now", now)
+    lowest = F.min(F.struct("partition", "offset", "_now", "ticker", "timeissued", "price"))
+    return (arrived.groupBy("rowkey").agg(lowest.alias("_m"), F.min("_now").alias("_seen")).where(F.col("_m._now") == now)
+            .select("rowkey", "_m.ticker", "_m.timeissued", "_m.price", (F.col("_seen") < now).alias("again")))
+
+
 def alert_batch_writer(history_path: str, alerts: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: judge a batch of new ticks against the archive.
+    """foreachBatch function: judge a batch of ``ticks_to_judge`` against the archive.
 
     The bands are computed once per batch, from the newest prices of each
     ticker in the archive as it stands when the batch runs.
 
-    Of a repeated key the lowest record counts.  The keys of each batch are kept
-    beside the alerts, so that a key sent again later is not judged again.
+    A rowkey judged again gets a new row even if it is no alert any more; its
+    signal is then NULL.  ``current_alerts`` reads what holds.
     """
-    judged = f"{alerts}_judged"
     newest_prices = newest_price_reader(history_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = tick_plans.first_record_per_rowkey(batch)
-        if path_exists(spark, judged):
-            earlier = spark.read.schema("rowkey string, batch_id long").parquet(judged)
-            new = new.join(earlier.where(F.col("batch_id") < batch_id).select("rowkey"), "rowkey", "left_anti")
         made: list[str] = []
         try:
-            new = materialize(new, f"alert_batch_{batch_id}", made)
+            new = materialize(batch, f"alert_batch_{batch_id}", made)
             if new.isEmpty():
                 return
-            runner.write_batch_partition(new.select("rowkey"), judged, batch_id)
-            out = tick_plans.alerts_for(new, newest_prices(spark), made)
-            runner.write_batch_partition(out, alerts, batch_id)
+            found = materialize(tick_plans.alerts_for(new, newest_prices(batch.sparkSession), made), f"alert_batch_{batch_id}", made)
+            withdrawn = new.where("again").drop("again").join(found, "rowkey", "left_anti")
+            runner.write_batch_partition(found.unionByName(withdrawn, allowMissingColumns=True), alerts, batch_id)
         finally:
             # The batch's own intermediate tables are no longer read once its
             # alerts are written.
-            remove_made(spark, made)
+            remove_made(batch.sparkSession, made)
     return write
 
 
-def alert_stream(spark: SparkSession, base: str, alerts: str | None = None) -> DataFrame:
+def current_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """The alerts that hold: of each rowkey the last judgement, if it gave a signal."""
+    written = runner.read_output(spark, alerts, ALERT_SCHEMA)
+    columns = [c for c in written.columns if c not in ("rowkey", "batch_id")]
+    return (written.groupBy("rowkey").agg(F.max_by(F.struct(*columns), "batch_id").alias("_m"))
+            .select("rowkey", "_m.*").where("signal IS NOT NULL"))
+
+
+def alert_stream(spark: SparkSession, base: str, alerts: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream the topic's ticks, appending alerts for prices outside their band."""
     alerts = alerts or fresh_path(spark, "price_alerts")
-    recs = topics.stream_records(spark, base, "tick_messages")
-    new = decoded_stream(recs).where(F.col("rowkey").isNotNull())
-    runner.drain(new.writeStream.foreachBatch(alert_batch_writer(f"{base}/price_history.parquet",
-                                                                 alerts)),
-                 fresh_path(spark, "ckpt-alerts"))
-    return runner.read_output(spark, alerts, ALERT_SCHEMA).drop("batch_id")
+    new = ticks_to_judge(topics.stream_records(spark, base, "tick_messages"))
+    writer = new.writeStream.outputMode("update").foreachBatch(alert_batch_writer(f"{base}/price_history.parquet", alerts))
+    runner.drain(writer, checkpoint or fresh_path(spark, "ckpt-alerts"))
+    return current_alerts(spark, alerts)
+
+
+def sessions(alerts: DataFrame, gap: str = "15 minutes") -> DataFrame:
+    """Alerts of a ticker and signal that each come less than ``gap`` after the one before, as one session.
+
+    Each task merges the sessions of its own rows before they are shuffled, so a ticker
+    with most of the alerts sends few rows.
+    """
+    price = F.when(F.col("signal") == "SELL", F.max("price")).otherwise(F.min("price"))
+    within = F.session_window("timeissued", f"{gap} -1 microsecond")  # which also joins rows exactly a gap apart
+    return (alerts.where("timeissued IS NOT NULL").groupBy("ticker", "signal", within)
+            .agg(F.min("timeissued").alias("started"), F.max("timeissued").alias("ended"), F.count(F.lit(1)).alias("alerts"), price.alias("peak_price"))
+            .drop("session_window"))
 
 
 # ---------------------------------------------------------------- keyed store with a band
@@ -266,6 +294,46 @@ def keyed_band_stream(spark: SparkSession, base: str, watched: str | None = None
     return band_ops.latest_band(watched_prices(spark, bands)).select(*BAND_COLUMNS)
 
 
+# ---------------------------------------------------------------- price board
+
+def last_of_days(ticks: DataFrame) -> DataFrame:
+    """``ticker``, ``day`` and ``last``: time, rowkey and price of each UTC day's newest finite price, batch or stream."""
+    usable = F.col("ticker").isNotNull() & F.col("timeissued").isNotNull() & (F.abs("price") < float("inf"))
+    return (ticks.where(usable).groupBy("ticker", utc_day("timeissued").alias("day"))
+            .agg(F.max(F.struct("timeissued", "rowkey", "price")).alias("last")))
+
+
+def price_board(instruments: DataFrame, days: DataFrame) -> DataFrame:
+    """Every instrument with its latest price and the change on the close of the day before that had one.
+
+    ``days`` as from ``last_of_days``, also several tables of them together.
+    """
+    closes = days.groupBy("ticker", "day").agg(F.max("last").alias("last"))
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("day"))
+    latest = (closes.withColumn("prev_close", F.lead("last.price").over(newest_first)).withColumn("_r", F.row_number().over(newest_first))
+              .where("_r = 1").select("ticker", F.col("last.price").alias("last_price"), F.col("last.timeissued").alias("last_time"), "prev_close"))
+    price, before = F.col("last_price").cast("double"), F.col("prev_close").cast("double")
+    return (instruments.select("ticker", "company_name", "currency").join(latest, "ticker", "left")
+            .withColumn("change_pct", F.try_divide(100 * (price - before), before)))
+
+
+def live_price_board(spark: SparkSession, base: str, board: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Keep a board of all instruments' latest prices, refreshed after every batch of the topic.
+
+    The stream's state is one tick per ticker and day.  The newest one counts, so copies,
+    late records and the order of arrival make no difference.
+    """
+    board = board or fresh_path(spark, "price_board")
+    listed = tick_plans.instruments(spark, base)
+    archived = materialize(last_of_days(tick_plans.archive(spark, base)), "last_prices")
+    if not path_exists(spark, board):
+        price_board(listed, archived).write.parquet(board)
+    streamed = last_of_days(topics.decoded_ticks(topics.stream_records(spark, base, "tick_messages")))
+    runner.drain(runner.complete_mode_table(streamed, board, lambda days: price_board(listed, archived.unionByName(days))),
+                 checkpoint or fresh_path(spark, "ckpt-board"))
+    return spark.read.parquet(board)
+
+
 # ---------------------------------------------------------------- windowed averages
 
 def tick_windows(ticks_stream: DataFrame, size: str = "5 minutes",
@@ -330,6 +398,16 @@ def price_band_alerts(spark: SparkSession, base: str) -> DataFrame:
     return alert_stream(spark, base)
 
 
+def alert_sessions(spark: SparkSession, base: str, gap: str = "15 minutes", alerts: str | None = None,
+                   checkpoint: str | None = None) -> DataFrame:
+    """The topic's price alerts grouped into sessions.
+
+    Sessions are worked out from the alert table that the stream keeps, so late alerts
+    join them in whatever order they arrive.
+    """
+    return sessions(alert_stream(spark, base, alerts, checkpoint), gap)
+
+
 def tick_archive(spark: SparkSession, base: str) -> DataFrame:
     return archive_topic(spark, base)
 
@@ -349,3 +427,16 @@ TICK_ARCHIVE_SQL = f"""
 WITH t AS ({tick_plans._DECODE_TICK.replace('FROM tick_messages', '''FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM tick_messages)''')})
 SELECT rowkey, ticker, timeissued, price, '1' AS op_type FROM t
 """
+
+LIVE_PRICE_BOARD_SQL = f"""
+WITH t AS ({tick_plans._DECODE_TICK}),
+v AS (SELECT *, CAST(timezone('UTC', timeissued) AS DATE) AS day
+      FROM (SELECT rowkey, ticker, timeissued, price FROM price_history
+            UNION ALL SELECT rowkey, ticker, timezone('UTC', timeissued), price FROM t)
+      WHERE ticker IS NOT NULL AND timeissued IS NOT NULL AND isfinite(price)),
+o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker, day ORDER BY timeissued DESC, rowkey DESC NULLS LAST, price DESC) AS rn FROM v),
+d AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker ORDER BY day DESC) AS r FROM o WHERE rn = 1)
+SELECT i.ticker, i.company_name, i.currency, a.price AS last_price, a.timeissued AS last_time, b.price AS prev_close,
+       CASE WHEN b.price <> 0 THEN 100 * (CAST(a.price AS DOUBLE) - CAST(b.price AS DOUBLE)) / CAST(b.price AS DOUBLE) END AS change_pct
+FROM tickers i LEFT JOIN d a ON a.ticker = i.ticker AND a.r = 1 LEFT JOIN d b ON b.ticker = i.ticker AND b.r = 2
+"""

@@ -304,11 +304,17 @@ def test_keyed_band_stream_equals_batch_upsert(spark, mid_dir):
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
 
 
-def test_alert_batch_replay_writes_once(spark, small_dir, tmp_path):
+def new_ticks(spark, folder):
+    """A topic's ticks as the alert stream hands them out, in one batch."""
     from ridgeline.plans import ticks
+    topic = ticks.topic_ticks(ticks.topics.read_records(spark, folder, "tick_messages"))
+    return ticks.first_record_per_rowkey(topic).withColumn("again", F.lit(False))
+
+
+def test_alert_batch_replay_writes_once(spark, small_dir, tmp_path):
     alerts = str(tmp_path / "alerts")
     write = tick_streams.alert_batch_writer(f"{small_dir}/price_history.parquet", alerts)
-    batch = ticks.topic_ticks(ticks.topics.read_records(spark, small_dir, "tick_messages"))
+    batch = new_ticks(spark, small_dir)
     write(batch, 3)
     first = spark.read.parquet(alerts).count()
     write(batch, 3)
@@ -316,14 +322,66 @@ def test_alert_batch_replay_writes_once(spark, small_dir, tmp_path):
 
 
 def test_alert_batches_remove_their_intermediate_tables(spark, small_dir, tmp_path):
-    from ridgeline.plans import ticks
     from ridgeline.session import work_root
     root = work_root(spark).replace("file:", "")
     before = set(os.listdir(root))
     write = tick_streams.alert_batch_writer(f"{small_dir}/price_history.parquet",
                                             str(tmp_path / "alerts"))
-    write(ticks.topic_ticks(ticks.topics.read_records(spark, small_dir, "tick_messages")), 5)
+    write(new_ticks(spark, small_dir), 5)
     left = [n for n in set(os.listdir(root)) - before
             if n.startswith("alert_batch_") or n.startswith("small_side")]
     assert left == []
     assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0
+
+
+def shuffled_topic(spark, folder, base, files=4):
+    """The topic of ``folder`` in several files and another order."""
+    records = spark.read.parquet(f"{folder}/tick_messages.parquet")
+    records.orderBy(F.xxhash64("offset", "partition")).repartition(files, F.xxhash64("offset") % 97).write.parquet(f"{base}/tick_messages.parquet")
+    for table in ("price_history", "tickers"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{base}/{table}.parquet")
+    return base
+
+
+def expected_sessions(alerts, gap=900):
+    """Sessions by a plain loop over the alerts in time order."""
+    found = {}
+    for a in sorted((a for a in alerts if a.timeissued), key=lambda a: a.timeissued):
+        own = found.setdefault((a.ticker, a.signal), [])
+        if not own or (a.timeissued - own[-1][-1].timeissued).total_seconds() >= gap:
+            own.append([])
+        own[-1].append(a)
+    return sorted((ticker, signal, s[0].timeissued, s[-1].timeissued, len(s), (max if signal == "SELL" else min)(a.price for a in s))
+                  for (ticker, signal), all_ in found.items() for s in all_)
+
+
+def test_alert_sessions_equal_a_loop_in_any_order_of_arrival(spark, odd_dir, tmp_path):
+    from ridgeline.plans import ticks
+    want = expected_sessions(ticks.price_band_alerts(spark, odd_dir).collect())
+    assert len(want) > 50
+    for folder in (odd_dir, shuffled_topic(spark, odd_dir, str(tmp_path))):
+        assert sorted(map(tuple, tick_streams.alert_sessions(spark, folder).collect())) == want
+
+
+def test_sessions_end_after_exactly_the_gap(spark):
+    # made-up alerts
+    at = [dt.datetime(2024, 4, 1, 9, m) for m in (0, 15, 29, 44)]
+    alerts = spark.createDataFrame([("A", "BUY", t, float(i)) for i, t in enumerate(at)], "ticker string, signal string, timeissued timestamp, price float")
+    assert sorted(map(tuple, tick_streams.sessions(alerts).collect())) == [
+        ("A", "BUY", at[0], at[0], 1, 0.0), ("A", "BUY", at[1], at[2], 2, 1.0), ("A", "BUY", at[3], at[3], 1, 3.0)]
+
+
+def test_price_board_equals_sql_in_any_order_and_after_restarts(spark, odd_dir, tmp_path):
+    from tests.oracle import assert_same_rows
+    assert_same_rows(tick_streams.live_price_board(spark, odd_dir), tick_streams.LIVE_PRICE_BOARD_SQL, odd_dir)
+    base, late = shuffled_topic(spark, odd_dir, str(tmp_path / "all")), tmp_path / "topic"
+    names = sorted(n for n in os.listdir(f"{base}/tick_messages.parquet") if n.endswith(".parquet"))
+    for n in names:
+        os.makedirs(late / "tick_messages.parquet", exist_ok=True)
+        os.link(f"{base}/tick_messages.parquet/{n}", late / "tick_messages.parquet" / n)
+        for table in ("price_history", "tickers"):
+            if not (late / f"{table}.parquet").exists():
+                os.symlink(f"{base}/{table}.parquet", late / f"{table}.parquet")
+        board = tick_streams.live_price_board(spark, str(late), str(tmp_path / "board"), str(tmp_path / "ck"))
+    assert len(names) > 1
+    assert_same_rows(board, tick_streams.LIVE_PRICE_BOARD_SQL, odd_dir)

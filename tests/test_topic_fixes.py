@@ -46,8 +46,9 @@ def test_live_archiver_runs_until_a_message_stops_it(spark):
                              topics.stream_records(spark, controls, "control_messages"), archive, fresh_path(spark, "ckpt"), live=True)
 
 
-def test_lowest_record_of_a_repeated_key_is_judged(spark):
-    base = records(spark, [(0, 1, "2024-04-02 10:00:00", tick("k", None)), (0, 5, "2024-04-02 10:00:01", tick("k", 500.0))])
+def test_lowest_record_of_a_repeated_key_is_judged_in_any_order(spark):
+    rows = [[(0, 5, "2024-04-02 10:00:01", tick("k", 500.0)), (0, 6, "2024-04-02 10:00:01", tick("m", 500.0))],
+            [(0, 1, "2024-04-02 10:00:00", tick("k", None)), (0, 7, "2024-04-02 10:00:00", tick("m", None))]]
     history = spark.range(20).select(
         F.concat(F.lit("h"), "id").alias("rowkey"), F.lit("AAA").alias("ticker"),
         (F.to_timestamp(F.lit("2024-04-01")) + F.make_dt_interval(mins=F.col("id"))).alias("timeissued"),
@@ -55,10 +56,14 @@ def test_lowest_record_of_a_repeated_key_is_judged(spark):
         F.to_timestamp(F.lit("2024-04-01")).alias("op_time"))
     path = fresh_path(spark, "history")
     history.write.parquet(path)
-    alerts = fresh_path(spark, "alerts")
-    new = ticks.decoded_stream(topics.stream_records(spark, base, "tick_messages"))
-    runner.drain(new.writeStream.foreachBatch(ticks.alert_batch_writer(path, alerts)), fresh_path(spark, "ckpt"))
-    assert runner.read_output(spark, alerts, ticks.ALERT_SCHEMA).count() == 0
+    topic, alerts, checkpoint = (fresh_path(spark, x) for x in ("topic", "alerts", "ckpt"))
+    held = []
+    for batch in rows:  # a batch with each restart
+        topics.read_records(spark, records(spark, batch), "tick_messages").write.mode("append").parquet(f"{topic}/tick_messages.parquet")
+        new = ticks.ticks_to_judge(topics.stream_records(spark, topic, "tick_messages"))
+        runner.drain(new.writeStream.outputMode("update").foreachBatch(ticks.alert_batch_writer(path, alerts)), checkpoint)
+        held.append(sorted(r.rowkey for r in ticks.current_alerts(spark, alerts).collect()))
+    assert held == [["k", "m"], ["m"]]
 
 
 def test_batch_average_counts_readings_without_event_time(spark):
