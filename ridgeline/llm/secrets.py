@@ -92,6 +92,17 @@ def log_ratios(samples: DataFrame) -> np.ndarray:
     return logs[1] - logs[0]
 
 
+def secret_spans(text: str | None, ratios: np.ndarray, margin: float) -> list[tuple[int, int, int]]:
+    """(start, number of the kind, end) of all secrets in a text, in order."""
+    taken = pattern_spans(text or "")
+    found = [span[:3] for span in taken]
+    for start, end in other_strings(text or "", taken):
+        codes = np.frombuffer(b"\0" + text[start:end].encode(), np.uint8).astype(np.int64)
+        if ratios[codes[:-1] * _CODES + codes[1:]].sum() > margin:
+            found.append((start, len(PATTERNS), end))
+    return sorted(found)
+
+
 def find_secrets(docs: DataFrame, ratios: np.ndarray, margin: float = MARGIN, text_col: str = "text",
                  into: str = "spans") -> DataFrame:
     """``docs`` with ``into``: kind, start and end of every secret, in code points, by start and kind.
@@ -103,16 +114,8 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, margin: float = MARGIN, te
 
     @F.arrow_udf(SPANS)
     def scan(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts.to_pylist():
-            taken = pattern_spans(text or "")
-            found = [span[:3] for span in taken]
-            for start, end in other_strings(text or "", taken):
-                codes = np.frombuffer(b"\0" + text[start:end].encode(), np.uint8).astype(np.int64)
-                if sent.value[codes[:-1] * _CODES + codes[1:]].sum() > margin:
-                    found.append((start, len(PATTERNS), end))
-            out.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(found)])
-        return pa.array(out, pa.list_(kind))
+        return pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in secret_spans(text.as_py(), sent.value, margin)] for text in texts],
+                        pa.list_(kind))
 
     return docs.withColumn(into, scan(F.col(text_col).cast("string")))
 
@@ -122,22 +125,23 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact(docs: DataFrame, ratios: np.ndarray, mark: str = "[SECRET]", text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mark``; overlapping secrets give one mark."""
-    found = find_secrets(docs, ratios, text_col=text_col, into="_spans")
+def redact(docs: DataFrame, ratios: np.ndarray, margin: float = MARGIN, mark: str = "[SECRET]", text_col: str = "text") -> DataFrame:
+    """``docs`` with every secret in the text replaced by ``mark``; overlapping secrets give one mark.
+
+    A null text stays null.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(ratios.ravel())
 
     @F.arrow_udf("string")
-    def cover(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cover(texts: pa.Array) -> pa.Array:
         out = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            if found:
-                parts, at = [], 0
-                for s in found:
-                    if s["start"] >= at:
-                        parts += text[at:s["start"]], mark
-                    at = max(at, s["end"])
-                text = "".join([*parts, text[at:]])
-            out.append(text)
+        for text in texts.to_pylist():
+            parts, at = [], 0
+            for start, _, end in secret_spans(text, sent.value, margin):
+                if start >= at:
+                    parts += text[at:start], mark
+                at = max(at, end)
+            out.append("".join([*parts, text[at:]]) if parts else text)
         return pa.array(out, pa.string())
 
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, cover(text_col, "_spans")).otherwise(F.col(text_col))).drop("_spans")
+    return docs.withColumn(text_col, cover(F.col(text_col).cast("string")))
