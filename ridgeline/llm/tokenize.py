@@ -17,7 +17,7 @@ import numpy as np
 from ridgeline.llm.textbytes import distinct, ranges, spans, word_hashes
 
 #: Parts that a worker remembers before it starts afresh; about 30 bytes each.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_000_000
 
 _SPACE, _GLUE, _LETTER, _DIGIT, _MARK = range(5)
 _KIND = np.full(256, _GLUE, np.uint8)  # bytes of non-ASCII characters stay with their neighbours

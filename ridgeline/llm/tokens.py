@@ -21,7 +21,7 @@ from ridgeline.llm.textbytes import row_slices, text_buffer
 from ridgeline.llm.tokenize import encoder, read_tokenizer
 
 #: Text that is encoded at once.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
 
 STORED = "part int, doc_id long, part_start long, n_tokens long, ids array<int>"
 
