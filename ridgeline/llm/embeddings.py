@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.blocks import meeting_blocks
@@ -166,14 +166,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, reach: floa
     if dims is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     model = _fitted(groups, dims)
-    sent = vectors.sparkSession.sparkContext.broadcast(model)
     margin = reach * max(2 - 2 * cosine, 0) ** 0.5
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = unit_vectors(batch["vector"], sent.value.dims)
-            home, codes, errors = sent.value.encode(units)
-            row, where = sent.value.visits(units, home, margin)
+            units = unit_vectors(batch["vector"], model.dims)
+            home, codes, errors = model.encode(units)
+            row, where = model.visits(units, home, margin)
             row, where = np.concatenate((np.arange(len(home)), row)), np.concatenate((home, where))
             own = np.arange(len(row)) < len(home)
             out = batch.take(pa.array(row))
@@ -190,10 +189,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, reach: floa
         for start, end in zip(starts, np.append(starts[1:], len(key)), strict=True):
             part = block.slice(start, end - start)
             node, copies, home, asks, offered, errors = (part[c].to_numpy() for c in ("node", "copies", "home", "asks", "offered", "error"))
-            codes = np.zeros((len(node), len(sent.value.codebooks)), np.uint8)
+            codes = np.zeros((len(node), len(model.codebooks)), np.uint8)
             codes[home] = np.frombuffer(b"".join(c for c in part["codes"].to_pylist() if c is not None), np.uint8).reshape(-1, codes.shape[1])
-            units = unit_vectors(part["vector"].combine_chunks(), sent.value.dims)
-            links, root = links_in_list(sent.value, part["list"][0].as_py(), units, node, copies, home, asks, offered, codes, errors, cosine)
+            units = unit_vectors(part["vector"].combine_chunks(), model.dims)
+            links, root = links_in_list(model, part["list"][0].as_py(), units, node, copies, home, asks, offered, codes, errors, cosine)
             some = np.flatnonzero(links)
             out.append(pa.table({"node": node[some], "links": links[some], "root": node[root[some]]}))
         return pa.concat_tables(out)
