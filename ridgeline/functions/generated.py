@@ -56,35 +56,37 @@ def synthetic_rows(spark: SparkSession, start: int, n: int, seed: int = 0,
         padded_id(x).alias("SMALL_VC"), F.lit("x" * padding).alias("PADDING"))
 
 
-BRANDS = ("BRA", "BRB", "BRC", "BRD")
-
-
-def _pick(values: list[str], *keys: Column) -> Column:
-    arr = F.array(*[F.lit(v) for v in values])
-    return F.element_at(arr, (F.pmod(F.xxhash64(*keys), F.lit(len(values))) + 1).cast("int"))
-
-
-def synthetic_requests(spark: SparkSession, n: int, seed: int = 0,
-                       per_document: int = 100) -> DataFrame:
-    """``n`` SMS requests with fields drawn from small pools, grouped into broadcasts.
-
-    Each field is picked by a hash of (seed, request number, field), so the
-    rows do not depend on partitioning.  Phone numbers are ten digits
-    starting with 7.
+#: Invented values of SMS requests, none of them in use.  Of the numbers, seven are valid,
+#: two start wrongly and one is too short.
+REQUEST_VALUES = {
+    "sms_campaign_code": [f"TEST-CAMPAIGN-{i}" for i in range(10)],
+    "target_mobile_no": [f"770090000{i}" for i in range(7)] + ["1632960000", "1632960001", "77009000"],
+    "sms_template_code": [f"TEST-TEMPLATE-{i}" for i in range(10)],
+    "sms_request_external_ref": [990_000_000_000 + i for i in range(10)],
+    "sms_request_external_txn_ref": [880_000_000_000 + i for i in range(10)],
+    "brand_code": [f"TEST-{c}" for c in "ABCD"],
+    "party_id": [f"TEST-PARTY-{i}" for i in range(10)],
+}
+#: Requests that one task numbers at a time.
+REQUEST_BLOCK = 10_000
+
+
+def synthetic_requests(sizes: DataFrame, seed: int = 0) -> DataFrame:
+    """``requests`` invented SMS requests for each ``broadcast_id`` of ``sizes``.
+
+    Each field is picked from its own pool by a hash of (seed, broadcast, request number,
+    field), so the rows do not depend on partitioning.
     """
-    x = F.col("id")
-    s = F.lit(seed)
-    campaigns = [f"CPN{i:02d}" for i in range(1, 11)]
-    templates = [f"TPL{c}X" for c in "ABCDEFGHIJ"]
-    phone = F.concat(F.lit("7"), F.lpad(F.pmod(F.xxhash64(s, x, F.lit("phone")),
-                                               F.lit(10 ** 9)).cast("string"), 9, "0"))
-    return spark.range(n).select(
-        F.floor(x / per_document).cast("string").alias("broadcast_id"),
-        _pick(campaigns, s, x, F.lit("campaign")).alias("sms_campaign_code"),
-        phone.alias("target_mobile_no"),
-        _pick(templates, s, x, F.lit("template")).alias("sms_template_code"),
-        F.pmod(F.xxhash64(s, x, F.lit("ref")), F.lit(10 ** 8)).alias("sms_request_external_ref"),
-        F.pmod(F.xxhash64(s, x, F.lit("txn")), F.lit(10 ** 12)).alias("sms_request_external_txn_ref"),
-        F.struct(_pick(list(BRANDS), s, x, F.lit("brand")).alias("brand_code"),
-                 F.pmod(F.xxhash64(s, x, F.lit("party")), F.lit(10 ** 10)).cast("string")
-                 .alias("party_id")).alias("sms_template_variables"))
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("requests") - 1) / REQUEST_BLOCK)))
+    blocks = sizes.where("requests > 0").withColumn("_block", block).repartition("broadcast_id", "_block")
+    start = F.col("_block") * REQUEST_BLOCK
+    rows = blocks.select("broadcast_id", F.explode(F.sequence(start, F.least(start + REQUEST_BLOCK, F.col("requests")) - 1)).alias("_n"))
+
+    def pick(field: str) -> Column:
+        values = REQUEST_VALUES[field]
+        at = F.pmod(F.xxhash64(F.lit(seed), "broadcast_id", "_n", F.lit(field)), F.lit(len(values)))
+        return F.element_at(F.array(*map(F.lit, values)), at.cast("int") + 1).alias(field)
+
+    variables = ("brand_code", "party_id")
+    return rows.select("broadcast_id", *[pick(f) for f in REQUEST_VALUES if f not in variables],
+                       F.struct(*map(pick, variables)).alias("sms_template_variables"))

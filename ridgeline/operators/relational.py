@@ -65,9 +65,10 @@ def multiset_difference(expected: DataFrame, stored: DataFrame) -> DataFrame:
 def verify_written(expected: DataFrame, stored: DataFrame, overwrite: bool = True) -> DataFrame:
     """Raise if a row meant to be written is missing (or, after an overwrite, extra).
 
-    Returns the difference report (empty when the write is verified).
+    Returns the difference report (empty when the write is verified), which is stored
+    so that the tables are compared once.
     """
-    diff = multiset_difference(expected, stored)
+    diff = materialize(multiset_difference(expected, stored), "differences")
     cond = (F.col("stored") < F.col("expected"))
     if overwrite:
         cond = cond | (F.col("stored") > F.col("expected"))

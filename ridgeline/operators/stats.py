@@ -17,11 +17,16 @@ SKETCH_ACCURACY = 10_000
 
 
 def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "p50") -> DataFrame:
-    """Exact lower median (the ceil(n/2)-th smallest value) per group.
+    """Exact lower median (the ceil(n/2)-th smallest value) per group."""
+    return lower_quantile(df, keys, value, (1, 2), out)
+
+
+def lower_quantile(df: DataFrame, keys: Sequence[str], value: str, part: tuple[int, int], out: str) -> DataFrame:
+    """Exact quantile per group: the ceil(n * a / b)-th smallest of n values for ``part`` (a, b).
 
     A mergeable quantile sketch first brackets the answer between two values
     a few hundredths of a percent of ranks apart; only rows inside that
-    bracket are then ranked exactly.  A group whose bracket misses the answer
+    bracket are then counted by value and ranked exactly.  A group whose bracket misses the answer
     (the sketch's guarantee failed, or the group is tiny) is ranked in full.
     No step gathers all values of a group in one task unless it must.
     """
@@ -30,10 +35,10 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "p50
     eps = 3.0 / SKETCH_ACCURACY
     stats = df.groupBy(*keys).agg(
         F.count(v).alias("_n"),
-        F.percentile_approx(v, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)],
+        F.percentile_approx(v, [max(0.0, part[0] / part[1] - eps), min(1.0, part[0] / part[1] + eps)],
                             SKETCH_ACCURACY).alias("_q"))
     stats = stats.select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
-                         F.ceil(F.col("_n") / 2).cast("long").alias("_k"))
+                         F.ceil(F.col("_n") * part[0] / part[1]).cast("long").alias("_k"))
     rows = df.where(v.isNotNull()).select(*keys, v.alias("_v"))
     # One stats row per group: broadcast after a size check, so the rows of a
     # hot group are never shuffled together.
@@ -48,9 +53,10 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "p50
                                  derived=True).where(
         ~F.col("_ok") | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
     offset = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = candidates.withColumn("_r", F.row_number().over(w) + offset)
-    return ranked.where(F.col("_r") == F.col("_k")).select(*keys, F.col("_v").alias(out))
+    counted = candidates.groupBy(*keys, "_v", "_k", offset.alias("_before")).agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*keys).orderBy("_v"))
+    return (counted.withColumn("_upto", upto).where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_c") < F.col("_k")))
+            .select(*keys, F.col("_v").alias(out)))
 
 
 # -------------------------------------------------------------- user-defined deviations

@@ -1,4 +1,4 @@
-"""Market jobs on what prices did later and together: signal back-test and return correlations."""
+"""Market jobs on what prices did later and together: signal back-test, band calibration, return correlations and exchange indices."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.parsing import utc_day
+from ridgeline.operators.bands import BAND_WIDTH
+from ridgeline.operators.stats import lower_quantile
 from ridgeline.plans import ticks
 from ridgeline.session import materialize
 
@@ -74,6 +76,27 @@ def signal_backtest(spark: SparkSession, base: str, horizon: str = "1 hour") ->
     return backtest(materialize(ticks.rolling_signals(ticks.archive(spark, base)), "signals"), horizon)
 
 
+def calibration(signals: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
+    """Per ticker: how many judged prices left the band, and ``factor_90``, the width that nine in ten stay within.
+
+    ``signals`` is a stored table of judged ticks, whose bands reach ``width`` standard
+    deviations to both sides.  Bands without width and infinite prices don't count.
+    """
+    low, high, price = F.col("lower"), F.col("upper"), F.col("price").cast("double")
+    outside = F.col("signal").isin("SELL", "BUY")
+    distance = F.abs(price - (low + high) / 2) / ((high - low) / (2 * width))
+    rows = signals.where(F.col("signal").isNotNull() & finite(low) & finite(high) & (high > low) & finite("price")).select(
+        "ticker", outside.alias("outside"), F.when(outside, F.greatest(distance, F.lit(width))).otherwise(distance).alias("distance"))
+    counts = rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("judged"), F.count_if("outside").alias("outside"))
+    return (counts.withColumn("outside_share", F.col("outside") / F.col("judged"))
+            .join(lower_quantile(rows, ["ticker"], "distance", (9, 10), "factor_90"), "ticker"))
+
+
+def band_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """How often archived prices leave their band, and how wide it must be for one in ten to leave it."""
+    return calibration(materialize(ticks.rolling_signals(ticks.archive(spark, base)), "signals"))
+
+
 # ---------------------------------------------------------------- daily returns and their correlation
 
 def daily_closes(history: DataFrame) -> DataFrame:
@@ -155,6 +178,19 @@ def ticker_return_correlation(spark: SparkSession, base: str) -> DataFrame:
     return return_correlations(daily_returns(daily_closes(ticks.archive(spark, base))))
 
 
+def indices(returns: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Daily index per exchange: its tickers' mean return, all weighing the same, chained from 100."""
+    daily = (returns.join(instruments.select("ticker", "exchange"), "ticker").groupBy("exchange", "day")
+             .agg(F.count(F.lit(1)).alias("members"), (100 * F.avg("change")).alias("change_pct")))
+    growth = F.product(1 + F.col("change_pct") / 100).over(Window.partitionBy("exchange").orderBy("day"))
+    return daily.withColumn("level", 100 * growth)
+
+
+def exchange_index(spark: SparkSession, base: str) -> DataFrame:
+    """A price index for each exchange from the daily closes of the tickers listed there."""
+    return indices(daily_returns(daily_closes(ticks.archive(spark, base))), ticks.instruments(spark, base))
+
+
 # ================================================================ expected results as DuckDB SQL
 
 SIGNAL_BACKTEST_SQL = f"""
@@ -171,12 +207,32 @@ SELECT ticker, signal, COUNT(*) AS signals, COUNT(move) AS judged,
 FROM moves GROUP BY 1, 2
 """
 
-TICKER_RETURN_CORRELATION_SQL = """
-WITH closes AS (SELECT ticker, CAST(timezone('UTC', timeissued) AS DATE) AS day,
+BAND_CALIBRATION_SQL = f"""
+WITH {ticks._ROLLING_BODY},
+d AS (SELECT sig.ticker, signal, abs(CAST(price AS DOUBLE) - m) / s AS distance FROM sig JOIN w USING (rowkey)
+      WHERE signal IS NOT NULL AND isfinite(price) AND isfinite(m) AND isfinite(s) AND s > 0),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker ORDER BY distance) AS rn, COUNT(*) OVER (PARTITION BY ticker) AS n FROM d)
+SELECT ticker, COUNT(*) AS judged, COUNT(*) FILTER (WHERE signal <> 'NONE') AS outside,
+       COUNT(*) FILTER (WHERE signal <> 'NONE') / COUNT(*) AS outside_share, MAX(distance) FILTER (WHERE rn = (9 * n + 9) // 10) AS factor_90
+FROM r GROUP BY ticker
+"""
+
+_DAILY_RETURNS = """
+closes AS (SELECT ticker, CAST(timezone('UTC', timeissued) AS DATE) AS day,
                        CAST(arg_max(price, (timeissued, rowkey, price)) AS DOUBLE) AS close
                 FROM price_history WHERE ticker IS NOT NULL AND timeissued IS NOT NULL AND isfinite(price) AND price > 0 GROUP BY 1, 2),
 r AS (SELECT c.ticker, c.day, c.close / b.close - 1 AS change FROM closes c JOIN closes b ON b.ticker = c.ticker AND b.day = c.day - 1)
+"""
+
+TICKER_RETURN_CORRELATION_SQL = f"""
+WITH {_DAILY_RETURNS}
 SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, COUNT(*) AS days,
        CASE WHEN MIN(a.change) < MAX(a.change) AND MIN(b.change) < MAX(b.change) THEN corr(a.change, b.change) END AS correlation
 FROM r a JOIN r b ON a.day = b.day AND a.ticker < b.ticker GROUP BY 1, 2 HAVING COUNT(*) >= 14
 """
+
+EXCHANGE_INDEX_SQL = f"""
+WITH {_DAILY_RETURNS},
+d AS (SELECT exchange, day, COUNT(*) AS members, 100 * AVG(change) AS change_pct FROM r JOIN tickers USING (ticker) GROUP BY 1, 2)
+SELECT *, 100 * product(1 + change_pct / 100) OVER (PARTITION BY exchange ORDER BY day) AS level FROM d
+"""

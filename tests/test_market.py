@@ -17,6 +17,12 @@ def test_jobs_equal_their_sql(spark, odd_dir, mid_dir, job, sql):
         assert assert_same_rows(job(spark, folder), sql, folder) > 100
 
 
+@pytest.mark.parametrize(("job", "sql"), [(market.exchange_index, market.EXCHANGE_INDEX_SQL), (market.band_calibration, market.BAND_CALIBRATION_SQL)])
+def test_indices_and_calibration_equal_their_sql(spark, odd_dir, mid_dir, job, sql):
+    for folder in (odd_dir, mid_dir):
+        assert assert_same_rows(job(spark, folder), sql, folder, rtol=1e-8) > 50
+
+
 def test_next_price_equals_a_loop(spark):
     pick, start = random.Random(2), dt.datetime(2024, 3, 1)
     time = lambda: start + dt.timedelta(minutes=pick.choice((1, 1, 60)) * pick.randrange(600))
