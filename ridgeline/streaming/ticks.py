@@ -19,6 +19,7 @@ from ridgeline.operators import bands as band_ops
 from ridgeline.plans import ticks as tick_plans
 from ridgeline.session import fresh_path, materialize, path_exists, read_table, remove_made
 from ridgeline.sources import keyed, topics
+from ridgeline.sources.rows import CommittedRows, read_committed
 from ridgeline.streaming import runner
 
 log = logging.getLogger(__name__)
@@ -382,12 +383,10 @@ def stream_row_sink(spark: SparkSession, base: str) -> DataFrame:
     recs = topics.stream_records(spark, base, "tick_messages")
     ticks_stream = topics.decoded_ticks(topics.unique_records(recs),
                                         keep=("partition", "offset"))
-    runner.drain(ticks_stream.writeStream.foreach(runner.RowFileWriter(folder)),
-                 fresh_path(spark, "ckpt-row-sink"))
+    spark.dataSource.register(CommittedRows)
+    runner.drain(ticks_stream.writeStream.format("committed_rows").option("path", folder), fresh_path(spark, "ckpt-row-sink"))
     schema = "partition int, offset long, rowkey string, ticker string, timeissued string, price double, corrupt string"
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(folder)
+    return read_committed(spark, folder, schema)
 
 
 def stream_keyed_band(spark: SparkSession, base: str) -> DataFrame:
