@@ -114,7 +114,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
     id the one with the smallest vector counts.
 
     Queries and candidates meet in blocks: each candidate block is sent once for every
-    few thousand queries.
+    few thousand queries.  A block of queries is copied to its share of the tasks only.
     """
     rows = (vectors.withColumn("_query", is_query)
             .select(F.col(id_col).cast("long").alias("id"), quantized(F.col(vector_col), scale).alias("vector"), "_query")
@@ -123,11 +123,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
     queries = rows.where("_query").select("id", "vector")
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(1, -(-vectors.where(is_query).count() // QUERIES))
+    lanes = -(-parts // n_blocks)
     asked = (queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
              .groupBy("block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))))
     offered = (_blocks(rows.select("id", "vector"), CANDIDATES)
-               .withColumn("lane", F.pmod(F.xxhash64(F.element_at("ids", 1)), F.lit(parts)).cast("int"))
+               .withColumn("lane", F.pmod(F.xxhash64(F.element_at("ids", 1)), F.lit(lanes)).cast("int"))
                .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +150,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)],
                                                      names=["query_id", "vec_id", "score"])
 
-    found = (offered.join(asked, ["block", "lane"]).select("ids", "dims", "flat", "queries")
+    # Spark would judge the queries by their size before they are copied, and broadcast all copies
+    found = (offered.join(asked.hint("merge"), ["block", "lane"]).select("ids", "dims", "flat", "queries")
              .mapInArrow(search, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

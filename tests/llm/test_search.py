@@ -93,6 +93,13 @@ def test_top_k_keeps_large_components(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_top_k_does_not_broadcast_queries(spark):
+    rows = spark.range(500).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    found = topk.top_k(rows, F.col("vec_id") % 50 == 0)
+    assert len(found.collect()) == 50
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_longest_rule_decides(spark):
     listed = [("com", "/", "allow"), ("shop.com", "/a", "block"), ("net", "", "block"), ("net", None, "allow"), (None, "/", "block")]
     pages = [(1, "HTTP://Www.Shop.COM/abc?x#y"), (2, "http://shop.com/b"), (3, "http://myshop.com/abc"), (4, "//no.net"), (5, None),
