@@ -43,6 +43,19 @@ def test_large_broadcasts_lose_no_repeated_request(spark, tmp_path):
     assert found.exceptAll(table).isEmpty() and table.exceptAll(found).isEmpty()
 
 
+def test_broadcast_files_keep_their_keys(spark, tmp_path):
+    """Keys with characters that paths escape come back as they were, and plain ones cost no process of Hadoop's for their file."""
+    # Made up for the test.
+    keys = ["7", "a b", "a+b", "100%", "%41", "x=1/2", "..", "", None]
+    table = spark.createDataFrame([(k, "C", "7700900001", None, None, None, ("B", " p ")) for k in keys],
+                                  "broadcast_id string, sms_campaign_code string, target_mobile_no string, sms_template_code string, "
+                                  "sms_request_external_ref string, sms_request_external_txn_ref string, sms_template_variables struct<brand_code:string,party_id:string>")
+    write_broadcast_files(table, str(tmp_path / "files"))
+    found = sms.parsed_requests(read_broadcast_files(spark, str(tmp_path / "files")), typed=False).select(table.columns)
+    assert sorted((r.broadcast_id or repr(r.broadcast_id) for r in found.collect())) == sorted(k or repr(k) for k in keys if k is not None)
+    assert len(list((tmp_path / "files" / "broadcast=id-7").iterdir())) == 1  # no checksum file
+
+
 def test_invented_broadcasts(spark, odd_dir):
     found = sms_files.sms_test_broadcasts(spark, odd_dir, seed=3)
     received = sms.xml_scan(spark, odd_dir)
