@@ -33,7 +33,8 @@ def next_prices(asked: DataFrame, rows: DataFrame, bucket_seconds: int = BUCKET_
 
     Tickers are cut into time buckets, so that no task holds a whole ticker.  A question
     that its own bucket can't answer takes the first price of the ticker's next bucket
-    with rows, from a table of one row per ticker and bucket.
+    with rows.  One pass over the buckets finds their first prices together with the
+    answers, and stores both.
     """
     def bucket(time: str) -> Column:
         return F.floor(F.unix_seconds(time) / bucket_seconds)
@@ -43,20 +44,21 @@ def next_prices(asked: DataFrame, rows: DataFrame, bucket_seconds: int = BUCKET_
     asked = asked.withColumn("_b", bucket("at"))
     both = (offered.unionByName(asked.withColumn("_time", F.col("at")).withColumn("_asked", F.struct(*asked.columns)).select("ticker", "_b", "_time", "_asked"),
                                 allowMissingColumns=True))
-    later = (Window.partitionBy("ticker", "_b").orderBy("_time", F.col("_row").isNotNull(), "_row.rowkey")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    answered = both.withColumn("_next", F.first("_row", ignorenulls=True).over(later)).where("_asked is not null").select("_asked.*", "_next")
-    buckets = both.groupBy("ticker", "_b").agg(F.min("_row").alias("_first"))
-    after = Window.partitionBy("ticker").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-    buckets = buckets.select("ticker", "_b", F.first("_first", ignorenulls=True).over(after).alias("_then"))
-    return (answered.join(buckets, ["ticker", "_b"]).withColumn("next_price", F.coalesce("_next.price", "_then.price"))
-            .drop("_b", "_next", "_then"))
+    # Backwards in time, the next price is the last one passed: each row adds to the frame before instead of reading on to the end.
+    back = Window.partitionBy("ticker", "_b").orderBy(F.desc("_time"), F.col("_row").isNull(), F.desc("_row.rowkey"))
+    passed = F.last("_row", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = F.lead(F.lit(False), 1, True).over(back)
+    found = materialize(both.select("ticker", "_b", "_asked", passed.alias("_next"), first.alias("_first")).where("_first or _asked is not null"), "next_prices")
+    later = Window.partitionBy("ticker").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = found.where("_first").select("ticker", "_b", F.last("_next", ignorenulls=True).over(later).alias("_then"))
+    return (found.where("_asked is not null").select("_asked.*", "_next").join(buckets, ["ticker", "_b"])
+            .withColumn("next_price", F.coalesce("_next.price", "_then.price")).drop("_b", "_next", "_then"))
 
 
 def backtest(signals: DataFrame, horizon: str = "1 hour") -> DataFrame:
     """Per ticker and signal: how many signals there were, and how prices moved by ``horizon`` later.
 
-    ``signals`` is a stored table of judged ticks.  A signal wins when the price rose after
+    ``signals`` are judged ticks, as from ``rolling_band``.  A signal wins when the price rose after
     BUY or fell after SELL.  Signals without a later price, and those whose own price is 0
     or infinite, are counted but not judged.
     """
@@ -73,7 +75,7 @@ def backtest(signals: DataFrame, horizon: str = "1 hour") -> DataFrame:
 
 def signal_backtest(spark: SparkSession, base: str, horizon: str = "1 hour") -> DataFrame:
     """Whether acting on the archive's band signals would have paid an hour later."""
-    return backtest(materialize(ticks.rolling_signals(ticks.archive(spark, base)), "signals"), horizon)
+    return backtest(ticks.rolling_signals(ticks.archive(spark, base)), horizon)
 
 
 def calibration(signals: DataFrame, width: float = BAND_WIDTH) -> DataFrame:

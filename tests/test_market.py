@@ -34,6 +34,18 @@ def test_next_price_equals_a_loop(spark):
     assert [r.next_price for r in sorted(found.collect(), key=lambda r: r.id)] == want
 
 
+def test_questions_without_ticker_or_time_get_no_answer(spark):
+    noon = dt.datetime(2024, 3, 1, 12)
+    found = market.next_prices(spark.createDataFrame([("A", noon, 1), (None, noon, 2), ("A", None, 3), ("B", noon, 4)], "ticker string, at timestamp, id int"),
+                               spark.createDataFrame([("A", noon, "k", 5.0), ("A", noon, "j", 6.0)], "ticker string, timeissued timestamp, rowkey string, price double"))
+    assert {r.id: r.next_price for r in found.collect()} == {1: 6.0, 4: None}
+
+
+def test_back_test_reads_prices_once_and_stores_the_answers(spark, mid_dir):
+    folders = {f.split("/")[-2].rsplit("-", 1)[0] for f in market.signal_backtest(spark, mid_dir).inputFiles()}
+    assert folders == {"next_prices"}
+
+
 def test_correlations_do_not_depend_on_blocks(spark):
     random_ = np.random.default_rng(4)
     series = random_.normal(0, 0.01, (23, 40))
