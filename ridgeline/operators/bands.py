Rolling band: fewer passes over the ticks and fewer repeated rows (alert_summary)

Symptom: alert_summary read the distinct ticks four times, and more than half of the rows it judged were earlier prices repeated at the start of each hour.
Evidence: for 1.9 million archived rows it read 9.4 million, worked out each hour's last prices twice and sorted 5.3 million rows for the band.
Fix: one pass finds the last prices of each time bucket, and buckets grow beyond an hour until they hold about 50,000 ticks; the times for that are noted while the ticks are stored.
Effect: at 1 GB of input CPU 916 -> 725 s, shuffle 4.33 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.34 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 339 -> 336 MB; at 6 GB of input CPU 3483 -> 2897 s, shuffle 22.22 -> 18.84 GB, spill 0.00 -> 0.00 GB, read 20.36 -> 14.12 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 337 -> 336 MB; with hot keys, at 1 GB of input CPU 807 -> 689 s, shuffle 4.11 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.33 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,15 +8,19 @@ valid prices of its ticker that came just before it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridgeline.operators.relational import join_small_side, top_n_per_key
 
 BAND_ROWS = 14
 BAND_WIDTH = 1.645
 DEFAULT_BUCKET_SECONDS = 3600
+#: Ticks of all tickers in a time bucket: few for one task, many beside the ``BAND_ROWS`` repeated for each ticker.
+BUCKET_ROWS = 50_000
 
 
 def valid_price(c: Column | str = "price") -> Column:
@@ -73,13 +77,22 @@ def band_alerts(new_ticks: DataFrame, bands: DataFrame,
             .drop("lower", "upper"))
 
 
+def filled_bucket_seconds(rows: int, times: Sequence[int] | None, bucket_rows: int = BUCKET_ROWS) -> int:
+    """How long a table of ``rows`` ticks takes for ``bucket_rows`` of them at its busiest pace.
+
+    ``times`` are evenly spaced quantiles of the ticks' times in seconds (None without any);
+    the closest two give the pace, so ticks with stray dates don't widen the buckets.
+    """
+    busiest = min((b - a for a, b in pairwise(times or ())), default=0)
+    return busiest * (len(times or ()) - 1) * bucket_rows // max(rows, bucket_rows)
+
+
 def _band_columns(n: int, width: float, order_key: str, partition: list[str]) -> list[Column]:
     frame = Window.partitionBy(*partition).orderBy(order_key).rangeBetween(-2 * n, -1)
     pv = F.col("_pv")
-    cnt = F.count(pv).over(frame)
     mean = F.avg(pv).over(frame)
     sd = F.stddev_samp(pv).over(frame)
-    full = cnt == n
+    full = F.col(order_key) > 2 * n  # with fewer than n valid rows before, the key is 2n at most
     return [F.when(full, mean - width * sd).alias("lower"),
             F.when(full, mean + width * sd).alias("upper")]
 
@@ -120,9 +133,8 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     bucket, for tables known to be small; the answer is the same.
 
     The halos come from a small table: the last ``n`` valid rows of each
-    bucket (limited before the shuffle).  Numbered in order per ticker, the
-    halo of a bucket is the ``n`` tail rows just before the bucket's first
-    tail position, gathered by one bounded window frame.
+    bucket (limited before the shuffle), where one bounded window frame per
+    ticker gathers those before each bucket.
     """
     base = ticks.select("rowkey", "ticker", "timeissued", "price")
     if bucket_seconds is None:
@@ -134,9 +146,7 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     bucket = F.coalesce(F.floor(F.unix_seconds("timeissued") / F.lit(bucket_seconds)),
                         F.lit(2 ** 62)).cast("long")
     rows = base.withColumn("_b", bucket)
-    tails = top_n_per_key(rows.where(valid_price("price")), ["ticker", "_b"],
-                          [F.desc_nulls_first("timeissued"), F.desc("rowkey")], n, "_r").drop("_r")
-    halos = _halos(tails, rows.select("ticker", "_b").distinct(), n)
+    halos = _halos(rows, n)
     combined = (rows.withColumn("_halo", F.lit(False))
                 .unionByName(halos.withColumn("_halo", F.lit(True))))
     keyed = _with_frame_key(combined, ["ticker", "_b"])
@@ -146,35 +156,20 @@ def rolling_band(ticks: DataFrame, n: int = BAND_ROWS, width: float = BAND_WIDTH
     return _judged(out)
 
 
-def _halos(tails: DataFrame, buckets: DataFrame, n: int) -> DataFrame:
-    """For every bucket, the last ``n`` tail rows of earlier buckets of its ticker.
+def _halos(rows: DataFrame, n: int) -> DataFrame:
+    """For every ticker and bucket ``_b``, the last ``n`` valid rows of the ticker's earlier buckets.
 
-    Tail rows get positions 1, 2, ... in time order per ticker; a bucket
-    whose earlier buckets hold P tail rows takes positions P - n + 1 .. P.
-    Tail rows (key 2 * position) and bucket markers (key 2 * P + 1) share one
-    ordering, so a RANGE frame of width 2n before each marker holds exactly
-    its halo.  Per ticker this window sees at most n rows per bucket.
+    Each bucket keeps its last ``n`` valid rows, and others only where it has fewer, so
+    that no bucket goes missing.  The frame before the first row kept of a bucket then
+    holds its halo.  Per ticker these windows see at most n rows per bucket.
     """
-    in_order = Window.partitionBy("ticker").orderBy(F.asc_nulls_last("timeissued"), "rowkey")
-    t = tails.withColumn("_pos", F.row_number().over(in_order))
-    per_bucket = t.groupBy("ticker", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    markers = (buckets.join(per_bucket, ["ticker", "_b"], "left")
-               .withColumn("_cnt", F.coalesce("_cnt", F.lit(0)))
-               .withColumn("_before", F.coalesce(F.sum("_cnt").over(
-                   Window.partitionBy("ticker").orderBy("_b")
-                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    tail_struct = F.struct("rowkey", "timeissued", "price")
-    both = (t.select("ticker", "_b", (F.col("_pos") * 2).alias("_k"), tail_struct.alias("_t"))
-            .unionByName(markers.select("ticker", "_b", (F.col("_before") * 2 + 1).alias("_k"),
-                                        F.lit(None).cast(tail_struct_type()).alias("_t"))))
-    frame = Window.partitionBy("ticker").orderBy("_k").rangeBetween(-2 * n, -1)
-    gathered = both.withColumn("_h", F.collect_list("_t").over(frame))
-    return (gathered.where(F.col("_t").isNull())
+    ok = valid_price("price")
+    tails = top_n_per_key(rows, ["ticker", "_b"], [F.desc(ok), F.desc_nulls_first("timeissued"), F.desc("rowkey")], n, "_r")
+    in_order = Window.partitionBy("ticker").orderBy(F.asc_nulls_last("timeissued"), F.asc("rowkey"))
+    opens = ~F.lag("_b").over(in_order).eqNullSafe(F.col("_b"))
+    keyed = _with_frame_key(tails.withColumn("_opens", opens), ["ticker"])
+    frame = Window.partitionBy("ticker").orderBy("_key").rangeBetween(-2 * n, -1)
+    before = F.collect_list(F.when(ok, F.struct("rowkey", "timeissued", "price"))).over(frame)
+    return (keyed.select("ticker", "_b", "_opens", before.alias("_h")).where("_opens")
             .select("ticker", "_b", F.explode("_h").alias("_t"))
             .select("ticker", "_b", "_t.rowkey", "_t.timeissued", "_t.price"))
-
-
-def tail_struct_type() -> T.StructType:
-    return T.StructType([T.StructField("rowkey", T.StringType()),
-                         T.StructField("timeissued", T.TimestampType()),
-                         T.StructField("price", T.FloatType())])

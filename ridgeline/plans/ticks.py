@@ -8,7 +8,7 @@ shuffle keyed by ticker, where one ticker may hold a large share of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.parsing import utc_day
@@ -66,9 +66,16 @@ def first_record_per_rowkey(decoded: DataFrame) -> DataFrame:
 
 
 def rolling_signals(history: DataFrame, bucket_seconds: int | None = band_ops.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Every distinct archived tick judged against the 14 valid prices before it."""
-    ticks = materialize(earliest_copy(history).where(F.col("ticker").isNotNull())
-                        .select("rowkey", "ticker", "timeissued", "price"), "distinct_ticks")
+    """Every distinct archived tick judged against the 14 valid prices before it.
+
+    The band's time buckets are ``bucket_seconds`` wide, or wider where that holds few ticks.
+    """
+    once = earliest_copy(history).where(F.col("ticker").isNotNull()).select("rowkey", "ticker", "timeissued", "price")
+    seen = Observation()
+    percentiles = F.percentile_approx(F.unix_seconds("timeissued"), [i / 100 for i in range(101)], 1000)
+    ticks = materialize(once.observe(seen, F.count(F.lit(1)).alias("rows"), percentiles.alias("percentiles")), "distinct_ticks")
+    if bucket_seconds is not None:
+        bucket_seconds = max(bucket_seconds, band_ops.filled_bucket_seconds(seen.get["rows"], seen.get["percentiles"]))
     return band_ops.rolling_band(ticks, bucket_seconds=bucket_seconds)
 
 

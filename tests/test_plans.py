@@ -47,6 +47,11 @@ def test_native_jobs_run_no_python(spark, mid_dir, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_rolling_band_scans_its_ticks_twice(spark, mid_dir):
+    plan = _plan(ticks.alert_summary(spark, mid_dir))
+    assert len(re.findall(r"\n\(\d+\) Scan parquet", plan)) == 2
+
+
 def test_row_year_averages_broadcast_their_means(spark, mid_dir):
     plan = _plan(house.partition_avg(spark, mid_dir))
     assert "BroadcastHashJoin" in plan

@@ -87,6 +87,31 @@ def test_rolling_band_skips_invalid_prices_in_window(spark):
     assert out["k007"]["lower"] is None            # only 7 valid prices before it
 
 
+def test_buckets_without_valid_prices_have_bands(spark):
+    """Rows whose own price is missing are alone in their buckets, also the one without a time."""
+    hist = _ticks(spark, HIST + [None] * 3).withColumn("timeissued", F.expr(
+        "CASE rowkey WHEN 'k014' THEN timestamp'2024-03-02' WHEN 'k015' THEN timestamp'2024-03-03' WHEN 'k016' THEN NULL ELSE timeissued END"))
+    out = {r["rowkey"]: r for r in bands.rolling_band(hist).collect()}
+    assert len(out) == 17 and out["k013"]["lower"] is None
+    for k in ("k014", "k015", "k016"):
+        assert out[k]["lower"] == pytest.approx(7.5 - 1.645 * 4.183300132670378) and out[k]["signal"] is None
+
+
+def test_bucket_width_follows_the_busiest_stretch():
+    day = 86_400
+    assert bands.filled_bucket_seconds(5000, [i * day for i in range(101)], 100) == 2 * day
+    assert bands.filled_bucket_seconds(5000, [0, *(10 ** 9 + i * day for i in range(99)), 10 ** 10], 100) == 2 * day  # stray dates
+    assert bands.filled_bucket_seconds(5000, [0, 0, day], 100) == 0  # half of the ticks at one moment
+    assert bands.filled_bucket_seconds(0, None) == 0
+
+
+def test_signals_of_an_archive_without_times_or_rows(spark, small_dir):
+    hist = ticks.archive(spark, small_dir)
+    undated = ticks.rolling_signals(hist.withColumn("timeissued", F.lit(None).cast("timestamp")))
+    assert undated.count() == hist.where("ticker IS NOT NULL").select("rowkey").distinct().count()
+    assert ticks.rolling_signals(hist.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("bucket", [1, 60, 3600])
 def test_bucketed_rolling_band_equals_single_window(spark, mid_dir, bucket):
     hist = ticks.earliest_copy(ticks.archive(spark, mid_dir)).where("ticker IS NOT NULL")
