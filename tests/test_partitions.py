@@ -20,7 +20,7 @@ def test_new_table_equals_sparks(spark, tmp_path):
     rows = (spark.range(3000).select("id", F.get(F.array(*map(F.lit, KEYS)), (F.col("id") % 9).cast("int")).alias("k"),
                                      F.when(F.col("id") % 2 == 0, "even").alias("l"), F.current_date().alias("day")).repartition(3))
     ours, theirs = str(tmp_path / "made" / "ours"), str(tmp_path / "theirs")
-    assert partitions.write_new(rows, ours, ["k", "l"], by_spark)
+    assert partitions.write_new(rows, ours, ["k", "l"], by_spark) == 3000
     by_spark(rows, theirs)
     found, expected = (spark.read.schema("id long, day date, k string, l string").parquet(p) for p in (ours, theirs))
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and found.count() == 3000
@@ -29,6 +29,10 @@ def test_new_table_equals_sparks(spark, tmp_path):
     assert not partitions.write_new(rows, ours, ["k", "l"], by_spark) and found.count() == 3000
 
 
+def test_new_table_without_rows(spark, tmp_path):
+    assert partitions.write_new(spark.createDataFrame([], "k string, l string, n int"), str(tmp_path / "t"), ["k", "l"], by_spark) == 0
+
+
 def test_failed_write_leaves_nothing(spark, tmp_path):
     def fail(rows, folder):
         raise OSError("disk full")

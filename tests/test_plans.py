@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ridgeline.plans import house, text, ticks
+from ridgeline.plans import house, sms, text, ticks
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "AggregateInPandas")
@@ -52,6 +52,10 @@ def test_rolling_band_scans_its_ticks_twice(spark, mid_dir):
     assert len(re.findall(r"\n\(\d+\) Scan parquet", plan)) == 2
 
 
+def test_documents_are_parsed_once(spark, mid_dir):
+    assert _plan(sms.xml_scan(spark, mid_dir)).count("from_xml(") == 1
+
+
 def test_row_year_averages_broadcast_their_means(spark, mid_dir):
     plan = _plan(house.partition_avg(spark, mid_dir))
     assert "BroadcastHashJoin" in plan
